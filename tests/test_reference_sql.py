@@ -1,0 +1,48 @@
+"""Every query that has reference SQL returns exactly the rows of that SQL on the sf0.01 tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+
+import pytest
+
+from tests.conftest import rows
+from wicker.plans import orders, traffic, words
+
+CASES = [
+    ("word_count", words.word_count_query, words.WORD_COUNT_SQL),
+    ("word_count_to_table", words.word_count_to_table_query, words.WORD_COUNT_TO_TABLE_SQL),
+    ("top_words", words.top_words_query, words.TOP_WORDS_SQL),
+    ("word_document_frequency", words.word_document_frequency_query, words.WORD_DOCUMENT_FREQUENCY_SQL),
+    ("inverted_index", words.inverted_index_query, words.INVERTED_INDEX_SQL),
+    ("word_count_by_file", words.word_count_by_file_query, words.WORD_COUNT_BY_FILE_SQL),
+    ("traffic_totals", traffic.traffic_totals_query, traffic.TRAFFIC_TOTALS_SQL),
+    ("traffic_top_subscribers", traffic.traffic_top_subscribers_query, traffic.TRAFFIC_TOP_SUBSCRIBERS_SQL),
+    ("order_max", orders.order_max_query, orders.ORDER_MAX_SQL),
+    ("order_top_item", orders.order_top_item_query, orders.ORDER_TOP_ITEM_SQL),
+    ("order_items_secondary_sort", orders.order_items_secondary_sort_query, orders.ORDER_ITEMS_SECONDARY_SORT_SQL),
+    ("order_summary", orders.order_summary_query, orders.ORDER_SUMMARY_SQL),
+    ("top_orders_by_max", orders.top_orders_by_max_query, orders.TOP_ORDERS_BY_MAX_SQL),
+    ("product_order_stats", orders.product_order_stats_query, orders.PRODUCT_ORDER_STATS_SQL),
+]
+
+
+def _norm(value):
+    if isinstance(value, float):
+        return None if math.isnan(value) else round(value, 9)
+    if isinstance(value, dt.datetime):
+        return value.replace(tzinfo=None) if value.tzinfo is None else value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return value
+
+
+def _normalise(table):
+    return sorted((tuple(_norm(v) for v in row) for row in table), key=repr)
+
+
+@pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, duck, sf001, name, query, sql):
+    got = _normalise(rows(query(spark, sf001)))
+    want = _normalise(duck.execute(sql).fetchall())
+    assert len(got) == len(want)
+    assert got == want
