@@ -8,6 +8,7 @@ import math
 import pytest
 
 from tests.conftest import rows
+from wicker.plans import keyed_tables as kt
 from wicker.plans import orders, traffic, words
 
 CASES = [
@@ -25,6 +26,25 @@ CASES = [
     ("order_summary", orders.order_summary_query, orders.ORDER_SUMMARY_SQL),
     ("top_orders_by_max", orders.top_orders_by_max_query, orders.TOP_ORDERS_BY_MAX_SQL),
     ("product_order_stats", orders.product_order_stats_query, orders.PRODUCT_ORDER_STATS_SQL),
+    ("cells_to_rows", kt.cells_to_rows_query, kt.CELLS_TO_ROWS_SQL),
+    ("keyed_row_lookup", kt.keyed_row_lookup_query, kt.KEYED_ROW_LOOKUP_SQL),
+    ("keyed_filtered_scan", kt.keyed_filtered_scan_query, kt.KEYED_FILTERED_SCAN_SQL),
+    ("filter_equals_required", kt.filter_equals_required_query, kt.FILTER_EQUALS_REQUIRED_SQL),
+    ("keyed_filter_any_scan", kt.keyed_filter_any_scan_query, kt.KEYED_FILTER_ANY_SCAN_SQL),
+    ("key_range_scan", kt.key_range_scan_query, kt.KEY_RANGE_SCAN_SQL),
+    ("key_prefix_scan", kt.key_prefix_scan_query, kt.KEY_PREFIX_SCAN_SQL),
+    ("select_columns", kt.select_columns_query, kt.SELECT_COLUMNS_SQL),
+    ("select_family", kt.select_family_query, kt.SELECT_FAMILY_SQL),
+    ("keyed_table_sorted_scan", kt.keyed_table_sorted_scan_query, kt.KEYED_TABLE_SORTED_SCAN_SQL),
+    ("average_age", kt.average_age_query, kt.AVERAGE_AGE_SQL),
+    ("people_table_load", kt.people_table_load_query, kt.PEOPLE_TABLE_LOAD_SQL),
+    ("family_copy", kt.family_copy_query, kt.FAMILY_COPY_SQL),
+    ("cell_puts_apply", kt.cell_puts_apply_query, kt.CELL_PUTS_APPLY_SQL),
+    ("cell_columns_delete", kt.cell_columns_delete_query, kt.CELL_COLUMNS_DELETE_SQL),
+    ("cell_rows_delete", kt.cell_rows_delete_query, kt.CELL_ROWS_DELETE_SQL),
+    ("cell_change_log_apply", kt.cell_change_log_apply_query, kt.CELL_CHANGE_LOG_APPLY_SQL),
+    ("keyed_table_diff", kt.keyed_table_diff_query, kt.KEYED_TABLE_DIFF_SQL),
+    ("people_by_place", kt.people_by_place_query, kt.PEOPLE_BY_PLACE_SQL),
 ]
 
 
