@@ -8,6 +8,7 @@ import math
 import pytest
 
 from tests.conftest import rows
+from wicker.plans import calls as cl
 from wicker.plans import keyed_tables as kt
 from wicker.plans import orders, traffic, words
 
@@ -45,6 +46,21 @@ CASES = [
     ("cell_change_log_apply", kt.cell_change_log_apply_query, kt.CELL_CHANGE_LOG_APPLY_SQL),
     ("keyed_table_diff", kt.keyed_table_diff_query, kt.KEYED_TABLE_DIFF_SQL),
     ("people_by_place", kt.people_by_place_query, kt.PEOPLE_BY_PLACE_SQL),
+    ("call_records_index", cl.call_records_index_query, cl.CALL_RECORDS_INDEX_SQL),
+    ("call_key_lookup", cl.call_key_lookup_query, cl.CALL_KEY_LOOKUP_SQL),
+    ("calls_scan_from_key", cl.calls_scan_from_key_query, cl.CALLS_SCAN_FROM_KEY_SQL),
+    ("subscriber_calls_in_period", cl.subscriber_calls_in_period_query, cl.SUBSCRIBER_CALLS_IN_PERIOD_SQL),
+    ("outgoing_calls_all", cl.outgoing_calls_all_query, cl.OUTGOING_CALLS_ALL_SQL),
+    ("subscriber_outgoing_calls", cl.subscriber_outgoing_calls_query, cl.SUBSCRIBER_OUTGOING_CALLS_SQL),
+    ("call_key_collisions", cl.call_key_collisions_query, cl.CALL_KEY_COLLISIONS_SQL),
+    ("rows_to_cells", cl.rows_to_cells_query, cl.ROWS_TO_CELLS_SQL),
+    ("call_report_export", cl.call_report_export_query, cl.CALL_REPORT_EXPORT_SQL),
+    ("subscriber_call_summary", cl.subscriber_call_summary_query, cl.SUBSCRIBER_CALL_SUMMARY_SQL),
+    ("subscriber_monthly_calls", cl.subscriber_monthly_calls_query, cl.SUBSCRIBER_MONTHLY_CALLS_SQL),
+    ("subscriber_top_contacts", cl.subscriber_top_contacts_query, cl.SUBSCRIBER_TOP_CONTACTS_SQL),
+    ("mutual_callers", cl.mutual_callers_query, cl.MUTUAL_CALLERS_SQL),
+    ("hourly_call_volume", cl.hourly_call_volume_query, cl.HOURLY_CALL_VOLUME_SQL),
+    ("call_records_validation", cl.call_records_validation_query, cl.CALL_RECORDS_VALIDATION_SQL),
 ]
 
 

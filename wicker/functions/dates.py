@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def _field(date: Column, start: int, length: int) -> Column:
-    return F.substring(date, start, length).cast("int")
+    return F.substring(date, start, length).try_cast("int")
 
 
 def is_date_text(date: Column) -> Column:
@@ -56,3 +56,19 @@ def is_calendar_time(date: Column) -> Column:
         & _field(date, 11, 2).between(0, 59)
         & _field(date, 13, 2).between(0, 59)
     )
+
+
+def lenient_epoch_millis(date: str, zone: str = "UTC") -> int:
+    """Epoch milliseconds of a fourteen-digit date read leniently, for use as a query parameter."""
+    import calendar
+    import datetime as dt
+    from zoneinfo import ZoneInfo
+
+    year, month, day = int(date[0:4]), int(date[4:6]), int(date[6:8])
+    hour, minute, second = int(date[8:10]), int(date[10:12]), int(date[12:14])
+    months = year * 12 + (month - 1)
+    start = dt.datetime(months // 12, months % 12 + 1, 1)
+    local = start + dt.timedelta(days=day - 1, hours=hour, minutes=minute, seconds=second)
+    if zone.upper() == "UTC":
+        return calendar.timegm(local.timetuple()) * 1000
+    return int(local.replace(tzinfo=ZoneInfo(zone)).timestamp() * 1000)
