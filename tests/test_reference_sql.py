@@ -9,6 +9,7 @@ import pytest
 
 from tests.conftest import rows
 from wicker.plans import calls as cl
+from wicker.plans import friends as fr
 from wicker.plans import keyed_tables as kt
 from wicker.plans import orders, traffic, words
 
@@ -61,6 +62,14 @@ CASES = [
     ("mutual_callers", cl.mutual_callers_query, cl.MUTUAL_CALLERS_SQL),
     ("hourly_call_volume", cl.hourly_call_volume_query, cl.HOURLY_CALL_VOLUME_SQL),
     ("call_records_validation", cl.call_records_validation_query, cl.CALL_RECORDS_VALIDATION_SQL),
+    ("shared_friend_pairs", fr.shared_friend_pairs_query, fr.SHARED_FRIEND_PAIRS_SQL),
+    ("common_friends", fr.common_friends_query, fr.COMMON_FRIENDS_SQL),
+    ("friend_recommendations", fr.friend_recommendations_query, fr.FRIEND_RECOMMENDATIONS_SQL),
+    ("reciprocal_friendships", fr.reciprocal_friendships_query, fr.RECIPROCAL_FRIENDSHIPS_SQL),
+    ("friend_degree_stats", fr.friend_degree_stats_query, fr.FRIEND_DEGREE_STATS_SQL),
+    ("adjacency_lists", fr.adjacency_lists_query, fr.ADJACENCY_LISTS_SQL),
+    ("friend_triangle_count", fr.friend_triangle_count_query, fr.FRIEND_TRIANGLE_COUNT_SQL),
+    ("friend_connected_components", fr.friend_connected_components_query, fr.FRIEND_CONNECTED_COMPONENTS_SQL),
 ]
 
 
