@@ -130,3 +130,29 @@ def test_triangles_against_brute_force(spark):
                 counts[n] = counts.get(n, 0) + 1
     got = dict(rows(G.triangle_counts(_edges(spark), "person", "friend")))
     assert got == counts
+
+
+def test_call_graph_components_match_union_find(spark, sf001):
+    from wicker.plans import calls as C
+
+    pairs = [(r.phone, r.dnum) for r in C.calls(spark, sf001).where("dnum IS NOT NULL").select("phone", "dnum").distinct().collect()]
+    parent: dict[str, str] = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in pairs:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    smallest: dict[str, str] = {}
+    for n in list(parent):
+        root = find(n)
+        smallest[root] = min(smallest.get(root, n), n)
+    want = {n: smallest[find(n)] for n in parent}
+    got = dict(rows(C.call_graph_components_query(spark, sf001)))
+    assert got == want

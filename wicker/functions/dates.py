@@ -22,22 +22,21 @@ def is_date_text(date: Column) -> Column:
 
 
 def lenient_timestamp(date: Column, zone: str = "UTC") -> Column:
-    """Instant of a fourteen-digit date read leniently in ``zone`` (null when not 14 digits)."""
-    local = F.make_timestamp_ntz(
-        _field(date, 1, 4), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
-    ) + F.make_interval(
-        F.lit(0),
-        _field(date, 5, 2) - 1,
-        F.lit(0),
-        _field(date, 7, 2) - 1,
-        _field(date, 9, 2),
-        _field(date, 11, 2),
-        _field(date, 13, 2).cast("decimal(18,6)"),
-    )
-    instant = F.make_timestamp(
-        F.year(local), F.month(local), F.dayofmonth(local),
-        F.hour(local), F.minute(local), F.second(local).cast("decimal(18,6)"), F.lit(zone),
+    """Instant of a fourteen-digit date read leniently in ``zone`` (null when not 14 digits).
+
+    The wall-clock time is computed with plain date arithmetic (month and day offsets from
+    1 January, then seconds), then shifted from ``zone`` to UTC once; no per-row parsing.
+    """
+    first_of_year = F.make_date(_field(date, 1, 4), F.lit(1), F.lit(1))
+    day = F.date_add(F.add_months(first_of_year, _field(date, 5, 2) - 1), _field(date, 7, 2) - 1)
+    seconds = (
+        F.unix_date(day).cast("bigint") * 86400
+        + _field(date, 9, 2) * 3600
+        + _field(date, 11, 2) * 60
+        + _field(date, 13, 2)
     )
+    wall_clock = F.timestamp_seconds(seconds)
+    instant = wall_clock if zone.upper() in ("UTC", "Z", "GMT", "+00:00") else F.to_utc_timestamp(wall_clock, zone)
     return F.when(is_date_text(date), instant)
 
 

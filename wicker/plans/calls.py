@@ -426,3 +426,12 @@ def call_records_validation_query(spark: SparkSession, data_dir: str) -> DataFra
         return df.unpivot([], df.columns, "issue", "rows").select("issue", F.col("rows").cast("bigint"))
 
     return issues(flags).unionByName(issues(repeats)).unionByName(issues(collisions))
+
+
+def call_graph_components_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phone numbers grouped into the connected groups of who calls whom (direction ignored)."""
+    from wicker.operators.graph import connected_components
+
+    links = calls(spark, data_dir).where(F.col("dnum").isNotNull()).select(F.col("phone").alias("src"), F.col("dnum").alias("dst"))
+    numbers = links.select(F.col("src").alias("name")).union(links.select(F.col("dst").alias("name"))).distinct()
+    return connected_components(numbers, links).select(F.col("name").alias("number"), "component")
