@@ -46,6 +46,16 @@ def upsert_cells(cells: DataFrame, changes: DataFrame) -> DataFrame:
     return both.groupBy(*CELL).agg(best).select(*CELL, "_best.value", "_best.version")
 
 
+def logged_puts(log: DataFrame) -> DataFrame:
+    """The puts of a mutation log that name a whole cell: family, qualifier and value present.
+
+    A put lacking any of them does not describe a cell of the table, so it changes nothing.
+    """
+    return log.where(
+        (F.col("op") == "put") & F.col("family").isNotNull() & F.col("qualifier").isNotNull() & F.col("value").isNotNull()
+    )
+
+
 def delete_columns(cells: DataFrame, targets: DataFrame) -> DataFrame:
     """Remove the cells named by ``targets`` (row_key, family, qualifier), whatever their version."""
     return cells.join(targets.select(*CELL).distinct(), CELL, "left_anti")
@@ -148,7 +158,8 @@ def apply_change_log(cells: DataFrame, changes: DataFrame, keys: list[str] | Non
     ``cells`` has ``keys + CELL_COLUMNS``; ``changes`` has ``keys``, ``op`` (``put`` or
     ``delete``), ``row_key``, ``family``, ``qualifier``, ``value`` and ``version``. A delete with a
     qualifier masks that cell at versions up to its own; a delete without family and qualifier
-    masks its whole row the same way. A cell takes the unmasked candidate of greatest version,
+    masks its whole row the same way. Puts lacking a family, qualifier or value are skipped (see
+    :func:`logged_puts`). A cell takes the unmasked candidate of greatest version,
     then a put over a stored cell, then the greatest value.
 
     If the best candidate of a cell is masked, every other candidate (all of lower or equal
@@ -164,7 +175,7 @@ def apply_change_log(cells: DataFrame, changes: DataFrame, keys: list[str] | Non
         F.lit(None).cast("bigint").alias("_del"),
     )
     log = changes.select(*keys, "op", *CELL, "value", "version")
-    puts = log.where(F.col("op") == "put").select(
+    puts = logged_puts(log).select(
         *cell_keys,
         F.struct("version", F.lit(1).alias("put"), "value").alias("_cand"),
         F.lit(None).cast("bigint").alias("_del"),

@@ -121,7 +121,7 @@ CELL_PUTS_APPLY_SQL = _MERGE.format(
     SELECT row_key, family, qualifier, value, version, 0 AS incoming FROM ({_STORED}) WHERE tbl = 'student'
     UNION ALL
     SELECT DISTINCT row_key, family, qualifier, value, version, 1 AS incoming FROM cell_changes
-    WHERE tbl = 'student' AND op = 'put'
+    WHERE tbl = 'student' AND op = 'put' AND family IS NOT NULL AND qualifier IS NOT NULL AND value IS NOT NULL
     """
 )
 
@@ -147,7 +147,8 @@ cand AS (
   SELECT tbl, row_key, family, qualifier, value, version, 0 AS put FROM ({_STORED})
   WHERE tbl IN ('student', 'person', 'human')
   UNION ALL
-  SELECT tbl, row_key, family, qualifier, value, version, 1 FROM changes WHERE op = 'put'
+  SELECT tbl, row_key, family, qualifier, value, version, 1 FROM changes
+  WHERE op = 'put' AND family IS NOT NULL AND qualifier IS NOT NULL AND value IS NOT NULL
 ), col_del AS (
   SELECT tbl, row_key, family, qualifier, max(version) AS v FROM changes
   WHERE op = 'delete' AND qualifier IS NOT NULL GROUP BY ALL
@@ -322,7 +323,7 @@ def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_puts_apply_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The student table after applying the logged puts."""
-    puts = change_log(spark, data_dir).where((F.col("tbl") == "student") & (F.col("op") == "put"))
+    puts = K.logged_puts(change_log(spark, data_dir).where(F.col("tbl") == "student"))
     return K.upsert_cells(stored(spark, data_dir, "student"), puts)
 
 
