@@ -16,6 +16,7 @@ from wicker.operators.aggregates import column_average
 from wicker.operators.ordering import with_position
 from wicker.sources.delimited import parse_people, rejected, valid
 from wicker.sources.keyed_store import KeyedTable
+from wicker.sources.sinks import write_key_value_text
 from wicker.sources.store import VersionedFolder
 from wicker.sources.tables import read_lines, read_table
 
@@ -274,9 +275,7 @@ def run_average_age_job(spark: SparkSession, cells: DataFrame, output_root: str)
     """Publish an ``age<TAB>average`` line and return its path with the number of skipped ages."""
     ages = K.select_columns(cells, "cf", ["age"])
     skipped = ages.where(~F.col("value").rlike(r"^-?[0-9]+$")).count()
-    out = VersionedFolder(output_root).publish_text(
-        average_age(cells).select(F.concat_ws("\t", "name", F.col("average").cast("string")).alias("value"))
-    )
+    out = write_key_value_text(average_age(cells), output_root, "name", "average")
     return out, skipped
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wicker.operators.aggregates import traffic_totals
 from wicker.operators.ordering import top_k
 from wicker.sources.delimited import parse_flows, rejected, valid
+from wicker.sources.sinks import export_records
 from wicker.sources.store import VersionedFolder
 from wicker.sources.tables import read_lines, read_table
 
@@ -66,9 +67,5 @@ def run_traffic_totals_job(spark: SparkSession, input_path: str, output_root: st
     parsed = parse_flows(read_lines(spark, input_path))
     bad = VersionedFolder(quarantine_root).publish_parquet(rejected(parsed, "flow_lines"))
     totals = traffic_totals(valid(parsed).select("phone", "up_flow", "down_flow"))
-    out = VersionedFolder(output_root).publish_text(
-        totals.select(
-            F.concat_ws("\t", "phone", F.format_string(TRAFFIC_RECORD, "up_flow", "down_flow", "total_flow")).alias("value")
-        )
-    )
+    out = export_records(totals, output_root, TRAFFIC_RECORD, ["up_flow", "down_flow", "total_flow"], key="phone")
     return out, bad

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wicker.operators.aggregates import explode_tokens, word_count
 from wicker.operators.keyed import stored_table, upsert_cells
 from wicker.operators.ordering import top_k
+from wicker.sources.sinks import write_key_value_text
 from wicker.sources.store import VersionedFolder
 from wicker.sources.tables import read_lines, read_table, table_path
 
@@ -90,9 +91,7 @@ def run_word_count_job(spark: SparkSession, input_path: str, output_root: str) -
     Returns the path of the published version of ``output_root``.
     """
     counts = word_count(read_lines(spark, input_path).select("value"))
-    return VersionedFolder(output_root).publish_text(
-        counts.select(F.concat_ws("\t", "word", F.col("count").cast("string")).alias("value"))
-    )
+    return write_key_value_text(counts, output_root, "word", "count")
 
 
 def word_table_cells(lines: DataFrame, version: int = WORD_TABLE_VERSION) -> DataFrame:

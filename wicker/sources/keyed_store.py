@@ -32,6 +32,14 @@ class KeyedTable:
         schema = ", ".join([f"{c} string" for c in self.partition_by] + [EMPTY_CELLS])
         return spark.createDataFrame([], schema)
 
+    def recreate(self, spark: SparkSession) -> str:
+        """Publish an empty version: the table exists and holds no cells, ready for a load.
+
+        Earlier versions stay on disk untouched; readers move to the empty version atomically.
+        """
+        schema = ", ".join([f"{c} string" for c in self.partition_by] + [EMPTY_CELLS])
+        return self.publish(spark.createDataFrame([], schema))
+
     def publish(self, cells: DataFrame) -> str:
         """Write ``cells`` as the next version, clustered by key; returns its path."""
         keys = self.partition_by + CELL
