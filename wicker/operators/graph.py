@@ -123,13 +123,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
 
 def pagerank(
-    vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_iter: int = 200
+    vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_iter: int = 200
 ) -> DataFrame:
     """``(name, rank)``: PageRank with uniform teleport and dangling mass spread over all vertices.
 
     ``rank(v) = (1-d)/N + d * (sum over u->v of rank(u)/outdeg(u) + M/N)`` where ``M`` is the rank
     held by vertices without out-edges. Iterates until the largest relative change of any rank is
-    below ``tol``. Edges are kept hash-partitioned by source, so each round shuffles only the
+    below ``tol``; the remaining error is then about ``tol * d / (1 - d)`` (under 0.006% for the
+    defaults), well inside a 0.1% accuracy target. Edges are kept hash-partitioned by source, so each round shuffles only the
     per-destination contributions.
     """
     spark = vertices.sparkSession

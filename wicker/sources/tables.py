@@ -10,17 +10,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wicker.sources.store import content_bytes
+
 LINE_SCHEMA = "path string, byte_offset bigint, value string"
 
+# Input bytes per task when a small input is spread over more tasks (see spread_small_input).
+SPREAD_BYTES = 256 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of the table ``name`` in a folder of one-Parquet-file-per-table inputs."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame, path: str) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has task slots.
+
+    A single unsplittable file (one Parquet row group, a compressed text file) is read by one
+    task, so all work before the first shuffle (parsing, tokenising, date arithmetic) would run
+    on one core. Such an input is redistributed round-robin over about one task per
+    ``SPREAD_BYTES`` of input, at most one per slot. An input that already has a split per slot,
+    as any large input does, is returned unchanged and costs no extra shuffle. Filters and column
+    pruning still reach the scan beneath the redistribution.
+    """
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    if splits >= slots:
+        return df
+    wanted = min(slots, -(-content_bytes(spark, path) // SPREAD_BYTES))
+    return df.repartition(wanted) if wanted > splits else df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table; column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return spread_small_input(spark.read.parquet(path), path)
 
 
 def read_lines(spark: SparkSession, path: str, fmt: str = "auto") -> DataFrame:
@@ -32,8 +57,8 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "auto") -> DataFrame:
     if fmt == "auto":
         fmt = "parquet" if path.rstrip("/").endswith(".parquet") else "text"
     if fmt == "parquet":
-        return spark.read.parquet(path).select("path", "byte_offset", "value")
-    return spark.read.text(path).select(
+        return spread_small_input(spark.read.parquet(path), path).select("path", "byte_offset", "value")
+    return spread_small_input(spark.read.text(path), path).select(
         F.col("_metadata.file_path").alias("path"),
         F.lit(None).cast("bigint").alias("byte_offset"),
         F.col("value"),
