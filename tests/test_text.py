@@ -166,3 +166,30 @@ def test_order_and_traffic_jobs_quarantine(spark, scratch):
     quarantined = spark.read.parquet(bad).collect()
     assert [(r["value"], r["reason"]) for r in quarantined] == [("bad", "short")]
     assert quarantined[0]["path"].endswith("o.txt")
+
+
+def test_generic_delimited_parse_and_table_load(spark):
+    from wicker.plans.keyed_tables import load_delimited_table
+    from wicker.sources.delimited import parse_delimited
+
+    # Tab-separated lines made up for the test.
+    values = ["k1\t7\t2.5\tx", "k2\t 7\t1", "k3\t8", "\t1\t1", "k4\t99999999999\t1", "k5\t-3\t0.0\t\t"]
+    fields = [("key", "string"), ("n", "int"), ("d", "double"), ("s", "string")]
+    parsed = {r["value"]: r for r in parse_delimited(lines_df(spark, values), "\t", fields, required=3).collect()}
+    assert parsed["k1\t7\t2.5\tx"]["reason"] is None and parsed["k1\t7\t2.5\tx"]["n"] == 7
+    assert parsed["k2\t 7\t1"]["reason"] == "bad_number"
+    assert parsed["k3\t8"]["reason"] == "short"
+    assert parsed["\t1\t1"]["reason"] == "empty_key"
+    assert parsed["k4\t99999999999\t1"]["reason"] == "bad_number"
+    assert parsed["k5\t-3\t0.0\t\t"]["reason"] is None and parsed["k5\t-3\t0.0\t\t"]["s"] is None
+    stored = spark.createDataFrame(
+        [("a", "info", "x", "old", 1), ("a", "info", "y", "kept", 1)],
+        "row_key string, family string, qualifier string, value string, version bigint",
+    )
+    lines = lines_df(spark, ["a|new", "b|1|2|3", "c", "d||z"])
+    got = rows(load_delimited_table(lines, stored, ["x", "y"], separator="|", family="info", version=5))
+    assert got == [
+        ("a", "info", "x", "new", 5), ("a", "info", "y", "kept", 1),
+        ("b", "info", "x", "1", 5), ("b", "info", "y", "2", 5),
+        ("d", "info", "x", "", 5), ("d", "info", "y", "z", 5),
+    ]

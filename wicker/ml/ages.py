@@ -2,7 +2,8 @@
 
 Rows are split deterministically by a hash of the row key: one fifth is held out for the
 reported error, the rest trains. Two candidate predictors are fitted with exact per-group
-medians (the median minimises absolute error): the age median of the row's place, shrunk to the
+medians (the median minimises absolute error; ages have at most three digits, so a median's
+buffer holds at most 1,000 distinct values however many rows a group has): the age median of the row's place, shrunk to the
 global median for rarely seen places, and the global median alone. The one with the lower error
 on a validation slice of the training rows is refitted on all training rows and used.
 """

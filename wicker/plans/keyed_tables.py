@@ -14,7 +14,7 @@ from wicker.functions.fields import is_ascii_digits
 from wicker.operators import keyed as K
 from wicker.operators.aggregates import column_average
 from wicker.operators.ordering import with_position
-from wicker.sources.delimited import parse_people, rejected, valid
+from wicker.sources.delimited import parse_delimited, parse_people, rejected, valid
 from wicker.sources.keyed_store import KeyedTable
 from wicker.sources.sinks import write_key_value_text
 from wicker.sources.store import VersionedFolder
@@ -24,6 +24,7 @@ from wicker.sources.tables import read_lines, read_table
 PEOPLE_LOAD_VERSION = 1546300800000
 
 STUDENT_COLUMNS = {"name": ("cf", "name"), "age": ("cf", "age"), "note": ("info", "note")}
+PEOPLE_QUALIFIERS = ["name", "age", "place"]
 HUMAN_COLUMNS = {"name": ("cf", "name"), "age": ("cf", "age"), "place": ("cf", "place")}
 DEFAULT_LOOKUP_KEYS = ["101", "102", "103", "0", "no-such-key"]
 CHANGE_LOG_TABLES = ["student", "person", "human"]
@@ -279,15 +280,35 @@ def run_average_age_job(spark: SparkSession, cells: DataFrame, output_root: str)
     return out, skipped
 
 
+def delimited_cells(
+    lines: DataFrame, qualifiers: list[str], separator: str = ",", family: str = "cf", version: int = PEOPLE_LOAD_VERSION
+) -> DataFrame:
+    """Cells of delimited lines: the first field is the row key, the next become ``family`` cells.
+
+    Fields are assigned by position; a line needs a key and at least one more field, a short line
+    gives fewer cells, and pieces beyond ``qualifiers`` are ignored.
+    """
+    fields = [("row_key", "string")] + [(q, "string") for q in qualifiers]
+    rows = valid(parse_delimited(lines, separator, fields, required=2))
+    return K.rows_to_cells(rows, family, qualifiers, F.lit(version))
+
+
+def load_delimited_table(
+    lines: DataFrame, stored: DataFrame, qualifiers: list[str], separator: str = ",", family: str = "cf",
+    version: int = PEOPLE_LOAD_VERSION,
+) -> DataFrame:
+    """A keyed table after merging the cells of delimited lines into it (newest version wins)."""
+    return K.upsert_cells(stored, delimited_cells(lines, qualifiers, separator, family, version))
+
+
 def people_cells(lines: DataFrame, version: int = PEOPLE_LOAD_VERSION) -> DataFrame:
     """``cf:name``, ``cf:age`` and ``cf:place`` cells of the valid people lines, by position."""
-    people = valid(parse_people(lines))
-    return K.rows_to_cells(people, "cf", ["name", "age", "place"], F.lit(version))
+    return delimited_cells(lines, PEOPLE_QUALIFIERS, version=version)
 
 
 def people_table_load(lines: DataFrame, stored_human: DataFrame, version: int = PEOPLE_LOAD_VERSION) -> DataFrame:
     """The human table after merging the people lines into it."""
-    return K.upsert_cells(stored_human, people_cells(lines, version))
+    return load_delimited_table(lines, stored_human, PEOPLE_QUALIFIERS, version=version)
 
 
 def people_table_load_query(spark: SparkSession, data_dir: str) -> DataFrame:

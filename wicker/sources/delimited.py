@@ -2,38 +2,63 @@
 
 Each parser returns the lines with typed fields and a ``reason`` column that is null for a valid
 line and otherwise names the first failing check: ``no_colon``, ``short``, ``empty_key`` or
-``bad_number``. Parsing is by position with a fixed schema; no inference is done.
+``bad_number``. Parsing is by position with a fixed schema; no inference is done. The flow,
+order and people formats are instances of :func:`parse_delimited`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicker.functions.fields import is_decimal_amount, is_signed_integer, pieces
+from wicker.sources.tables import read_lines
 
 LINE_COLUMNS = ["path", "byte_offset", "value"]
 
 
+def _int_text(text: Column) -> Column:
+    return text.rlike(r"^[+-]?[0-9]+$") & text.try_cast("int").isNotNull()
+
+
+# Validity check of a field's text per target type; text fields are taken as written.
+FIELD_CHECKS = {"bigint": is_signed_integer, "int": _int_text, "double": is_decimal_amount}
+
+
+def parse_delimited(lines: DataFrame, separator: str, fields: list[tuple[str, str]], required: int | None = None) -> DataFrame:
+    """Pick and cast fields by position from lines split on a one-character ``separator``.
+
+    ``fields`` lists ``(name, type)`` in position order; the first is the key and must not be
+    empty. A line is ``short`` with fewer than ``required`` pieces (default: all fields); a
+    typed field whose text fails its check (``FIELD_CHECKS``) makes the line ``bad_number``.
+    Optional fields beyond the line's pieces are null; further pieces are ignored.
+    """
+    p = pieces(F.col("value"), separator)
+    required = len(fields) if required is None else required
+    reason = F.when(F.size(p) < required, F.lit("short")).when(F.get(p, 0) == "", F.lit("empty_key"))
+    checks = [FIELD_CHECKS[t](F.get(p, i)) for i, (_, t) in enumerate(fields[:required]) if t in FIELD_CHECKS]
+    if checks:
+        reason = reason.when(~reduce(and_, checks), F.lit("bad_number"))
+    columns = [
+        (F.get(p, i) if t == "string" else F.get(p, i).try_cast(t)).alias(name) for i, (name, t) in enumerate(fields)
+    ]
+    return lines.select(*LINE_COLUMNS, *columns, reason.alias("reason"))
+
+
+def read_delimited(spark: SparkSession, path: str, separator: str, fields: list[tuple[str, str]], required: int | None = None) -> DataFrame:
+    """:func:`parse_delimited` over the lines of a line table or a folder of text files."""
+    return parse_delimited(read_lines(spark, path), separator, fields, required)
+
+
 def parse_flows(lines: DataFrame) -> DataFrame:
     """``phone up down`` separated by single spaces; extra fields are ignored.
 
     Adds ``phone``, ``up_flow``, ``down_flow`` (bigint) and ``reason``.
     """
-    p = pieces(F.col("value"), " ")
-    up, down = F.get(p, 1), F.get(p, 2)
-    reason = (
-        F.when(F.size(p) < 3, F.lit("short"))
-        .when(F.get(p, 0) == "", F.lit("empty_key"))
-        .when(~(is_signed_integer(up) & is_signed_integer(down)), F.lit("bad_number"))
-    )
-    return lines.select(
-        *LINE_COLUMNS,
-        F.get(p, 0).alias("phone"),
-        up.try_cast("bigint").alias("up_flow"),
-        down.try_cast("bigint").alias("down_flow"),
-        reason.alias("reason"),
-    )
+    return parse_delimited(lines, " ", [("phone", "string"), ("up_flow", "bigint"), ("down_flow", "bigint")])
 
 
 def parse_orders(lines: DataFrame) -> DataFrame:
@@ -42,20 +67,7 @@ def parse_orders(lines: DataFrame) -> DataFrame:
     Adds ``order_id``, ``product_id`` (text, so ``0001`` and ``1`` differ), ``amount`` (double)
     and ``reason``.
     """
-    p = pieces(F.col("value"), "-")
-    amount = F.get(p, 2)
-    reason = (
-        F.when(F.size(p) < 3, F.lit("short"))
-        .when(F.get(p, 0) == "", F.lit("empty_key"))
-        .when(~is_decimal_amount(amount), F.lit("bad_number"))
-    )
-    return lines.select(
-        *LINE_COLUMNS,
-        F.get(p, 0).alias("order_id"),
-        F.get(p, 1).alias("product_id"),
-        amount.try_cast("double").alias("amount"),
-        reason.alias("reason"),
-    )
+    return parse_delimited(lines, "-", [("order_id", "string"), ("product_id", "string"), ("amount", "double")])
 
 
 def parse_adjacency(lines: DataFrame) -> DataFrame:
@@ -71,22 +83,16 @@ def parse_adjacency(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE_COLUMNS, person.alias("person"), friends.alias("friends"), reason.alias("reason"))
 
 
+PEOPLE_FIELDS = [("row_key", "string"), ("name", "string"), ("age", "string"), ("place", "string")]
+
+
 def parse_people(lines: DataFrame) -> DataFrame:
     """``id,name,age,place`` lines, trailing commas removed first.
 
     Adds ``row_key``, ``name``, ``age``, ``place`` (text as written, null where the line has no
     such piece) and ``reason`` (``short`` without a name piece, ``empty_key``).
     """
-    p = pieces(F.col("value"), ",")
-    reason = F.when(F.size(p) < 2, F.lit("short")).when(F.get(p, 0) == "", F.lit("empty_key"))
-    return lines.select(
-        *LINE_COLUMNS,
-        F.get(p, 0).alias("row_key"),
-        F.get(p, 1).alias("name"),
-        F.get(p, 2).alias("age"),
-        F.get(p, 3).alias("place"),
-        reason.alias("reason"),
-    )
+    return parse_delimited(lines, ",", PEOPLE_FIELDS, required=2)
 
 
 def valid(parsed: DataFrame) -> DataFrame:
