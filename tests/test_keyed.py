@@ -149,3 +149,25 @@ def test_change_log_job_rerun_changes_nothing(spark, sf0001, scratch):
     assert rows(spark.read.parquet(first).select(*columns)) == rows(spark.read.parquet(second).select(*columns))
     expected = KT.cell_change_log_apply_query(spark, sf0001).select(*columns)
     assert rows(spark.read.parquet(second).select(*columns)) == rows(expected)
+
+
+def test_log_step_jobs_publish_what_the_queries_return(spark, sf0001, scratch):
+    kv = spark.read.parquet(os.path.join(sf0001, "kv_cells.parquet"))
+    log_path = os.path.join(sf0001, "cell_changes.parquet")
+    student = KT.stored(spark, sf0001, "student")
+    jobs = [
+        (KT.run_cell_puts_job, KT.cell_puts_apply_query),
+        (KT.run_cell_columns_delete_job, KT.cell_columns_delete_query),
+        (KT.run_cell_rows_delete_job, KT.cell_rows_delete_query),
+    ]
+    for job, query in jobs:
+        root = os.path.join(scratch, job.__name__)
+        first = job(spark, log_path, root, "student", student)
+        assert rows(spark.read.parquet(first).select(*K.CELL_COLUMNS)) == rows(query(spark, sf0001))
+        second = job(spark, log_path, root, "student", student)
+        assert second > first
+        assert rows(spark.read.parquet(second).select(*K.CELL_COLUMNS)) == rows(spark.read.parquet(first).select(*K.CELL_COLUMNS))
+    source, target = os.path.join(scratch, "student"), os.path.join(scratch, "new_student")
+    KeyedTable(source).publish(student)
+    copied = KT.run_family_copy_job(spark, source, target, "cf", target_seed=K.stored_table(kv, "new_student"))
+    assert rows(spark.read.parquet(copied).select(*K.CELL_COLUMNS)) == rows(KT.family_copy_query(spark, sf0001))

@@ -336,31 +336,78 @@ def family_copy_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return family_copy(stored(spark, data_dir, "student"), stored(spark, data_dir, "new_student"))
 
 
+def run_family_copy_job(
+    spark: SparkSession, source_root: str, target_root: str, family: str = "cf",
+    source_seed: DataFrame | None = None, target_seed: DataFrame | None = None,
+) -> str:
+    """Merge one family of the source table into the target table and publish the target's next version."""
+    source = KeyedTable(source_root).read(spark, source_seed)
+    target = KeyedTable(target_root)
+    return target.publish(family_copy(source, target.read(spark, target_seed), family))
+
+
 def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mutation log with redelivered changes (same ``change_id``) counted once."""
-    return read_table(spark, data_dir, "cell_changes").dropDuplicates(["change_id"])
+    """The mutation log. A redelivered change is an exact copy of the first delivery, and every
+    merge applies changes with an idempotent maximum per cell, so copies need no separate pass."""
+    return read_table(spark, data_dir, "cell_changes")
+
+
+def apply_puts(cells: DataFrame, log: DataFrame, table: str) -> DataFrame:
+    """``cells`` of ``table`` with the log's puts for it inserted or replacing the named cells."""
+    return K.upsert_cells(cells, K.logged_puts(log.where(F.col("tbl") == table)))
+
+
+def delete_logged_columns(cells: DataFrame, log: DataFrame, table: str) -> DataFrame:
+    """``cells`` of ``table`` without the cells named by the log's column deletes, whatever the versions."""
+    targets = log.where((F.col("tbl") == table) & (F.col("op") == "delete") & F.col("qualifier").isNotNull())
+    return K.delete_columns(cells, targets)
+
+
+def delete_logged_rows(cells: DataFrame, log: DataFrame, table: str) -> DataFrame:
+    """``cells`` of ``table`` without the rows named by the log's whole-row deletes."""
+    targets = log.where(
+        (F.col("tbl") == table) & (F.col("op") == "delete") & F.col("family").isNull() & F.col("qualifier").isNull()
+    )
+    return K.delete_rows(cells, targets)
 
 
 def cell_puts_apply_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The student table after applying the logged puts."""
-    puts = K.logged_puts(change_log(spark, data_dir).where(F.col("tbl") == "student"))
-    return K.upsert_cells(stored(spark, data_dir, "student"), puts)
+    return apply_puts(stored(spark, data_dir, "student"), change_log(spark, data_dir), "student")
 
 
 def cell_columns_delete_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The student table without the cells named by logged column deletes."""
-    log = read_table(spark, data_dir, "cell_changes")
-    targets = log.where((F.col("tbl") == "student") & (F.col("op") == "delete") & F.col("qualifier").isNotNull())
-    return K.delete_columns(stored(spark, data_dir, "student"), targets)
+    return delete_logged_columns(stored(spark, data_dir, "student"), change_log(spark, data_dir), "student")
 
 
 def cell_rows_delete_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The student table without the rows named by logged row deletes."""
-    log = read_table(spark, data_dir, "cell_changes")
-    targets = log.where(
-        (F.col("tbl") == "student") & (F.col("op") == "delete") & F.col("family").isNull() & F.col("qualifier").isNull()
-    )
-    return K.delete_rows(stored(spark, data_dir, "student"), targets)
+    return delete_logged_rows(stored(spark, data_dir, "student"), change_log(spark, data_dir), "student")
+
+
+def _run_log_step(step, spark: SparkSession, log_path: str, table_root: str, table: str, seed: DataFrame | None) -> str:
+    keyed = KeyedTable(table_root)
+    return keyed.publish(step(keyed.read(spark, seed), spark.read.parquet(log_path), table))
+
+
+def run_cell_puts_job(spark: SparkSession, log_path: str, table_root: str, table: str = "student", seed: DataFrame | None = None) -> str:
+    """Apply the logged puts for ``table`` and publish its next version; a rerun changes nothing."""
+    return _run_log_step(apply_puts, spark, log_path, table_root, table, seed)
+
+
+def run_cell_columns_delete_job(
+    spark: SparkSession, log_path: str, table_root: str, table: str = "student", seed: DataFrame | None = None
+) -> str:
+    """Remove the columns named by the logged column deletes and publish the next version."""
+    return _run_log_step(delete_logged_columns, spark, log_path, table_root, table, seed)
+
+
+def run_cell_rows_delete_job(
+    spark: SparkSession, log_path: str, table_root: str, table: str = "student", seed: DataFrame | None = None
+) -> str:
+    """Remove the rows named by the logged row deletes and publish the next version."""
+    return _run_log_step(delete_logged_rows, spark, log_path, table_root, table, seed)
 
 
 def apply_log_to_tables(kv: DataFrame, log: DataFrame, tables: list[str] | None = None) -> DataFrame:
