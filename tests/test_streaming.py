@@ -100,3 +100,27 @@ def test_windowed_counts_match_rule(spark, sf001, scratch, duck):
     got = sorted((r[0], r[1].replace(tzinfo=None), r[2], r[3]) for r in WN.read_windowed_counts(spark, os.path.join(scratch, "w")).collect())
     want = sorted((r[0], r[1].replace(tzinfo=None), r[2], r[3]) for r in duck.execute(WN.WINDOWED_CALL_COUNTS_SQL).fetchall())
     assert got == want
+
+
+def test_compacted_logs_give_the_same_result(spark, sf001, scratch):
+    incoming, files, release = _staged(spark, sf001, scratch, "text_lines", parts=5)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    release(files[:3])
+    J.word_count_stream(spark, incoming, out, ckpt, files_per_batch=1, compact_every=2)
+    release(files[3:])
+    J.word_count_stream(spark, incoming, out, ckpt, files_per_batch=1, compact_every=2)
+    deltas = J._logs(out)[0]
+    covered, snapshot = deltas.snapshot(spark)
+    assert covered == 3
+    assert [batch for batch, _ in deltas.paths(spark)] == [4]
+    # Compacting again folds batch 4 in; a repeated call finds the committed snapshot.
+    again = deltas.compact(spark, J.WORD_DELTA_SCHEMA, J.merge_word_counts)
+    assert deltas.compact(spark, J.WORD_DELTA_SCHEMA, J.merge_word_counts) is None
+    assert deltas.snapshot(spark) == (4, again) and deltas.paths(spark) == []
+    assert rows(J.read_word_counts(spark, out)) == rows(W.word_count_query(spark, sf001))
+
+    calls_dir = os.path.join(scratch, "calls")
+    _split(spark, sf001, "call_records", calls_dir, 3)
+    J.call_ingest_stream(spark, calls_dir, os.path.join(scratch, "c"), os.path.join(scratch, "cc"), files_per_batch=1, compact_every=2)
+    assert J._logs(os.path.join(scratch, "c"))[0].snapshot(spark)[0] == 1
+    assert rows(J.read_call_table(spark, os.path.join(scratch, "c"))) == rows(C.call_records_index_query(spark, sf001))

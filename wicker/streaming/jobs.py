@@ -29,28 +29,49 @@ CHANGE_SCHEMA = (
 QUARANTINE_SCHEMA = "source string, path string, byte_offset bigint, value string, reason string"
 
 
+# Batches between compactions of a stream's delta log into a snapshot.
+COMPACT_EVERY = 20
+
+
 def _logs(output_root: str) -> tuple[BatchLog, BatchLog]:
     return BatchLog(f"{output_root}/deltas"), BatchLog(f"{output_root}/quarantine")
 
 
+def _after_batch(deltas: BatchLog, batch: DataFrame, batch_id: int, schema: str, merge, compact_every: int) -> None:
+    """Fold the delta log into a snapshot every ``compact_every`` batches."""
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        deltas.compact(batch.sparkSession, schema, merge)
+
+
 # ---------------------------------------------------------------- word counts
 
 
-def word_count_stream(spark: SparkSession, source: str, output_root: str, checkpoint: str, files_per_batch: int | None = None):
+WORD_DELTA_SCHEMA = "word string, count bigint"
+
+
+def merge_word_counts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def word_count_stream(
+    spark: SparkSession, source: str, output_root: str, checkpoint: str, files_per_batch: int | None = None,
+    compact_every: int = COMPACT_EVERY,
+):
     """Count words as lines arrive; each batch appends its partial counts."""
     deltas, _ = _logs(output_root)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         counts = explode_tokens(batch.select("value")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
         deltas.write_batch(counts, batch_id)
+        _after_batch(deltas, batch, batch_id, WORD_DELTA_SCHEMA, merge_word_counts, compact_every)
 
     return run_batches(read_stream(spark, source, LINE_SCHEMA, files_per_batch), on_batch, checkpoint)
 
 
 def read_word_counts(spark: SparkSession, output_root: str) -> DataFrame:
-    """Current word counts: the partial counts of all committed batches added up."""
+    """Current word counts: the snapshot and the partial counts of later batches added up."""
     deltas, _ = _logs(output_root)
-    return deltas.read(spark, "word string, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
+    return merge_word_counts(deltas.read(spark, WORD_DELTA_SCHEMA))
 
 
 def streaming_word_count_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +83,19 @@ def streaming_word_count_query(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- traffic totals
 
 
-def traffic_totals_stream(spark: SparkSession, source: str, output_root: str, checkpoint: str, files_per_batch: int | None = None):
+TRAFFIC_DELTA_SCHEMA = "phone string, up_flow bigint, down_flow bigint, total_flow bigint"
+
+
+def merge_traffic_totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("phone").agg(
+        F.sum("up_flow").alias("up_flow"), F.sum("down_flow").alias("down_flow"), F.sum("total_flow").alias("total_flow")
+    )
+
+
+def traffic_totals_stream(
+    spark: SparkSession, source: str, output_root: str, checkpoint: str, files_per_batch: int | None = None,
+    compact_every: int = COMPACT_EVERY,
+):
     """Sum traffic per phone as flow lines arrive; invalid lines are quarantined per batch."""
     deltas, quarantine = _logs(output_root)
 
@@ -71,16 +104,14 @@ def traffic_totals_stream(spark: SparkSession, source: str, output_root: str, ch
         quarantine.write_batch(rejected(parsed, "flow_lines"), batch_id)
         deltas.write_batch(traffic_totals(valid(parsed).select("phone", "up_flow", "down_flow")), batch_id)
         parsed.unpersist()
+        _after_batch(deltas, batch, batch_id, TRAFFIC_DELTA_SCHEMA, merge_traffic_totals, compact_every)
 
     return run_batches(read_stream(spark, source, LINE_SCHEMA, files_per_batch), on_batch, checkpoint)
 
 
 def read_traffic_totals(spark: SparkSession, output_root: str) -> DataFrame:
     deltas, _ = _logs(output_root)
-    parts = deltas.read(spark, "phone string, up_flow bigint, down_flow bigint, total_flow bigint")
-    return parts.groupBy("phone").agg(
-        F.sum("up_flow").alias("up_flow"), F.sum("down_flow").alias("down_flow"), F.sum("total_flow").alias("total_flow")
-    )
+    return merge_traffic_totals(deltas.read(spark, TRAFFIC_DELTA_SCHEMA))
 
 
 def streaming_traffic_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +123,13 @@ def streaming_traffic_totals_query(spark: SparkSession, data_dir: str) -> DataFr
 # ---------------------------------------------------------------- order maxima
 
 
-def order_max_stream(spark: SparkSession, source: str, output_root: str, checkpoint: str, files_per_batch: int | None = None):
+ORDER_DELTA_SCHEMA = "order_id string, amount double"
+
+
+def order_max_stream(
+    spark: SparkSession, source: str, output_root: str, checkpoint: str, files_per_batch: int | None = None,
+    compact_every: int = COMPACT_EVERY,
+):
     """Keep each order's largest amount as order lines arrive; invalid lines are quarantined."""
     deltas, quarantine = _logs(output_root)
 
@@ -101,13 +138,14 @@ def order_max_stream(spark: SparkSession, source: str, output_root: str, checkpo
         quarantine.write_batch(rejected(parsed, "order_lines"), batch_id)
         deltas.write_batch(order_max(valid(parsed).select("order_id", "amount")), batch_id)
         parsed.unpersist()
+        _after_batch(deltas, batch, batch_id, ORDER_DELTA_SCHEMA, order_max, compact_every)
 
     return run_batches(read_stream(spark, source, LINE_SCHEMA, files_per_batch), on_batch, checkpoint)
 
 
 def read_order_max(spark: SparkSession, output_root: str) -> DataFrame:
     deltas, _ = _logs(output_root)
-    return order_max(deltas.read(spark, "order_id string, amount double"))
+    return order_max(deltas.read(spark, ORDER_DELTA_SCHEMA))
 
 
 def streaming_order_max_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +157,22 @@ def streaming_order_max_query(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- call ingestion
 
 
+CALL_DELTA_SCHEMA = (
+    "row_key string, phone string, dnum string, length string, type string, date string, ts timestamp, ingested_at timestamp"
+)
+
+
+def merge_call_table(parts: DataFrame) -> DataFrame:
+    """Per key, the write with the latest ``ingested_at`` (then the greatest other fields)."""
+    best = F.max(F.struct("ingested_at", "dnum", "length", "type", "date", "phone", "ts")).alias("_w")
+    return parts.groupBy("row_key").agg(best).select(
+        "row_key", "_w.phone", "_w.dnum", "_w.length", "_w.type", "_w.date", "_w.ts", "_w.ingested_at"
+    )
+
+
 def call_ingest_stream(
-    spark: SparkSession, source: str, output_root: str, checkpoint: str, zone: str = "UTC", files_per_batch: int | None = None
+    spark: SparkSession, source: str, output_root: str, checkpoint: str, zone: str = "UTC", files_per_batch: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ):
     """Index call records as they arrive: each batch appends the latest write per key it saw."""
     deltas, quarantine = _logs(output_root)
@@ -136,6 +188,7 @@ def call_ingest_stream(
         quarantine.write_batch(bad, batch_id)
         deltas.write_batch(C.index_calls(raw, zone), batch_id)
         raw.unpersist()
+        _after_batch(deltas, batch, batch_id, CALL_DELTA_SCHEMA, merge_call_table, compact_every)
 
     return run_batches(read_stream(spark, source, CALL_SCHEMA, files_per_batch), on_batch, checkpoint)
 
@@ -143,14 +196,7 @@ def call_ingest_stream(
 def read_call_table(spark: SparkSession, output_root: str) -> DataFrame:
     """The call table: per key, the write with the latest ``ingested_at`` over all batches."""
     deltas, _ = _logs(output_root)
-    parts = deltas.read(
-        spark,
-        "row_key string, phone string, dnum string, length string, type string, date string, ts timestamp, ingested_at timestamp",
-    )
-    best = F.max(F.struct("ingested_at", "dnum", "length", "type", "date", "phone", "ts")).alias("_w")
-    return parts.groupBy("row_key").agg(best).select(
-        "row_key", "_w.phone", "_w.dnum", "_w.length", "_w.type", "_w.date", "_w.ts", "_w.ingested_at"
-    )
+    return merge_call_table(deltas.read(spark, CALL_DELTA_SCHEMA))
 
 
 def streaming_call_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,12 +208,21 @@ def streaming_call_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame
 # ---------------------------------------------------------------- cell mutation log
 
 
-def cell_changes_stream(spark: SparkSession, source: str, output_root: str, checkpoint: str, files_per_batch: int | None = None):
+def merge_change_log(parts: DataFrame) -> DataFrame:
+    """The log with every change once (a redelivery is an exact copy)."""
+    return parts.dropDuplicates(["change_id"])
+
+
+def cell_changes_stream(
+    spark: SparkSession, source: str, output_root: str, checkpoint: str, files_per_batch: int | None = None,
+    compact_every: int = COMPACT_EVERY,
+):
     """Append arriving mutations (redeliveries within a batch dropped) to the table's change log."""
     deltas, _ = _logs(output_root)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        deltas.write_batch(batch.dropDuplicates(["change_id"]), batch_id)
+        deltas.write_batch(merge_change_log(batch), batch_id)
+        _after_batch(deltas, batch, batch_id, CHANGE_SCHEMA, merge_change_log, compact_every)
 
     return run_batches(read_stream(spark, source, CHANGE_SCHEMA, files_per_batch), on_batch, checkpoint)
 
