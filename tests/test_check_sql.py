@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns exactly the rows of that SQL on the sf0.01 tables."""
+"""Every query that has check SQL returns exactly the rows of that DuckDB SQL on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -87,7 +87,7 @@ def _normalise(table):
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, duck, sf001, name, query, sql):
+def test_matches_check_sql(spark, duck, sf001, name, query, sql):
     got = _normalise(rows(query(spark, sf001)))
     want = _normalise(duck.execute(sql).fetchall())
     assert len(got) == len(want)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def pieces(value: Column, separator: str) -> Column:
     """Split on every occurrence of a one-character separator, dropping trailing empty pieces.
 
-    This is the splitting rule of the original line parsers: ``"a-b--"`` gives ``[a, b]`` while
+    This is the splitting rule of the line formats: ``"a-b--"`` gives ``[a, b]`` while
     inner empty pieces are kept. A line made only of separators gives one empty piece, which
     every validity check treats the same as no piece.
     """

@@ -1,6 +1,6 @@
 """Word splitting.
 
-``space_tokens`` follows the rule of the classic line-splitting word count: split on single
+``space_tokens`` follows the word-count splitting rule: split on single
 spaces after removing trailing spaces. An empty line gives one empty word, a line made only of
 spaces gives none, and tabs, punctuation, case and Unicode form are kept.
 """

@@ -32,7 +32,7 @@ SCAN_START_DATE = "20180500000000"
 PERIOD_START = "2018-03-01 00:00:00"
 PERIOD_END = "2018-04-01 00:00:00"
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- check SQL: DuckDB statements of each query's result
 
 _CALLS_TS = """
 SELECT *, make_timestamp(CAST(substr(date, 1, 4) AS BIGINT), 1, 1, 0, 0, 0)

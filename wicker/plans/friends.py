@@ -18,7 +18,7 @@ from wicker.sources.tables import read_lines, read_table
 
 SIMILARITY_THRESHOLD = 0.5
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- check SQL: DuckDB statements of each query's result
 
 _VALID = """
 SELECT split_part(value, ':', 1) AS person, string_split(split_part(value, ':', 2), ',') AS friends

@@ -29,7 +29,7 @@ HUMAN_COLUMNS = {"name": ("cf", "name"), "age": ("cf", "age"), "place": ("cf", "
 DEFAULT_LOOKUP_KEYS = ["101", "102", "103", "0", "no-such-key"]
 CHANGE_LOG_TABLES = ["student", "person", "human"]
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- check SQL: DuckDB statements of each query's result
 
 _STORED = """
 SELECT tbl, row_key, family, qualifier, arg_max(value, (version, value)) AS value, max(version) AS version

@@ -11,7 +11,7 @@ from wicker.sources.delimited import parse_orders, rejected, valid
 from wicker.sources.store import VersionedFolder
 from wicker.sources.tables import read_lines, read_table
 
-# DuckDB form of the order line rules, shared by the reference SQL below.
+# DuckDB form of the order line rules, shared by the check SQL below.
 _VALID_ITEMS = """
 SELECT p[1] AS order_id, p[2] AS product_id, CAST(p[3] AS DOUBLE) AS amount,
        CAST(p[3] AS DECIMAL(38, 12)) AS amount_exact

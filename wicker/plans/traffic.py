@@ -12,7 +12,7 @@ from wicker.sources.sinks import export_records
 from wicker.sources.store import VersionedFolder
 from wicker.sources.tables import read_lines, read_table
 
-# DuckDB form of the flow line rules, shared by the reference SQL below.
+# DuckDB form of the flow line rules, shared by the check SQL below.
 _FLOW_PIECES = """
 SELECT path, byte_offset, value,
        string_split(regexp_replace(value, ' +$', ''), ' ') AS p

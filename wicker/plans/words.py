@@ -21,7 +21,7 @@ from wicker.sources.tables import read_lines, read_table, table_path
 # Version stamped on the cells of a word-count load: 2019-01-01 00:00:00 UTC in epoch ms.
 WORD_TABLE_VERSION = 1546300800000
 
-# DuckDB form of the word split, shared by the reference SQL below.
+# DuckDB form of the word split, shared by the check SQL below.
 _WORDS = (
     "unnest(CASE WHEN value <> '' AND rtrim(value, ' ') = '' THEN []::VARCHAR[] "
     "ELSE string_split(rtrim(value, ' '), ' ') END)"

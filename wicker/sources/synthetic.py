@@ -5,7 +5,7 @@ data. Every field is drawn from the row id with seeded integer arithmetic (two s
 Lehmer generator modulo the prime 2^31 - 1), so the same arguments always give the same rows and
 nothing overflows 64 bits.
 
-Domains follow the original call-record test: subscribers ``158`` + eight digits (0 to 998),
+Domains: subscribers ``158`` + eight digits (0 to 998),
 other parties ``177`` + eight digits (0 to 998), lengths 0 to 98, type ``0`` (outgoing) or ``1``
 (incoming), and dates in the given year with month 00 to 10, day 00 to 30, hour 00 to 11 and
 minute and second 00 to 59, which a lenient calendar rolls over.
