@@ -8,7 +8,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wicker.operators.aggregates import digits_length
+from wicker.operators.aggregates import approx_distinct, digits_length
 from wicker.plans.calls import calls
 
 FEATURES = ["log_calls", "outgoing_share", "avg_length", "contact_share", "night_share"]
@@ -21,7 +21,7 @@ def subscriber_features(call_table: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("calls"),
         F.avg((F.col("type") == "0").cast("double")).alias("outgoing_share"),
         F.avg(digits_length(F.col("length"))).alias("avg_length"),
-        F.approx_count_distinct("dnum", 0.01).alias("contacts"),
+        approx_distinct("dnum", 14).alias("contacts"),
         F.avg(((hour < 6) | (hour >= 22)).cast("double")).alias("night_share"),
     )
     return agg.select(

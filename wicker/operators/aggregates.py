@@ -54,6 +54,16 @@ def collect_sorted(values: Column, distinct: bool = True) -> Column:
     return F.array_join(F.sort_array(collected), ",")
 
 
+def approx_distinct(values: Column | str, lg_k: int = 16) -> Column:
+    """Aggregate expression: a HyperLogLog estimate of the number of distinct non-null values.
+
+    Uses Spark's DataSketches HLL sketch with ``2^lg_k`` buckets; its relative standard error is
+    about ``1.04 / sqrt(2^lg_k)`` (0.41% at 16, 0.81% at 14), and small sets are counted exactly.
+    The sketch is a compact object, merged map-side before the shuffle.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(values, lg_k)).cast("double")
+
+
 def digits_length(length: Column) -> Column:
     """A duration made only of ASCII digits as bigint, else null."""
     return F.when(is_ascii_digits(length), length.try_cast("bigint"))

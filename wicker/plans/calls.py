@@ -15,7 +15,7 @@ from wicker.functions.dates import is_calendar_time, is_date_text, lenient_epoch
 from wicker.functions.fields import is_ascii_digits
 from wicker.functions.keys import REVERSED_TIME_BASE, call_row_key
 from wicker.operators import keyed as K
-from wicker.operators.aggregates import digits_length
+from wicker.operators.aggregates import approx_distinct, digits_length
 from wicker.operators.ordering import top_k_per_group
 from wicker.sources.store import VersionedFolder
 from wicker.sources.tables import read_table
@@ -377,13 +377,13 @@ def hourly_call_volume_query(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_contacts_query(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """One pass: a HyperLogLog++ estimate of each subscriber's distinct other parties."""
+def approx_distinct_contacts_query(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """One pass: a HyperLogLog estimate (0.81% standard error) of each subscriber's distinct other parties."""
     return (
         calls(spark, data_dir)
         .where(F.col("dnum").isNotNull())
         .groupBy("phone")
-        .agg(F.approx_count_distinct("dnum", rsd).cast("double").alias("contacts_est"))
+        .agg(approx_distinct("dnum", lg_k).alias("contacts_est"))
     )
 
 

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wicker.operators.aggregates import explode_tokens, word_count
+from wicker.operators.aggregates import approx_distinct, explode_tokens, word_count
 from wicker.operators.keyed import stored_table, upsert_cells
 from wicker.operators.ordering import top_k
 from wicker.sources.sinks import write_key_value_text
@@ -177,11 +177,11 @@ def folded_word_count_query(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_words_query(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """One pass: a HyperLogLog++ estimate of distinct words and the exact number of words."""
+def approx_distinct_words_query(spark: SparkSession, data_dir: str, lg_k: int = 16) -> DataFrame:
+    """One pass: a HyperLogLog estimate of distinct words (0.41% standard error) and the exact number of words."""
     tokens = explode_tokens(read_table(spark, data_dir, "text_lines").select("value"))
     return tokens.agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"),
+        approx_distinct("word", lg_k).alias("distinct_words"),
         F.count(F.lit(1)).alias("tokens"),
     )
 
