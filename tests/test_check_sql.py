@@ -11,7 +11,7 @@ from tests.conftest import rows
 from wicker.plans import calls as cl
 from wicker.plans import friends as fr
 from wicker.plans import keyed_tables as kt
-from wicker.plans import orders, quality, traffic, words
+from wicker.plans import orders, quality, traffic, usage, words
 
 CASES = [
     ("word_count", words.word_count_query, words.WORD_COUNT_SQL),
@@ -71,6 +71,7 @@ CASES = [
     ("friend_triangle_count", fr.friend_triangle_count_query, fr.FRIEND_TRIANGLE_COUNT_SQL),
     ("friend_connected_components", fr.friend_connected_components_query, fr.FRIEND_CONNECTED_COMPONENTS_SQL),
     ("malformed_line_report", quality.malformed_line_report_query, quality.MALFORMED_LINE_REPORT_SQL),
+    ("subscriber_usage_profile", usage.subscriber_usage_profile_query, usage.SUBSCRIBER_USAGE_PROFILE_SQL),
 ]
 
 
