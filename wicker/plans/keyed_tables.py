@@ -422,7 +422,7 @@ def cell_change_log_apply_query(spark: SparkSession, data_dir: str) -> DataFrame
     return apply_log_to_tables(kv_cells(spark, data_dir), read_table(spark, data_dir, "cell_changes"))
 
 
-def run_cell_change_log_apply_job(spark: SparkSession, log_path: str, tables_root: str, seed: DataFrame) -> str:
+def run_cell_change_log_apply_job(spark: SparkSession, log_path: str, tables_root: str, seed: DataFrame | None = None) -> str:
     """Apply a change log to the versioned multi-table store and publish all tables at once.
 
     The store holds every table in one version, partitioned by ``tbl``, so the three tables move
