@@ -130,8 +130,12 @@ def pagerank(
     ``rank(v) = (1-d)/N + d * (sum over u->v of rank(u)/outdeg(u) + M/N)`` where ``M`` is the rank
     held by vertices without out-edges. Iterates until the largest relative change of any rank is
     below ``tol``; the remaining error is then about ``tol * d / (1 - d)`` (under 0.006% for the
-    defaults), well inside a 0.1% accuracy target. Edges are kept hash-partitioned by source, so each round shuffles only the
-    per-destination contributions.
+    defaults), well inside a 0.1% accuracy target.
+
+    Each round joins the edges with the current ranks (a broadcast join while the ranks are
+    small, otherwise a shuffle join) and sums the contributions per destination, combined
+    map-side before the shuffle. The ranks are persisted every round and checkpointed every
+    ``CHECKPOINT_EVERY`` rounds, so a lost executor recomputes at most that many rounds.
     """
     spark = vertices.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
