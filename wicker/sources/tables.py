@@ -34,11 +34,16 @@ def spread_small_input(df: DataFrame, path: str) -> DataFrame:
     pruning still reach the scan beneath the redistribution.
     """
     spark = df.sparkSession
-    slots = spark.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits >= slots:
+    try:
+        slots = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+        if splits >= slots:
+            return df
+        size = content_bytes(spark, path)
+    except NotImplementedError:
+        # A session without the RDD interface (Spark Connect) reads the input as it is.
         return df
-    wanted = min(slots, -(-content_bytes(spark, path) // SPREAD_BYTES))
+    wanted = min(slots, -(-size // SPREAD_BYTES))
     return df.repartition(wanted) if wanted > splits else df
 
 
