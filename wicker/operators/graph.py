@@ -13,6 +13,9 @@ cannot be made smaller without changing the result.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -185,26 +188,32 @@ def hop_distances(edges: DataFrame, source: str, max_hops: int | None = None) ->
     """``(name, hops)``: fewest edge steps from ``source`` to every reachable vertex (BFS).
 
     Each round joins the frontier with the edges and removes vertices already reached with an
-    anti-join, so every vertex is expanded once.
+    anti-join, so every vertex is expanded once. The edge set does not change between rounds and
+    is persisted (its lineage is a fixed few steps, recomputed if an executor is lost). Each new
+    level is checkpointed; the reached set is the union of those checkpointed levels, so its
+    lineage stays flat without a checkpoint of its own.
     """
     spark = edges.sparkSession
-    e = edges.select("src", "dst").distinct()
-    reached = spark.createDataFrame([(source, 0)], "name string, hops int")
-    frontier = reached.select("name")
+    e = edges.select(F.col("src").alias("name"), "dst").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    levels = [spark.createDataFrame([(source, 0)], "name string, hops int")]
+    reached = levels[0].select("name")
+    frontier = reached
     hop = 0
     while max_hops is None or hop < max_hops:
         hop += 1
         step = (
-            frontier.join(e.withColumnRenamed("src", "name"), "name")
+            frontier.join(e, "name")
             .select(F.col("dst").alias("name")).distinct()
             .join(reached, "name", "left_anti")
         )
         step = _checkpoint(step)
         if step.isEmpty():
             break
-        reached = _checkpoint(reached.unionByName(step.select("name", F.lit(hop).alias("hops"))))
+        levels.append(step.select("name", F.lit(hop).alias("hops")))
+        reached = reached.unionByName(step)
         frontier = step
-    return reached
+    e.unpersist()
+    return reduce(DataFrame.unionByName, levels)
 
 
 def jaccard_pairs(sets: DataFrame, threshold: float) -> DataFrame:
