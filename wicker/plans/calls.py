@@ -431,7 +431,15 @@ def call_records_validation_query(spark: SparkSession, data_dir: str) -> DataFra
 def call_graph_components_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phone numbers grouped into the connected groups of who calls whom (direction ignored)."""
     from wicker.operators.graph import connected_components
-
-    links = calls(spark, data_dir).where(F.col("dnum").isNotNull()).select(F.col("phone").alias("src"), F.col("dnum").alias("dst"))
+    from wicker.session import checkpoint_root
+
+    # The links feed both the edge set and the vertex list; writing them once to the shared
+    # checkpoint folder keeps the call index from being built twice.
+    checkpoint_root(spark)
+    links = (
+        calls(spark, data_dir).where(F.col("dnum").isNotNull())
+        .select(F.col("phone").alias("src"), F.col("dnum").alias("dst"))
+        .checkpoint(eager=True)
+    )
     numbers = links.select(F.col("src").alias("name")).union(links.select(F.col("dst").alias("name"))).distinct()
     return connected_components(numbers, links).select(F.col("name").alias("number"), "component")
