@@ -195,12 +195,16 @@ def _frequent_items(counters: int):
 
     def summarise(batches):
         summary = pd.Series(dtype="int64")
+        words_seen = 0
         for batch in batches:
+            words_seen += len(batch)
             summary = summary.add(batch["word"].value_counts(), fill_value=0)
             if len(summary) > counters:
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
         yield pd.DataFrame({"word": summary.index.astype(str), "count": summary.values.astype("int64")})
+        # The partition's number of words, under a null word.
+        yield pd.DataFrame({"word": pd.Series([None], dtype="object"), "count": [words_seen]})
 
     return summarise
 
@@ -211,22 +215,22 @@ def approx_top_words_query(
     """Words making up at least ``support`` of all non-empty words, with approximate counts.
 
     One pass over the words builds a bounded Misra-Gries summary per partition (at most
-    ``1/error`` counters, so only that many rows per partition are shuffled); summaries are
-    added per word. Estimates undercount by at most ``error * N``; a word is reported when its
-    estimate reaches ``support - error`` of N, which keeps every word at or above ``support``.
+    ``1/error`` counters, so only that many rows per partition are shuffled), together with the
+    partition's number of words; summaries are added per word. Estimates undercount by at most
+    ``error * N``; a word is reported when its estimate reaches ``support - error`` of N, which
+    keeps every word at or above ``support``.
     """
     tokens = explode_tokens(read_table(spark, data_dir, "text_lines").select("value")).where(F.col("word") != "")
     counters = int(1 / error)
     summaries = tokens.mapInPandas(_frequent_items(counters), "word string, count bigint")
-    merged = summaries.groupBy("word").agg(F.sum("count").alias("est"))
-    # Exactly one row: the number of non-empty words, attached to every candidate by a
-    # broadcast equi-join on a constant key.
-    total = tokens.agg(F.count(F.lit(1)).alias("n")).withColumn("_one", F.lit(1))
-    return (
-        merged.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .where(F.col("est") >= (support - error) * F.col("n"))
-        .select("word", F.col("est").cast("double").alias("est_count"))
+    # At most ``counters`` rows per partition plus one row of its word count; kept for the
+    # threshold lookup and the final filter, so the text is read once.
+    merged = summaries.groupBy("word").agg(F.sum("count").alias("est")).persist()
+    # ``collect`` runs every partition, so the whole summary is cached; it returns at most one row.
+    total = merged.where(F.col("word").isNull()).collect()
+    n = total[0]["est"] if total else 0
+    return merged.where(F.col("word").isNotNull() & (F.col("est") >= (support - error) * n)).select(
+        "word", F.col("est").cast("double").alias("est_count")
     )
 
 
