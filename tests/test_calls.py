@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
+from tests.conftest import rows
 from wicker.functions.dates import is_calendar_time, lenient_epoch_millis, lenient_timestamp
 from wicker.functions.keys import call_row_key
+from wicker.operators import keyed as K
 from wicker.plans import calls as C
 
 UTC = dt.timezone.utc
@@ -73,3 +76,16 @@ def test_period_and_scan_from_key(spark):
     assert [r.dnum for r in may.collect()] == ["b"]
     assert sorted(r.dnum for r in C.calls_by_type(table, "0").collect()) == ["a", "b", "c"]
     assert sorted(r.dnum for r in C.calls_by_type(table, "0", "15800000122").collect()) == ["c"]
+
+
+def test_published_call_table_serves_the_queries(spark, sf0001, scratch):
+    table_path, _ = C.run_call_records_index_job(
+        spark, os.path.join(sf0001, "call_records.parquet"), os.path.join(scratch, "calls"), os.path.join(scratch, "q")
+    )
+    table = C.published_calls(spark, os.path.join(scratch, "calls"))
+    assert rows(table) == rows(C.call_records_index_query(spark, sf0001))
+    start = C.scan_start_key()
+    scanned = K.scan_from(table, start).select("row_key", "phone", "dnum", "length", "type", "date")
+    assert "GreaterThanOrEqual(row_key," in scanned._jdf.queryExecution().executedPlan().toString()
+    assert rows(scanned) == rows(C.calls_scan_from_key_query(spark, sf0001))
+    assert rows(C.calls_by_type(table, "0", C.DEFAULT_PHONE)) == rows(C.subscriber_outgoing_calls_query(spark, sf0001))

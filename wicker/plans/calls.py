@@ -220,6 +220,19 @@ def run_call_records_index_job(
     return VersionedFolder(table_root).publish_parquet(table, sort_within=["row_key"]), quarantine
 
 
+def published_calls(spark: SparkSession, table_root: str) -> DataFrame:
+    """The newest call table published by :func:`run_call_records_index_job`.
+
+    The query building blocks (:func:`calls_in_period`, :func:`calls_by_type`, key lookups and
+    scans) take it in place of an index built from raw rows; it is clustered by ``row_key``, so
+    key filters reach the Parquet scan and skip row groups.
+    """
+    table = VersionedFolder(table_root).read_parquet(spark)
+    if table is None:
+        raise FileNotFoundError(f"no published call table under {table_root}")
+    return table
+
+
 def call_key_lookup_query(spark: SparkSession, data_dir: str, keys: list[str] | None = None) -> DataFrame:
     """Calls with the given row keys.
 
