@@ -11,6 +11,7 @@ partitioned, shuffled and spilled by Spark. The package is organised as:
 - ``plans``: the named jobs and queries, each a function of ``(spark, data_dir)``.
 - ``streaming``: the incremental versions of the jobs on Structured Streaming.
 - ``ml``: learned jobs (age prediction, subscriber clustering, link prediction).
+- ``jobs``: the command-line entry point, ``python -m wicker.jobs <job> --input ... --output ...``.
 """
 
 __version__ = "0.1.0"
