@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wicker.llm.chat import format_turns, read_turns, unescape
+from wicker.llm.contamination import find_contamination
 from wicker.llm.line_quality import clean_lines
+from wicker.llm.secrets import scan_secrets
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,3 +27,91 @@ def line_quality_query(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_chars", "good_line_chars",
     ]
     return judged.select("doc_id", *[F.col("line_quality")[n].alias(n) for n in names])
+
+
+def secret_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every secret in every document, those inside encoded stretches included.
+
+    Counts and ``base_sha256`` cover the secrets that stand in the text itself.
+    """
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = scan_secrets(docs).select("doc_id", "secret_spans")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = found.withColumn("plain", F.filter("secret_spans", lambda s: s["layer"] == 0))
+    counts = {
+        f"n_{kind}": F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("long")
+        for kind in ("assign", "access", "hex")
+    }
+    return found.select(
+        "doc_id",
+        *[value.alias(name) for name, value in counts.items()],
+        F.sha2(listed(F.col("plain")), 256).alias("base_sha256"),
+        listed(F.col("secret_spans")).alias("spans"),
+        (F.size("secret_spans") - F.size("plain")).cast("long").alias("n_encoded"),
+    )
+
+
+DIGESTS = (
+    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+)
+
+
+def _digest_conversations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Digests of formatted turns that arrive sorted by conversation and turn; one turn is held at a time."""
+    names = [x.split()[0] for x in DIGESTS.split(", ")]
+    key, state = None, None
+
+    def finished() -> tuple:
+        conv_id, n, turns, loss_chars, loss, chars = state
+        return (conv_id, n, turns.hexdigest(), loss_chars, loss.hexdigest(), chars)
+
+    for batch in batches:
+        done = []
+        for conv_id, formatted, start, end in batch.itertuples(index=False):
+            conv_id = None if pd.isna(conv_id) else int(conv_id)
+            if state is None or conv_id != key:
+                if state is not None:
+                    done.append(finished())
+                key, state = conv_id, [conv_id, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+            for role, text in read_turns(formatted):
+                state[1] += 1
+                state[2].update(f"{role}\n{text}\n".encode())
+            learned = unescape(formatted[start:end])
+            state[3] += len(learned)
+            state[4].update(learned.encode())
+            state[5] += len(formatted)
+        yield pd.DataFrame(done, columns=names).astype({"conv_id": "Int64"})
+    if state is not None:
+        yield pd.DataFrame([finished()], columns=names).astype({"conv_id": "Int64"})
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format all turns and digest, per conversation, what reading the training text back gives."""
+    part = F.struct(
+        F.lit("text").alias("kind"), F.col("text"), F.lit(None).cast("string").alias("ref"), F.lit(None).cast("int").alias("tokens")
+    )
+    formatted = format_turns(turns.withColumn("parts", F.array(part)))
+    ordered = formatted.select("conv_id", "turn", "chat.formatted", "chat.loss_start", "chat.loss_end")
+    return (
+        ordered.repartition("conv_id")
+        .sortWithinPartitions("conv_id", "turn", "formatted")
+        .select("conv_id", "formatted", "loss_start", "loss_end")
+        .mapInPandas(_digest_conversations, DIGESTS)
+    )
+
+
+def contamination_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats benchmark texts word for word."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_contamination(docs, _table(spark, data_dir, "benchmark")).select("doc_id", "contamination.*")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
