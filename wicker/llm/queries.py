@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
 
 import pandas as pd
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 from wicker.llm.chat import format_turns, read_turns, unescape
 from wicker.llm.contamination import find_contamination
 from wicker.llm.line_quality import clean_lines
+from wicker.llm.packing import pack_documents
 from wicker.llm.secrets import scan_secrets
+from wicker.llm.toxicity import score_toxicity, train
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -115,3 +118,26 @@ def contamination_query(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def toxicity_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity score of every document; a quarter of the ids never takes part in training."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out)
+    scored = score_toxicity(docs, train(docs, labels))
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
+def packing_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut and packed into sequences of 2,048 tokens.
+
+    The vocabulary is ``byte_bpe_50k.json`` in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
