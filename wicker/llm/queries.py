@@ -15,6 +15,7 @@ from wicker.llm.contamination import find_contamination
 from wicker.llm.line_quality import clean_lines
 from wicker.llm.packing import pack_documents
 from wicker.llm.secrets import scan_secrets
+from wicker.llm.simhash import group_near_duplicates
 from wicker.llm.toxicity import score_toxicity, train
 
 
@@ -141,3 +142,11 @@ def packing_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def near_duplicate_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash of every document and the smallest id among its near copies."""
+    grouped = group_near_duplicates(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return grouped.select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
