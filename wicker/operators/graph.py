@@ -93,7 +93,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     Alternating large-star and small-star rounds (Kiveris et al., "Connected Components in
     MapReduce and Beyond", 2014) turn every component into a star around its smallest vertex in
     O(log^2 n) rounds. Each round is two aggregations and two joins over the current edge set;
-    no vertex's neighbour list is ever collected.
+    no vertex's neighbour list is ever collected. Both sides of each join are plain shuffles on the
+    vertex, so adaptive execution can split the centre of a large star over tasks. Labels that are not
+    settled after ``max_rounds`` rounds raise an error.
     """
     e = undirected(edges, "src", "dst").select(F.col("u").alias("src"), F.col("v").alias("dst"))
     e = e.unionAll(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -101,13 +103,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     previous = _fingerprint(e)
     for round_no in range(1, max_rounds + 1):
         # Large star: link every larger neighbour of u to the smallest vertex around u.
-        m = e.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("m"))
+        m = e.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("m")).repartition("src")
         large = e.join(m, "src").where(F.col("dst") > F.col("src")).select(F.col("dst").alias("a"), F.col("m").alias("b"))
         e = large.unionAll(large.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
         e = e.select(F.col("a").alias("src"), F.col("b").alias("dst")).where(F.col("src") != F.col("dst"))
         # Small star: link u and its smaller neighbours to the smallest of them.
         lower = e.where(F.col("dst") < F.col("src"))
-        m = lower.groupBy("src").agg(F.min("dst").alias("m"))
+        m = lower.groupBy("src").agg(F.min("dst").alias("m")).repartition("src")
         small = lower.join(m, "src").select(F.col("dst").alias("a"), F.col("m").alias("b"))
         small = small.unionAll(m.select(F.col("src").alias("a"), F.col("m").alias("b")))
         e = small.unionAll(small.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
@@ -117,6 +119,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         if current == previous:
             break
         previous = current
+    else:
+        raise RuntimeError(f"the components are not settled after {max_rounds} rounds")
     labels = e.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("component"))
     return (
         vertices.select(F.col("name")).distinct()
