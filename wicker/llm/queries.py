@@ -9,11 +9,14 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from wicker.llm.chat import format_turns, read_turns, unescape
 from wicker.llm.contamination import find_contamination
+from wicker.llm.language import identify_language, learn_texts
 from wicker.llm.line_quality import clean_lines
 from wicker.llm.packing import pack_documents
+from wicker.llm.page_text import extract_main_text, main_text
 from wicker.llm.secrets import scan_secrets
 from wicker.llm.simhash import group_near_duplicates
 from wicker.llm.toxicity import score_toxicity, train
@@ -150,3 +153,29 @@ def near_duplicate_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def main_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = extract_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select(
+        "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars")
+    )
+
+
+def page_language_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, from its main text, its markup, its host and its address suffix."""
+
+    @pandas_udf("string")
+    def article(html: pd.Series) -> pd.Series:
+        return pd.Series([main_text(x) for x in html])
+
+    pages = _table(spark, data_dir, "pages").select(
+        "page_id",
+        "url",
+        article("html").alias("text"),
+        F.regexp_extract("html", r"(?i)<html[^>]*\slang\s*=\s*[\"']?([a-z]+)", 1).alias("declared"),
+        F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]*)", 1)).alias("host"),
+    )
+    found = identify_language(pages, learn_texts(_table(spark, data_dir, "documents")))
+    return found.select("page_id", "url", "declared", "language.*")
