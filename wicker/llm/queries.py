@@ -19,6 +19,7 @@ from wicker.llm.packing import pack_documents
 from wicker.llm.page_text import extract_main_text, main_text
 from wicker.llm.secrets import scan_secrets
 from wicker.llm.simhash import group_near_duplicates
+from wicker.llm.substrings import remove_repeats
 from wicker.llm.toxicity import score_toxicity, train
 
 
@@ -179,3 +180,15 @@ def page_language_query(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     found = identify_language(pages, learn_texts(_table(spark, data_dir, "documents")))
     return found.select("page_id", "url", "declared", "language.*")
+
+
+def repeated_substring_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document once byte strings of 400 bytes that occur elsewhere are removed."""
+    judged = remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return judged.select(
+        "doc_id",
+        "repeats.n_bytes",
+        "repeats.n_removed",
+        F.size("repeats.spans").cast("long").alias("n_spans"),
+        F.sha2("repeats.kept", 256).alias("kept_sha256"),
+    )
