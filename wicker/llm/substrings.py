@@ -167,27 +167,58 @@ def repeated_windows(pieces: DataFrame, window: int, group_bytes: int = GROUP_BY
     """``(p1, p2, first, n)``: runs of windows in distinct pieces that occur at least twice in all."""
     schema = "p1 long, p2 long, first int, n int, w1 long, w2 long, count long"
 
+    def settle(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        """Judge complete groups, as many at once as fit."""
+        anchor, sizes = rows["anchor"].to_numpy(), rows["piece"].map(len).to_numpy(np.int64)
+        same = anchor[1:] == anchor[:-1]
+        alone = ~(np.concatenate([[False], same]) | np.concatenate([same, [False]]))
+        # A piece without rivals repeats as a whole or not at all.
+        whole = rows[alone & (rows["count"].to_numpy() > 1)]
+        yield pd.DataFrame({
+            "p1": whole["p1"], "p2": whole["p2"], "first": 0, "n": whole["piece"].map(len).astype("int64") - window + 1,
+            "w1": None, "w2": None, "count": whole["count"],
+        })
+        rows, anchor, sizes = rows[~alone], anchor[~alone], sizes[~alone]
+        begin, size = 0, 0
+        starts = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]])[: len(anchor)])
+        for start, end in zip(starts, [*starts[1:], len(anchor)]):
+            own = int(sizes[start:end].sum())
+            if size and size + own > group_bytes:
+                yield _judge(rows[begin:start], window)
+                begin, size = start, 0
+            if own > group_bytes:
+                yield from digest(rows[start:end])
+                begin, size = end, 0
+            else:
+                size += own
+        if size:
+            yield _judge(rows[begin:], window)
+
+    def digest(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        for at in range(0, len(rows), 500):
+            yield pd.concat(_digests(rows[at : at + 500], window))
+
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size, crowded = [], 0, None
+        rest, crowded = None, None
         for batch in batches:
-            for anchor, group in batch.groupby("anchor", sort=False):
-                # Complete anchors are judged together, as many as fit.
-                if size > group_bytes and held and held[-1]["anchor"].iloc[0] != anchor:
-                    yield _judge(pd.concat(held), window)
-                    held, size = [], 0
-                if anchor != crowded:
-                    held.append(group)
-                    size += int(group["piece"].map(len).sum())
-                    own = [x for x in held if x["anchor"].iloc[0] == anchor]
-                    if size <= group_bytes or sum(int(x["piece"].map(len).sum()) for x in own) <= group_bytes:
-                        continue
-                    crowded, held = anchor, held[: len(held) - len(own)]
-                    size = sum(int(x["piece"].map(len).sum()) for x in held)
-                    group = pd.concat(own)
-                for at in range(0, len(group), 500):
-                    yield pd.concat(_digests(group.iloc[at : at + 500], window))
-        if held:
-            yield _judge(pd.concat(held), window)
+            rows = batch if rest is None else pd.concat([rest, batch])
+            if crowded is not None:
+                own = rows["anchor"] == crowded
+                yield from digest(rows[own])
+                rows = rows[~own]
+            if not len(rows):
+                rest = None
+                continue
+            anchor = rows["anchor"].to_numpy()
+            end = int(np.searchsorted(anchor, anchor[-1]))  # the last group may go on in the next batch
+            if end:
+                yield from settle(rows[:end])
+            rest, crowded = rows[end:], None
+            if rest["piece"].map(len).sum() > group_bytes:
+                yield from digest(rest)
+                rest, crowded = None, anchor[-1]
+        if rest is not None:
+            yield from settle(rest)
 
     checkpoint_root(pieces.sparkSession)
     judged = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(judge, schema).checkpoint()
