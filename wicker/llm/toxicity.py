@@ -15,6 +15,7 @@ SIZES = (3, 4, 5)
 SCALE = 100.0
 MIX = np.uint64(0x9E3779B97F4A7C15)
 CHUNK = 1 << 20
+BLOCK = 1000
 
 
 def ngram_buckets(text: str | None) -> Iterator[np.ndarray]:
@@ -36,35 +37,41 @@ def ngram_buckets(text: str | None) -> Iterator[np.ndarray]:
 def fit_weights(texts: list[str | None], toxic: np.ndarray, weights: np.ndarray, rounds: int = 40) -> tuple[np.ndarray, float]:
     """Bucket weights and intercept of a logistic regression on mean scaled n-grams."""
     size = 1 << BITS
-    rows, columns, rates = [], [], []
-    for k, text in enumerate(texts):
-        parts = list(ngram_buckets(text))
-        if parts:
-            bucket, n = np.unique(np.concatenate(parts), return_counts=True)
-            rows.append(np.full(len(bucket), k, np.int32))
-            columns.append(bucket.astype(np.int32))
-            rates.append((n / n.sum()).astype(np.float32))
-    if not rows or toxic.min() == toxic.max():
+    parts = []  # per block of texts: row of each n-gram, its bucket, its share of the text
+    for at in range(0, len(texts), BLOCK):
+        found = []
+        for k in range(at, min(at + BLOCK, len(texts))):
+            buckets = list(ngram_buckets(texts[k]))
+            if buckets:
+                bucket, n = np.unique(np.concatenate(buckets), return_counts=True)
+                found.append((np.full(len(bucket), k, np.int32), bucket.astype(np.int32), (n / n.sum()).astype(np.float32)))
+        if found:
+            parts.append(tuple(map(np.concatenate, zip(*found))))
+    if not parts or toxic.min() == toxic.max():
         share = float(np.average(toxic, weights=weights)) if len(toxic) else 0.0
         return np.zeros(size, np.float32), float(np.log((share + 1e-3) / (1 - share + 1e-3)))
-    row, column, rate = map(np.concatenate, (rows, columns, rates))
-
-    def class_rate(label: int) -> np.ndarray:
-        own = toxic[row] == label
-        return (1000 * np.bincount(column[own], rate[own], size) + 0.5) / ((toxic == label).sum() + 1)
-
-    ratio = np.log(class_rate(1) / class_rate(0))
-    value = (SCALE * rate * ratio[column]).astype(np.float32)
+    rates = np.zeros((2, size))
+    for row, column, rate in parts:
+        for label in (0, 1):
+            own = toxic[row] == label
+            rates[label] += np.bincount(column[own], rate[own], size)
+    counts = np.array([[(toxic == label).sum() + 1] for label in (0, 1)])
+    ratio = np.subtract(*np.log((1000 * rates + 0.5) / counts)[::-1])
     weights = weights / weights.sum()
     w, b, w_sum, b_sum = np.zeros(size), 0.0, np.full(size, 1e-6), 1e-6
     for _ in range(rounds):  # full-batch steps, each coordinate with a rate of its own
-        score = np.bincount(row, w[column] * value, len(texts)) + b
+        step, scaled = 1e-5 * w, SCALE * w * ratio
+        score = np.full(len(texts), b)
+        for row, column, rate in parts:
+            score += np.bincount(row, scaled[column] * rate, len(texts))
         error = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - toxic) * weights
-        step = np.bincount(column, error[row] * value, size) + 1e-5 * w
+        for row, column, rate in parts:
+            step += SCALE * ratio * np.bincount(column, error[row] * rate, size)
+        error_sum = error.sum()
         w_sum += step * step
         w -= 0.3 * step / np.sqrt(w_sum)
-        b_sum += error.sum() ** 2
-        b -= 0.3 * error.sum() / np.sqrt(b_sum)
+        b_sum += error_sum**2
+        b -= 0.3 * error_sum / np.sqrt(b_sum)
     return (SCALE * w * ratio).astype(np.float32), float(b)
 
 
