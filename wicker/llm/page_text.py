@@ -25,6 +25,8 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""\b(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 
+HOST_SHARES = 256
+
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "object"}
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -179,6 +181,11 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     def extract(html: pd.Series, parts: pd.Series) -> pd.Series:
         return pd.Series([main_text(x, set(p) if p is not None else frozenset()) for x, p in zip(html, parts)])
 
-    parts = template_parts(pages, url_col, html_col).select(F.col("host").alias("__host"), F.col("parts").alias("__parts"))
-    out = pages.withColumn("__host", _host(F.col(url_col))).join(parts, "__host", "left")
-    return out.withColumn(result_col, extract(F.col(html_col), F.col("__parts"))).drop("__host", "__parts")
+    # Pages outweigh the short lists of parts, so these are repeated for each share of a large host.
+    parts = template_parts(pages, url_col, html_col).select(
+        F.col("host").alias("__host"), F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))).alias("__share"), F.col("parts").alias("__parts")
+    )
+    share = F.pmod(F.hash(F.col(url_col), F.col(html_col)), F.lit(HOST_SHARES))
+    out = pages.withColumn("__host", _host(F.col(url_col))).withColumn("__share", share)
+    out = out.join(parts, ["__host", "__share"], "left")
+    return out.withColumn(result_col, extract(F.col(html_col), F.col("__parts"))).drop("__host", "__share", "__parts")
