@@ -110,6 +110,8 @@ def train(
         yield pd.DataFrame({"w": [w.tobytes()], "b": [b]})
 
     model = sample.repartition(1).mapInPandas(fit, "w binary, b double").first()
+    if model is None:  # no labelled document at all
+        return fit_weights([], np.zeros(0, np.int64), np.zeros(0))
     return np.frombuffer(bytes(model["w"]), np.float32), model["b"]
 
 
