@@ -18,7 +18,7 @@ def _field(date: Column, start: int, length: int) -> Column:
 
 def is_date_text(date: Column) -> Column:
     """Exactly fourteen ASCII digits."""
-    return date.isNotNull() & date.rlike(r"^[0-9]{14}$")
+    return date.isNotNull() & date.rlike(r"^[0-9]{14}\z")
 
 
 def lenient_timestamp(date: Column, zone: str = "UTC") -> Column:

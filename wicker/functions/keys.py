@@ -12,7 +12,8 @@ REVERSED_TIME_BASE = 9223372036854775807
 
 def reversed_millis(ts: Column) -> Column:
     """``Long.MAX_VALUE - epoch milliseconds`` of a timestamp."""
-    return F.lit(REVERSED_TIME_BASE) - F.unix_millis(ts)
+    # Times before 1970 are negative and lead beyond 64 bits.
+    return F.lit(REVERSED_TIME_BASE).cast("decimal(20,0)") - F.unix_millis(ts).cast("decimal(20,0)")
 
 
 def call_row_key(phone: Column, ts: Column) -> Column:

@@ -19,13 +19,14 @@ from wicker.functions.fields import is_ascii_digits
 from wicker.operators import keyed as K
 from wicker.plans.keyed_tables import HUMAN_COLUMNS, kv_cells
 
-MIN_PLACE_ROWS = 5
+# A place's median is drawn towards the overall median as if by so many rows.
+PRIOR_ROWS = 5
 
 
 @dataclass
 class AgeModel:
     kind: str
-    global_median: float
+    global_median: float | None
     place_medians: DataFrame | None
 
 
@@ -42,20 +43,19 @@ def _bucket(df: DataFrame) -> DataFrame:
 def _fit(train: DataFrame, kind: str) -> AgeModel:
     global_median = train.agg(F.median("label")).first()[0]
     if kind == "global":
-        return AgeModel(kind, float(global_median), None)
+        return AgeModel(kind, global_median, None)
     per_place = (
         train.where(F.col("place").isNotNull())
         .groupBy("place")
-        .agg(F.median("label").alias("place_median"), F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= MIN_PLACE_ROWS)
-        .select("place", "place_median")
+        .agg(F.median("label").alias("own"), F.count(F.lit(1)).alias("n"))
+        .select("place", ((F.col("own") * F.col("n") + F.lit(global_median) * PRIOR_ROWS) / (F.col("n") + PRIOR_ROWS)).alias("place_median"))
     )
-    return AgeModel(kind, float(global_median), per_place)
+    return AgeModel(kind, global_median, per_place)
 
 
 def _predict(model: AgeModel, rows: DataFrame) -> DataFrame:
     if model.place_medians is None:
-        return rows.withColumn("predicted_age", F.lit(model.global_median))
+        return rows.withColumn("predicted_age", F.lit(model.global_median).cast("double"))
     return rows.join(model.place_medians, "place", "left").withColumn(
         "predicted_age", F.coalesce(F.col("place_median"), F.lit(model.global_median))
     ).drop("place_median")
@@ -91,7 +91,9 @@ def age_imputation(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]
     final = _fit(labelled, model.kind)
     missing = rows.where(F.col("label").isNull())
     predictions = _predict(final, missing).select(
-        "row_key", F.least(F.greatest(F.col("predicted_age"), F.lit(0.0)), F.lit(120.0)).alias("predicted_age")
+        "row_key",
+        # Without any known age there is nothing to predict from.
+        F.when(F.col("predicted_age").isNotNull(), F.least(F.greatest("predicted_age", F.lit(0.0)), F.lit(120.0))).alias("predicted_age"),
     )
     return predictions, report
 

@@ -25,7 +25,8 @@ def traffic_totals(flows: DataFrame) -> DataFrame:
     return flows.groupBy("phone").agg(
         F.sum("up_flow").alias("up_flow"),
         F.sum("down_flow").alias("down_flow"),
-        F.sum(F.col("up_flow") + F.col("down_flow")).alias("total_flow"),
+        # One line's sum may exceed 64 bits although the totals of a phone fit.
+        F.sum(F.col("up_flow").cast("decimal(20,0)") + F.col("down_flow")).cast("bigint").alias("total_flow"),
     )
 
 
@@ -38,13 +39,18 @@ def column_average(rows: DataFrame, column: str, name: str | None = None) -> Dat
     """Mean of an integer-text column over the rows whose value is ``-?[0-9]+``.
 
     Grouping by a literal gives no row when nothing qualifies (a global aggregate would give a
-    null row instead). The sum is exact over 64-bit integers before dividing.
+    null row instead). The sum is exact up to 38 digits; longer values are averaged as doubles.
     """
     value = F.col(column)
-    qualifying = rows.where(value.rlike(r"^-?[0-9]+$"))
+    exact = value.try_cast("decimal(38,0)")
+    qualifying = rows.where(value.rlike(r"^-?[0-9]+\z"))
     return (
         qualifying.groupBy(F.lit(name or column).alias("name"))
-        .agg((F.sum(value.cast("bigint")) / F.count(F.lit(1))).cast("double").alias("average"))
+        .agg(
+            F.when(F.count(exact) == F.count(F.lit(1)), F.try_sum(exact).cast("double") / F.count(F.lit(1))).alias("_exact"),
+            F.avg(value.cast("double")).alias("_rough"),
+        )
+        .select("name", F.coalesce("_exact", "_rough").alias("average"))
     )
 
 

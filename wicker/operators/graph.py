@@ -5,10 +5,9 @@ components, PageRank, breadth-first search) run one Spark job per round, check c
 a small aggregate, and cut their lineage with reliable checkpoints in ``spark.checkpoint.dir`` so
 a lost executor recomputes at most a few rounds.
 
-Pair-producing joins (people sharing a friend) are equi-joins on the shared vertex; a vertex
-listed by very many people makes a hot join key, which adaptive execution splits
-(``spark.sql.adaptive.skewJoin.enabled``). The output of such a join is the result itself, so it
-cannot be made smaller without changing the result.
+Pair-producing joins (people sharing a friend) are equi-joins on the shared vertex. A vertex listed
+by very many people makes a hot join key: its rows are few bytes but many pairs, and adaptive execution
+splits by bytes, so one task may have to write all of that vertex's pairs.
 """
 
 from __future__ import annotations
@@ -144,20 +143,19 @@ def pagerank(
     map-side before the shuffle. The ranks are persisted every round and checkpointed every
     ``CHECKPOINT_EVERY`` rounds, so a lost executor recomputes at most that many rounds.
     """
-    spark = vertices.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     names = vertices.select("name").distinct()
     e = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
     weighted = _checkpoint(
-        e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w")).repartition(parts, "src")
+        e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
     )
     verts = _checkpoint(
         names.join(outdeg.withColumnRenamed("src", "name"), "name", "left")
         .select("name", (F.coalesce("outdeg", F.lit(0)) == 0).alias("dangling"))
-        .repartition(parts, "name")
     )
     n = verts.count()
+    if not n:
+        return verts.select("name", F.lit(0.0).alias("rank"))
     ranks = verts.select("name", "dangling", F.lit(1.0 / n).alias("rank"))
     dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     held = None
@@ -185,6 +183,8 @@ def pagerank(
         dangling_mass = stats["dangling"]
         if stats["change"] < tol:
             break
+    else:
+        raise RuntimeError(f"the ranks are not settled after {max_iter} rounds")
     return ranks.select("name", "rank")
 
 

@@ -186,9 +186,10 @@ def index_calls(raw: DataFrame, zone: str = "UTC") -> DataFrame:
     A single aggregation per key with a struct maximum, which combines map-side; a subscriber
     with a large share of all calls still spreads over many keys.
     """
-    best = F.max(F.struct("ingested_at", "dnum", "length", "type", "date", "phone", "ts")).alias("_w")
-    return keyed_calls(raw, zone).groupBy("row_key").agg(best).select(
-        "row_key", "_w.phone", "_w.dnum", "_w.length", "_w.type", "_w.date", "_w.ts", "_w.ingested_at"
+    # Phone and time fix the key; grouping by them too lets filters on them reach the scan.
+    best = F.max(F.struct("ingested_at", "dnum", "length", "type", "date")).alias("_w")
+    return keyed_calls(raw, zone).groupBy("phone", "ts", "row_key").agg(best).select(
+        "row_key", "phone", "_w.dnum", "_w.length", "_w.type", "_w.date", "ts", "_w.ingested_at"
     )
 
 
@@ -452,6 +453,7 @@ def call_graph_components_query(spark: SparkSession, data_dir: str) -> DataFrame
     links = (
         calls(spark, data_dir).where(F.col("dnum").isNotNull())
         .select(F.col("phone").alias("src"), F.col("dnum").alias("dst"))
+        .distinct()
         .checkpoint(eager=True)
     )
     numbers = links.select(F.col("src").alias("name")).union(links.select(F.col("dst").alias("name"))).distinct()

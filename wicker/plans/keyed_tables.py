@@ -275,7 +275,7 @@ def average_age_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_average_age_job(spark: SparkSession, cells: DataFrame, output_root: str) -> tuple[str, int]:
     """Publish an ``age<TAB>average`` line and return its path with the number of skipped ages."""
     ages = K.select_columns(cells, "cf", ["age"])
-    skipped = ages.where(~F.col("value").rlike(r"^-?[0-9]+$")).count()
+    skipped = ages.where(~F.col("value").rlike(r"^-?[0-9]+\z")).count()
     out = write_key_value_text(average_age(cells), output_root, "name", "average")
     return out, skipped
 

@@ -21,7 +21,7 @@ LINE_COLUMNS = ["path", "byte_offset", "value"]
 
 
 def _int_text(text: Column) -> Column:
-    return text.rlike(r"^[+-]?[0-9]+$") & text.try_cast("int").isNotNull()
+    return text.rlike(r"^[+-]?[0-9]+\z") & text.try_cast("int").isNotNull()
 
 
 # Validity check of a field's text per target type; text fields are taken as written.

@@ -179,7 +179,7 @@ def call_ingest_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         raw = batch.select(*C.RAW_COLUMNS).persist()
-        bad = raw.where(F.col("date").isNull() | ~F.col("date").rlike(r"^[0-9]{14}$")).select(
+        bad = raw.where(F.col("date").isNull() | ~F.col("date").rlike(r"^[0-9]{14}\z")).select(
             F.lit("call_records").alias("source"), F.lit(None).cast("string").alias("path"),
             F.lit(None).cast("bigint").alias("byte_offset"),
             F.to_json(F.struct(*C.RAW_COLUMNS)).alias("value"),
