@@ -11,7 +11,7 @@ from tests.conftest import rows
 from wicker.plans import calls as cl
 from wicker.plans import friends as fr
 from wicker.plans import keyed_tables as kt
-from wicker.plans import orders, quality, traffic, usage, words
+from wicker.plans import baskets, call_patterns, keywords, orders, quality, traffic, usage, words
 
 CASES = [
     ("word_count", words.word_count_query, words.WORD_COUNT_SQL),
@@ -72,6 +72,14 @@ CASES = [
     ("friend_connected_components", fr.friend_connected_components_query, fr.FRIEND_CONNECTED_COMPONENTS_SQL),
     ("malformed_line_report", quality.malformed_line_report_query, quality.MALFORMED_LINE_REPORT_SQL),
     ("subscriber_usage_profile", usage.subscriber_usage_profile_query, usage.SUBSCRIBER_USAGE_PROFILE_SQL),
+    ("file_keywords", keywords.file_keywords_query, keywords.FILE_KEYWORDS_SQL),
+    ("keyed_batch_lookup", kt.keyed_batch_lookup_query, kt.KEYED_BATCH_LOOKUP_SQL),
+    ("keyed_table_history", kt.keyed_table_history_query, kt.KEYED_TABLE_HISTORY_SQL),
+    ("order_amount_histogram", orders.order_amount_histogram_query, orders.ORDER_AMOUNT_HISTOGRAM_SQL),
+    ("products_bought_together", baskets.products_bought_together_query, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("peak_concurrent_calls", call_patterns.peak_concurrent_calls_query, call_patterns.PEAK_CONCURRENT_CALLS_SQL),
+    ("return_calls", call_patterns.return_calls_query, call_patterns.RETURN_CALLS_SQL),
+    ("latest_call_lookup", call_patterns.latest_call_lookup_query, call_patterns.LATEST_CALL_LOOKUP_SQL),
 ]
 
 

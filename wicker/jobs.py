@@ -20,7 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wicker.plans import calls, friends, keyed_tables, orders, quality, traffic, words
+from wicker.plans import baskets, call_patterns, calls, friends, keyed_tables, orders, quality, traffic, words
 from wicker.session import build_session
 from wicker.sources.keyed_store import KeyedTable, seed_from_cells
 from wicker.streaming import jobs as streams
@@ -76,6 +76,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> dict:
         return {"published": [path], "skipped_ages": skipped}
     if job == "call-records-index":
         return _paths(*calls.run_call_records_index_job(spark, args.input, args.table, args.quarantine, args.zone))
+    if job == "latest-call-lookup":
+        return _paths(call_patterns.run_latest_call_lookup_job(spark, args.table, args.flows, args.output))
+    if job == "products-bought-together":
+        return _paths(baskets.run_products_bought_together_job(spark, args.input, args.output))
     if job == "call-report-export":
         return _paths(calls.run_call_report_export_job(spark, args.tables, args.output))
     if job == "malformed-line-report":
@@ -118,6 +122,8 @@ def parser() -> argparse.ArgumentParser:
     job("cell-change-log-apply", "log", "tables", "seed-cells", defaults={"seed-cells": None})
     job("average-age", "table", "output", "seed-cells", defaults={"seed-cells": None})
     job("call-records-index", "input", "table", "quarantine", "zone", defaults={"zone": "UTC"})
+    job("latest-call-lookup", "table", "flows", "output")
+    job("products-bought-together", "input", "output")
     job("call-report-export", "tables", "output")
     job("malformed-line-report", "tables", "output")
     for name in ("stream-word-count", "stream-traffic-totals", "stream-order-max", "stream-call-ingest",

@@ -14,7 +14,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CELL = ["row_key", "family", "qualifier"]
@@ -132,6 +132,26 @@ def get_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.where(F.col("row_key").isin(sorted(set(keys))))
 
 
+def lookup_rows(cells: DataFrame, keys: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
+    """Chosen columns of the rows whose ``row_key`` is in ``keys``, a table of any size, repeats included.
+
+    ``columns`` maps an output name to ``(family, qualifier)``. Unknown keys and rows holding none of the
+    columns give no row.
+    """
+    chosen = reduce(or_, [(F.col("family") == f) & (F.col("qualifier") == q) for f, q in columns.values()])
+    rows = latest_rows(cells.where(chosen), columns)
+    return rows.join(keys.select("row_key").distinct(), "row_key", "left_semi")
+
+
+def cell_history(cells: DataFrame) -> DataFrame:
+    """Every stored version of each cell: ``nth`` is 1 for the newest, ``replaced_value`` is the one before."""
+    versions = cells.groupBy(*CELL, "version").agg(F.max("value").alias("value"))
+    newest = Window.partitionBy(*CELL).orderBy(F.col("version").desc())
+    return versions.select(
+        *CELL, "version", F.row_number().over(newest).alias("nth"), "value", F.lead("value").over(newest).alias("replaced_value")
+    )
+
+
 def equals_or_absent(column: str, value: str) -> Column:
     """Value filter of a sparse table: the column equals ``value`` or the row lacks it."""
     return F.col(column).isNull() | (F.col(column) == value)

@@ -26,6 +26,7 @@ PEOPLE_LOAD_VERSION = 1546300800000
 STUDENT_COLUMNS = {"name": ("cf", "name"), "age": ("cf", "age"), "note": ("info", "note")}
 PEOPLE_QUALIFIERS = ["name", "age", "place"]
 HUMAN_COLUMNS = {"name": ("cf", "name"), "age": ("cf", "age"), "place": ("cf", "place")}
+LOOKUP_COLUMNS = {"name": ("cf", "name"), "age": ("cf", "age")}
 DEFAULT_LOOKUP_KEYS = ["101", "102", "103", "0", "no-such-key"]
 CHANGE_LOG_TABLES = ["student", "person", "human"]
 
@@ -193,6 +194,18 @@ FROM r WHERE place IS NOT NULL GROUP BY place
 
 # ---------------------------------------------------------------- library
 
+KEYED_BATCH_LOOKUP_SQL = f"""
+SELECT row_key, name, age FROM ({_STUDENT_ROWS})
+WHERE (name IS NOT NULL OR age IS NOT NULL) AND row_key IN (SELECT row_key FROM cell_changes WHERE tbl = 'student')
+"""
+
+KEYED_TABLE_HISTORY_SQL = """
+SELECT row_key, family, qualifier, version, (row_number() OVER newest)::INTEGER AS nth, value,
+       lead(value) OVER newest AS replaced_value
+FROM (SELECT DISTINCT * FROM kv_cells WHERE tbl = 'student')
+WINDOW newest AS (PARTITION BY row_key, family, qualifier ORDER BY version DESC)
+"""
+
 
 def kv_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "kv_cells")
@@ -209,6 +222,18 @@ def student_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.latest_rows(cells, STUDENT_COLUMNS)
 
 
+def keyed_batch_lookup_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name and age of the student rows that the mutation log mentions, whatever the log does to them."""
+    keys = change_log(spark, data_dir).where(F.col("tbl") == "student")
+    cells = kv_cells(spark, data_dir).where(F.col("tbl") == "student")
+    return K.lookup_rows(cells, keys, LOOKUP_COLUMNS)
+
+
+def keyed_table_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored version of each student cell, newest first, with the value it replaced."""
+    return K.cell_history(kv_cells(spark, data_dir).where(F.col("tbl") == "student"))
+
+
 def cells_to_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The student table as one row per key with a column per qualifier."""
     return student_rows(spark, data_dir)
@@ -216,7 +241,7 @@ def cells_to_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_row_lookup_query(spark: SparkSession, data_dir: str, keys: list[str] | None = None) -> DataFrame:
     """Student rows with the given keys; the key predicate reaches the Parquet scan."""
-    return K.get_rows(student_rows(spark, data_dir), keys or DEFAULT_LOOKUP_KEYS)
+    return K.get_rows(student_rows(spark, data_dir), DEFAULT_LOOKUP_KEYS if keys is None else keys)
 
 
 def keyed_filtered_scan_query(spark: SparkSession, data_dir: str, name: str = "lisi", age: str = "23") -> DataFrame:
