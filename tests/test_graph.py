@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import lines_df, rows
 from wicker.operators import graph as G
+from wicker.operators.communities import communities
 from wicker.plans import friends as fr
 
 # Friend lists made up for the test, with the odd cases: a repeated line, an empty list,
@@ -156,3 +157,13 @@ def test_call_graph_components_match_union_find(spark, sf001):
     want = {n: smallest[find(n)] for n in parent}
     got = dict(rows(C.call_graph_components_query(spark, sf001)))
     assert got == want
+
+
+def test_communities_find_planted_groups(spark):
+    # Three made-up groups of ten friends each, joined in a ring by single links, and one name without friends.
+    inside = [(f"{g}{i}", f"{g}{j}") for g in "abc" for i in range(10) for j in range(i)]
+    edges = spark.createDataFrame([*inside, ("a0", "b1"), ("b0", "c1"), ("c0", "a1")], "src string, dst string")
+    names = spark.createDataFrame([(f"{g}{i}",) for g in "abc" for i in range(10)] + [("z",)], "name string")
+    got = {r["name"]: r["community"] for r in communities(names, edges).collect()}
+    assert got == {name: f"{name[0]}0" if name != "z" else "z" for name in got} and len(got) == 31
+    assert communities(names, edges.limit(0)).count() == 31

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.conftest import rows
 from wicker import jobs
 from wicker.operators.keyed import CELL_COLUMNS
-from wicker.plans import calls, friends, keyed_tables, orders, words
+from wicker.plans import call_patterns, calls, friends, keyed_tables, orders, quality, words
 from wicker.streaming import jobs as streams
 
 
@@ -56,6 +56,35 @@ def test_table_jobs(spark, sf0001, scratch):
     assert [r["value"] for r in spark.read.text(out["published"][0]).collect()] == [f"age\t{r['average']}" for r in want]
 
 
+def test_published_tables_answer_lookups(spark, sf0001, scratch):
+    jobs.main(["call-records-index", "--input", _table(sf0001, "call_records"), "--table", f"{scratch}/calls",
+               "--quarantine", f"{scratch}/callsq"], spark)
+    out = jobs.main(["latest-call-lookup", "--table", f"{scratch}/calls", "--flows", _table(sf0001, "flow_lines"),
+                     "--output", f"{scratch}/latest"], spark)
+    assert rows(spark.read.parquet(out["published"][0])) == rows(call_patterns.latest_call_lookup_query(spark, sf0001))
+    out = jobs.main(["call-report-export", "--tables", sf0001, "--output", f"{scratch}/report"], spark)
+    want = [(r["line"],) for r in calls.call_report_export_query(spark, sf0001).collect()]
+    assert rows(spark.read.text(out["published"][0])) == sorted(want, key=repr)
+
+
+def test_loads_and_reports(spark, sf0001, scratch):
+    kv = _table(sf0001, "kv_cells")
+    out = jobs.main(["word-count-to-table", "--input", _table(sf0001, "text_lines"), "--table", f"{scratch}/w", "--seed-cells", kv], spark)
+    assert rows(spark.read.parquet(out["published"][0])) == rows(words.word_count_to_table_query(spark, sf0001))
+    out = jobs.main(["people-table-load", "--input", _table(sf0001, "people_lines"), "--table", f"{scratch}/p",
+                     "--report", f"{scratch}/pr", "--seed-cells", kv], spark)
+    assert rows(spark.read.parquet(out["published"][0])) == rows(keyed_tables.people_table_load_query(spark, sf0001))
+    out = jobs.main(["shared-friend-pairs", "--input", _table(sf0001, "friend_lines"), "--output", f"{scratch}/f",
+                     "--quarantine", f"{scratch}/fq"], spark)
+    want = [(f"{r.person_a}-{r.person_b}\t{r.friend}",) for r in friends.shared_friend_pairs_query(spark, sf0001).collect()]
+    assert rows(spark.read.text(out["published"][0])) == sorted(want, key=repr)
+    out = jobs.main(["malformed-line-report", "--tables", sf0001, "--output", f"{scratch}/m"], spark)
+    assert spark.read.parquet(out["published"][0]).count() == quality.malformed_line_report_query(spark, sf0001).count()
+    out = jobs.main(["age-imputation", "--table", f"{scratch}/p", "--output", f"{scratch}/a", "--report", f"{scratch}/ar"], spark)
+    report = json.loads(spark.read.text(out["published"][1]).first()[0])
+    assert report["held_out_rows"] > 0 and report["held_out_mae"] > 0
+
+
 def test_stream_job_resumes(spark, sf0001, scratch):
     argv = ["stream-word-count", "--source", _table(sf0001, "text_lines"), "--output", f"{scratch}/s", "--checkpoint", f"{scratch}/sc"]
     jobs.main(argv, spark)

@@ -80,9 +80,31 @@ def test_order_and_call_streams_in_small_batches(spark, sf001, scratch):
 def test_cell_log_stream_with_late_changes(spark, sf001, scratch):
     log_dir = os.path.join(scratch, "log")
     _split(spark, sf001, "cell_changes", log_dir, 4)
-    J.cell_changes_stream(spark, log_dir, os.path.join(scratch, "t"), os.path.join(scratch, "tc"), files_per_batch=1)
-    got = J.read_cell_tables(spark, KT.kv_cells(spark, sf001), os.path.join(scratch, "t"))
-    assert rows(got) == rows(KT.cell_change_log_apply_query(spark, sf001))
+    out, checkpoint = os.path.join(scratch, "t"), os.path.join(scratch, "tc")
+    seed = KT.kv_cells(spark, sf001)
+    J.cell_changes_stream(spark, log_dir, out, checkpoint, files_per_batch=1, compact_every=3, seed=seed)
+    want = rows(KT.cell_change_log_apply_query(spark, sf001))
+    assert rows(J.read_cell_tables(spark, out)) == want
+    # A restart without new changes publishes the same tables.
+    J.cell_changes_stream(spark, log_dir, out, checkpoint, seed=seed)
+    assert rows(J.read_cell_tables(spark, out)) == want
+
+
+def test_late_puts_stay_deleted_and_the_state_stays_small(spark, scratch):
+    # Changes made up for the test: each list is one delivery.
+    schema = J.CHANGE_SCHEMA
+    seed = spark.createDataFrame([("student", "1", "cf", "age", "7", 1)], "tbl string, row_key string, family string, qualifier string, value string, version long")
+    deliveries = [
+        [(1, "student", "delete", "1", None, None, None, 10, None)],
+        [(2, "student", "put", "1", "cf", "age", "8", 9, None), (3, "student", "put", "1", "cf", "name", "x", 11, None)],
+        [(4 + i, "student", "put", "1", "cf", "name", f"v{i}", 12 + i, None) for i in range(50)],
+    ]
+    source, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    for changes in deliveries:
+        spark.createDataFrame(changes, schema).coalesce(1).write.mode("append").parquet(source)
+        J.cell_changes_stream(spark, source, out, os.path.join(scratch, "c"), compact_every=1, seed=seed)
+    assert rows(J.read_cell_tables(spark, out)) == [("student", "1", "cf", "name", "v49", 61)]
+    assert J._logs(out)[0].read(spark, J.CHANGE_STATE_SCHEMA).count() == 3
 
 
 def test_windowed_counts_match_rule(spark, sf001, scratch, duck):

@@ -8,7 +8,7 @@ import unicodedata
 from pyspark.sql import functions as F
 
 from tests.conftest import lines_df, rows
-from wicker.functions.tokens import _fold_line
+from wicker.functions.tokens import folded_word, white_space_tokens
 from wicker.operators.aggregates import word_count
 from wicker.plans import orders, traffic, words
 from wicker.sources.delimited import parse_adjacency, parse_flows, parse_orders, parse_people
@@ -46,21 +46,21 @@ def test_word_counts_sum_to_tokens_and_copies_count(spark, sf0001):
 
 
 def test_folded_words_match_python(spark):
-    lines = ["Hello, WORLD!", "été ÉTÉ", "  «quoted»  text　here ", "...", "", "don't"]
-    from wicker.functions.tokens import folded_words
-
-    df = spark.createDataFrame([(v,) for v in lines], "value string")
-    got = sorted(r["w"] for r in df.select(F.explode(folded_words("value")).alias("w")).collect())
+    lines = ["Hello, WORLD!", "été ÉTÉ", "  «quoted»  text\u3000here ", "...", "", "don't", "e\u0301te\u0301 a\x85b"]
+    df = spark.createDataFrame([(v,) for v in [*lines, None]], "value string")
+    words = df.select(F.explode(white_space_tokens("value")).alias("raw")).select(folded_word("raw").alias("w"))
     want = []
     for line in lines:
         for word in line.split():
             word = unicodedata.normalize("NFC", word.lower())
-            word = word.strip("".join(ch for ch in set(word) if unicodedata.category(ch).startswith("P")))
-            if word:
-                want.append(word)
-    assert got == sorted(want)
-    assert _fold_line("Été, ÉTÉ!") == ["été", "été"]
-    assert "don't" in got and "hello" in got and "quoted" in got
+            want.append(word.strip("".join(ch for ch in set(word) if unicodedata.category(ch).startswith("P"))))
+    assert sorted(r["w"] for r in words.collect()) == sorted(want)
+
+
+def test_only_white_space_splits_words(spark):
+    # The information separator U+001C is a control character without the White_Space property.
+    df = spark.createDataFrame([("a\x1cb c\u2028d",)], "value string")
+    assert df.select(white_space_tokens("value")).first()[0] == ["a\x1cb", "c", "d"]
 
 
 def test_flow_parsing(spark):

@@ -21,39 +21,38 @@ def space_tokens(value: Column | str) -> Column:
     )
 
 
-_FOLD_SCHEMA = "array<string>"
+# Characters with the Unicode property White_Space.
+WHITE_SPACE = "[\\t-\\r \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]+"
 
 
-def _fold_line(line: str) -> list[str]:
+def white_space_tokens(value: Column | str) -> Column:
+    """Array of the words of a line between runs of Unicode white space."""
+    return F.filter(F.split(value, WHITE_SPACE, -1), lambda word: word != F.lit(""))
+
+
+def _fold(word: str) -> str:
     import unicodedata
 
-    out = []
-    for word in line.split():  # runs of Unicode white space
-        word = unicodedata.normalize("NFC", word.lower())
-        start, end = 0, len(word)
-        while start < end and unicodedata.category(word[start]).startswith("P"):
-            start += 1
-        while end > start and unicodedata.category(word[end - 1]).startswith("P"):
-            end -= 1
-        if end > start:
-            out.append(word[start:end])
-    return out
+    word = unicodedata.normalize("NFC", word.lower())
+    start, end = 0, len(word)
+    while start < end and unicodedata.category(word[start]).startswith("P"):
+        start += 1
+    while end > start and unicodedata.category(word[end - 1]).startswith("P"):
+        end -= 1
+    return word[start:end]
 
 
-def _fold_lines(values: pd.Series) -> pd.Series:
-    return values.map(_fold_line)
+def _fold_words(words: pd.Series) -> pd.Series:
+    return words.map(_fold, na_action="ignore")
 
 
-def folded_words(value: Column | str) -> Column:
-    """Array of case-, composition- and edge-punctuation-folded words of a line.
+def folded_word(word: Column | str) -> Column:
+    """A word in lower case and NFC, without punctuation (general category P) at its edges.
 
-    Words are runs of Unicode white space separated characters. Each is lower-cased with the
-    Unicode default mapping, normalised to NFC and stripped of leading and trailing characters of
-    general category P; words that become empty are dropped. Spark has no Unicode normalisation
-    function, so this one step runs as an Arrow-batched pandas UDF over whole lines.
+    Spark has no Unicode normalisation function, so this step is an Arrow-batched pandas UDF. Apply it to
+    distinct words rather than to every occurrence.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    return F.pandas_udf(_fold_lines, _FOLD_SCHEMA)(value)
+    return F.pandas_udf(_fold_words, "string")(word)
 
 
 from wicker._worker import ship_by_value

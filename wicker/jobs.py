@@ -20,9 +20,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wicker.ml import ages
 from wicker.plans import baskets, call_patterns, calls, friends, keyed_tables, orders, quality, traffic, words
 from wicker.session import build_session
 from wicker.sources.keyed_store import KeyedTable, seed_from_cells
+from wicker.sources.text_folder import run_text_folder_read_job
 from wicker.streaming import jobs as streams
 from wicker.streaming import windows
 
@@ -84,12 +86,21 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> dict:
         return _paths(calls.run_call_report_export_job(spark, args.tables, args.output))
     if job == "malformed-line-report":
         return _paths(quality.run_malformed_line_report_job(spark, args.tables, args.output))
+    if job == "text-folder-read":
+        return _paths(run_text_folder_read_job(spark, args.input, args.output))
+    if job == "age-imputation":
+        cells = KeyedTable(args.table).read(spark, _seed(spark, args, "human"))
+        return _paths(*ages.run_age_imputation_job(cells, args.output, args.report))
+    if job == "stream-cell-changes":
+        query = streams.cell_changes_stream(
+            spark, args.source, args.output, args.checkpoint, files_per_batch=args.files_per_batch, seed=_seed(spark, args, None)
+        )
+        return {"output": args.output, "triggers": len(query.recentProgress)}
     streaming: dict[str, Callable] = {
         "stream-word-count": streams.word_count_stream,
         "stream-traffic-totals": streams.traffic_totals_stream,
         "stream-order-max": streams.order_max_stream,
         "stream-call-ingest": streams.call_ingest_stream,
-        "stream-cell-changes": streams.cell_changes_stream,
         "stream-windowed-calls": windows.windowed_call_counts_stream,
     }
     query = streaming[job](spark, args.source, args.output, args.checkpoint, files_per_batch=args.files_per_batch)
@@ -122,6 +133,8 @@ def parser() -> argparse.ArgumentParser:
     job("cell-change-log-apply", "log", "tables", "seed-cells", defaults={"seed-cells": None})
     job("average-age", "table", "output", "seed-cells", defaults={"seed-cells": None})
     job("call-records-index", "input", "table", "quarantine", "zone", defaults={"zone": "UTC"})
+    job("text-folder-read", "input", "output")
+    job("age-imputation", "table", "output", "report", "seed-cells", defaults={"seed-cells": None})
     job("latest-call-lookup", "table", "flows", "output")
     job("products-bought-together", "input", "output")
     job("call-report-export", "tables", "output")
@@ -130,6 +143,8 @@ def parser() -> argparse.ArgumentParser:
                  "stream-cell-changes", "stream-windowed-calls"):
         p = job(name, "source", "output", "checkpoint")
         p.add_argument("--files-per-batch", type=int, default=None)
+        if name == "stream-cell-changes":
+            p.add_argument("--seed-cells", default=None)
     return top
 
 

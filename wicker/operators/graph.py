@@ -5,9 +5,8 @@ components, PageRank, breadth-first search) run one Spark job per round, check c
 a small aggregate, and cut their lineage with reliable checkpoints in ``spark.checkpoint.dir`` so
 a lost executor recomputes at most a few rounds.
 
-Pair-producing joins (people sharing a friend) are equi-joins on the shared vertex. A vertex listed
-by very many people makes a hot join key: its rows are few bytes but many pairs, and adaptive execution
-splits by bytes, so one task may have to write all of that vertex's pairs.
+Pairs of people sharing a friend come from :mod:`wicker.operators.pairs`, which divides the people who list
+a very popular vertex into blocks, so that its many pairs spread over tasks.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wicker.operators.pairs import pairs_within_groups
 from wicker.session import checkpoint_root
 
 CHECKPOINT_EVERY = 4
@@ -30,10 +30,8 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 def shared_neighbour_pairs(edges: DataFrame, src: str = "person", dst: str = "friend") -> DataFrame:
     """``(person_a, person_b, friend)`` for every pair ``a < b`` that both list ``friend``."""
-    e = edges.select(src, dst).distinct()
-    a = e.select(F.col(src).alias("person_a"), F.col(dst).alias("friend"))
-    b = e.select(F.col(src).alias("person_b"), F.col(dst).alias("friend"))
-    return a.join(b, "friend").where(F.col("person_a") < F.col("person_b")).select("person_a", "person_b", "friend")
+    e = edges.select(F.col(src).alias("person"), F.col(dst).alias("friend")).distinct()
+    return pairs_within_groups(e, "friend", "person").select("person_a", "person_b", "friend")
 
 
 def undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -235,17 +233,11 @@ def jaccard_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     freq = members.groupBy("friend").agg(F.count(F.lit(1)).alias("df"))
     ordered = members.join(freq, "friend").join(size, "person")
     rank = F.row_number().over(Window.partitionBy("person").orderBy("df", "friend"))
-    prefix_len = F.col("size") - F.ceil(F.lit(threshold) * F.col("size")) + 1
+    prefix_len = F.col("size") - F.ceil(F.lit(threshold) * F.col("size") - 1e-6) + 1
     prefix = ordered.withColumn("pos", rank).where(F.col("pos") <= prefix_len).select("person", "friend", "size")
-    pa = prefix.select(F.col("person").alias("person_a"), "friend", F.col("size").alias("size_a"))
-    pb = prefix.select(F.col("person").alias("person_b"), "friend", F.col("size").alias("size_b"))
     candidates = (
-        pa.join(pb, "friend")
-        .where(
-            (F.col("person_a") < F.col("person_b"))
-            & (F.col("size_b") >= threshold * F.col("size_a"))
-            & (F.col("size_a") >= threshold * F.col("size_b"))
-        )
+        pairs_within_groups(prefix, "friend", "person", ["size"])
+        .where((F.col("size_b") >= threshold * F.col("size_a")) & (F.col("size_a") >= threshold * F.col("size_b")))
         .select("person_a", "person_b", "size_a", "size_b")
         .distinct()
     )

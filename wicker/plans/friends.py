@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicker.operators import graph as G
+from wicker.operators.communities import communities
 from wicker.operators.ordering import top_k_per_group
 from wicker.sources.delimited import parse_adjacency, rejected, valid
 from wicker.sources.store import VersionedFolder
@@ -226,6 +227,13 @@ def friend_connected_components_query(spark: SparkSession, data_dir: str) -> Dat
     return G.connected_components(names_of(parsed), e)
 
 
+def friend_communities_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each name with its community: many friendships inside, few to the outside."""
+    parsed = adjacency(spark, data_dir)
+    e = edges_of(parsed).select(F.col("person").alias("src"), F.col("friend").alias("dst"))
+    return communities(names_of(parsed), e)
+
+
 def friend_pagerank_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank over who lists whom (self-edges dropped, damping 0.85)."""
     parsed = adjacency(spark, data_dir)

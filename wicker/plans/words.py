@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wicker.functions.tokens import folded_word, white_space_tokens
 from wicker.operators.aggregates import approx_distinct, explode_tokens, word_count
 from wicker.operators.keyed import stored_table, upsert_cells
 from wicker.operators.ordering import top_k
@@ -90,7 +91,7 @@ def run_word_count_job(spark: SparkSession, input_path: str, output_root: str) -
 
     Returns the path of the published version of ``output_root``.
     """
-    counts = word_count(read_lines(spark, input_path).select("value"))
+    counts = word_count(read_lines(spark, input_path, offsets=False).select("value"))
     return write_key_value_text(counts, output_root, "word", "count")
 
 
@@ -130,7 +131,7 @@ def run_word_count_to_table_job(
     stored = table.read_parquet(spark)
     if stored is None:
         stored = seed_cells if seed_cells is not None else spark.createDataFrame([], "row_key string, family string, qualifier string, value string, version bigint")
-    merged = word_count_to_table(read_lines(spark, input_path), stored, version)
+    merged = word_count_to_table(read_lines(spark, input_path, offsets=False), stored, version)
     return table.publish_parquet(merged.repartitionByRange("row_key"), sort_within=["row_key", "family", "qualifier"])
 
 
@@ -167,14 +168,10 @@ def word_count_by_file_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def folded_word_count_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts ignoring case, Unicode composition and punctuation at word edges."""
-    from wicker.functions.tokens import folded_words
-
-    lines = read_table(spark, data_dir, "text_lines").select("value")
-    return (
-        lines.select(F.explode(folded_words(F.col("value"))).alias("word"))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    raw = read_table(spark, data_dir, "text_lines").select(F.explode(white_space_tokens("value")).alias("raw"))
+    counts = raw.groupBy("raw").agg(F.count(F.lit(1)).alias("n"))
+    folded = counts.select(folded_word("raw").alias("word"), "n").where(F.col("word") != "")
+    return folded.groupBy("word").agg(F.sum("n").alias("count"))
 
 
 def approx_distinct_words_query(spark: SparkSession, data_dir: str, lg_k: int = 16) -> DataFrame:

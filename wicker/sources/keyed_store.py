@@ -24,12 +24,13 @@ class KeyedTable:
 
     def read(self, spark: SparkSession, seed: DataFrame | None = None) -> DataFrame:
         """The current version, or ``seed`` (else an empty table) when none is published yet."""
-        current = self.folder.read_parquet(spark)
+        # A partitioned table without cells has no file to take a schema from.
+        schema = ", ".join([f"{c} string" for c in self.partition_by] + [EMPTY_CELLS])
+        current = self.folder.current_path(spark)
         if current is not None:
-            return current
+            return spark.read.schema(schema).parquet(current)
         if seed is not None:
             return seed
-        schema = ", ".join([f"{c} string" for c in self.partition_by] + [EMPTY_CELLS])
         return spark.createDataFrame([], schema)
 
     def recreate(self, spark: SparkSession) -> str:

@@ -1,8 +1,7 @@
 """Reading the input tables.
 
 Line tables (``text_lines``, ``flow_lines``, ...) hold one row per line of a text file with
-``path``, ``byte_offset`` and ``value``. Jobs also accept a folder of plain text files, read with
-``spark.read.text``; such lines carry their file path and no byte offset.
+``path``, ``byte_offset`` and ``value``. Jobs also accept a folder of plain text files.
 """
 
 from __future__ import annotations
@@ -10,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wicker.sources.text_folder import read_text_folder
+
 LINE_SCHEMA = "path string, byte_offset bigint, value string"
 
 
@@ -23,16 +24,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_lines(spark: SparkSession, path: str, fmt: str = "auto") -> DataFrame:
+def read_lines(spark: SparkSession, path: str, fmt: str = "auto", offsets: bool = True) -> DataFrame:
     """Read lines as ``(path, byte_offset, value)``.
 
     ``fmt`` is ``parquet`` for a line table, ``text`` for a file or folder of text files, or
-    ``auto`` to choose by the ``.parquet`` suffix.
+    ``auto`` to choose by the ``.parquet`` suffix. Offsets in text files take a shuffle of the lines; jobs that
+    don't report where a line stands leave them null with ``offsets=False``.
     """
     if fmt == "auto":
         fmt = "parquet" if path.rstrip("/").endswith(".parquet") else "text"
     if fmt == "parquet":
         return spark.read.parquet(path).select("path", "byte_offset", "value")
+    if offsets:
+        return read_text_folder(spark, path)
     return spark.read.text(path).select(
         F.col("_metadata.file_path").alias("path"),
         F.lit(None).cast("bigint").alias("byte_offset"),

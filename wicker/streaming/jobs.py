@@ -17,6 +17,7 @@ from wicker.plans import calls as C
 from wicker.plans import keyed_tables as KT
 from wicker.session import scratch_path
 from wicker.sources.delimited import parse_flows, parse_orders, rejected, valid
+from wicker.sources.keyed_store import KeyedTable
 from wicker.sources.store import BatchLog
 from wicker.sources.tables import LINE_SCHEMA, table_path
 from wicker.streaming.runner import read_stream, run_batches
@@ -26,6 +27,7 @@ CHANGE_SCHEMA = (
     "change_id bigint, tbl string, op string, row_key string, family string, qualifier string, "
     "value string, version bigint, arrived_at timestamp"
 )
+CHANGE_STATE_SCHEMA = "tbl string, op string, row_key string, family string, qualifier string, value string, version bigint"
 QUARANTINE_SCHEMA = "source string, path string, byte_offset bigint, value string, reason string"
 
 
@@ -209,32 +211,52 @@ def streaming_call_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def merge_change_log(parts: DataFrame) -> DataFrame:
-    """The log with every change once (a redelivery is an exact copy)."""
-    return parts.dropDuplicates(["change_id"])
+    """What a log comes down to: per cell its newest put and newest delete, per row its newest delete.
+
+    Versions decide when a log is applied, so older changes can be dropped; what is kept grows with the cells
+    and not with the history.
+    """
+    whole = F.col("family").isNotNull() & F.col("qualifier").isNotNull() & F.col("value").isNotNull()
+    newest = F.max(F.struct("version", "value")).alias("_new")
+    target = ["tbl", "op", "row_key", "family", "qualifier"]
+    effective = parts.where((F.col("op") == "delete") | ((F.col("op") == "put") & whole))
+    return effective.groupBy(*target).agg(newest).select(*target, "_new.value", "_new.version")
 
 
 def cell_changes_stream(
     spark: SparkSession, source: str, output_root: str, checkpoint: str, files_per_batch: int | None = None,
-    compact_every: int = COMPACT_EVERY,
+    compact_every: int = COMPACT_EVERY, seed: DataFrame | None = None,
 ):
-    """Append arriving mutations (redeliveries within a batch dropped) to the table's change log."""
+    """Fold arriving mutations into the change state, then publish the tables they lead to.
+
+    The tables start from ``seed`` (cells with ``tbl``) and live in ``<output_root>/tables``. The state keeps
+    deletes, so that a late put of an older version stays deleted. A run after a stop goes on where the last
+    one ended and publishes again; applying the same state twice changes nothing.
+    """
     deltas, _ = _logs(output_root)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         deltas.write_batch(merge_change_log(batch), batch_id)
-        _after_batch(deltas, batch, batch_id, CHANGE_SCHEMA, merge_change_log, compact_every)
+        _after_batch(deltas, batch, batch_id, CHANGE_STATE_SCHEMA, merge_change_log, compact_every)
 
-    return run_batches(read_stream(spark, source, CHANGE_SCHEMA, files_per_batch), on_batch, checkpoint)
+    query = run_batches(read_stream(spark, source, CHANGE_SCHEMA, files_per_batch), on_batch, checkpoint)
+    tables = _cell_tables(output_root)
+    state = deltas.read(spark, CHANGE_STATE_SCHEMA).drop("batch_id")
+    tables.publish(KT.apply_log_to_tables(tables.read(spark, seed).select("tbl", *CELL_COLUMNS), state))
+    return query
 
 
-def read_cell_tables(spark: SparkSession, base_cells: DataFrame, output_root: str) -> DataFrame:
-    """The tables as of every logged change: base cells with the whole log applied, versions deciding."""
-    deltas, _ = _logs(output_root)
-    log = deltas.read(spark, CHANGE_SCHEMA).drop("batch_id")
-    return KT.apply_log_to_tables(base_cells.select("tbl", *CELL_COLUMNS), log)
+def _cell_tables(output_root: str) -> KeyedTable:
+    return KeyedTable(f"{output_root}/tables", partition_by=["tbl"])
+
+
+def read_cell_tables(spark: SparkSession, output_root: str) -> DataFrame:
+    """The tables as of the last run of :func:`cell_changes_stream`."""
+    return _cell_tables(output_root).read(spark).select("tbl", *CELL_COLUMNS)
 
 
 def streaming_cell_changes_apply_query(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "streaming_cell_changes_apply")
-    cell_changes_stream(spark, table_path(data_dir, "cell_changes"), f"{root}/out", f"{root}/checkpoint")
-    return read_cell_tables(spark, KT.kv_cells(spark, data_dir), f"{root}/out")
+    log = table_path(data_dir, "cell_changes")
+    cell_changes_stream(spark, log, f"{root}/out", f"{root}/checkpoint", seed=KT.kv_cells(spark, data_dir))
+    return read_cell_tables(spark, f"{root}/out")
