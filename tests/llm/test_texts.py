@@ -129,6 +129,15 @@ def test_main_text():
     assert common_lines([1, 2, 3, 4], [2, 9, 4, 1]) in ({1, 3},)
 
 
+def test_names_do_not_drop_the_article():
+    assert main_text("<body class='home has-sidebar'><div class=no-sidebar><p>all</div>") == "all"
+    assert main_text("<div class='content sidebar-left'><article id=search-engines-explained>how<section id=related-work>why") == "how why"
+    assert main_text("<form id=search><main>a<h2 id=comments>b</h2><div class=entry-header>c</div></main>") == "a b c"
+    page = "<article>text<div class=social-share>x</div></article><div class=comments-area><article>reply</article></div>"
+    assert main_text(page) == "text"
+    assert main_text("<div class=search><article>only</article></div>") == "only"
+
+
 def test_shared_parts_of_a_host_go(spark):
     page = lambda k: f"<div class=teaser>Read this<br>and that</div><div class=story>Story number {k}</div>"
     rows = [(k, f"http://h.example/{k:03}", page(k)) for k in range(30)] + [(None, None, None), (31, "", "")]

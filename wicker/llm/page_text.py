@@ -41,22 +41,50 @@ BESIDE = set(
     "newsletter subscribe signup login comment comments reply replies disqus share sharing social related "
     "recommended widget toolbar pagination pager search complementary contentinfo".split()
 )
+# Words that leave open what a name stands for: a list of related posts is a related part.
+NEUTRAL = {"area", "list", "posts", "articles", "stories"}
+# First words of names that describe a page's layout, such as has-sidebar.
+LAYOUT = {"has", "no", "with", "without", "is"}
 
+# How far an element is beside the article: RESERVE is left out only if the page marks other text as its article.
+TEXT, RESERVE, NAMED, OUT = range(4)
 
-def page_lines(html: str | None) -> Iterator[tuple[str, bool, str]]:
-    """``(container, in_article, text)`` for each run of text between block boundaries, beside parts left out."""
+
+def _named_beside(tag: str, attributes: dict[str, str], inside: bool) -> tuple[bool, bool]:
+    """Whether a class, id or role names a part beside the article, and whether a whole name does.
+
+    Within an article only whole names count, and no ids of headings and sections: these repeat their titles.
+    """
+    names = [n for k in ("class", "role") for n in attributes.get(k, "").split()]
+    if not inside or tag == "div" and "section" not in names:
+        names += attributes.get("id", "").split()
+    words = [[w for w in re.split(r"[^a-z0-9]+", n) if w and not w.isdigit()] for n in names]
+    words = [w for w in words if w and w[0] not in LAYOUT]
+    beside = BESIDE - {"header"} if inside else BESIDE
+    whole = any(not beside.isdisjoint(w) and (beside | NEUTRAL).issuperset(w) for w in words)
+    return whole or not inside and any(not beside.isdisjoint(w) for w in words), whole
+
+
+def page_lines(html: str | None) -> list[tuple[str, bool, str]]:
+    """``(container, in_article, text)`` for each run of text between block boundaries, beside parts left out.
+
+    A name does not leave out an element that holds the page's article, however it is called.
+    """
     if not html:
-        return
-    # Open elements: (tag, part beside the article, container name, within an article)
-    stack: list[tuple[str, bool, str, bool]] = [("", False, "", False)]
+        return []
+    # All elements: [number of the parent, how far beside the article, by a whole name]
+    elements: list[list] = [[0, TEXT, False]]
+    # Open elements: (tag, number, container name, within an article)
+    stack: list[tuple[str, int, str, bool]] = [("", 0, "", False)]
+    lines: list[tuple[int, tuple[str, bool, str]]] = []
     pieces: list[str] = []
     at = 0
 
-    def line() -> Iterator[tuple[str, bool, str]]:
+    def line() -> None:
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
-        if text and not stack[-1][1]:
-            yield stack[-1][2], stack[-1][3], text
+        if text:
+            lines.append((stack[-1][1], (stack[-1][2], stack[-1][3], text)))
 
     while True:
         m = MARKUP.search(html, at)
@@ -75,10 +103,10 @@ def page_lines(html: str | None) -> Iterator[tuple[str, bool, str]]:
         if tag in INLINE and not attributes and (m[1] == "" or all(s[0] != tag for s in stack)):
             continue
         if tag not in INLINE or attributes:
-            yield from line()
+            line()
         if m[1]:
             if any(s[0] == tag for s in stack):
-                yield from line()
+                line()
                 while stack[-1][0] != tag:
                     stack.pop()
                 stack.pop()
@@ -89,21 +117,37 @@ def page_lines(html: str | None) -> Iterator[tuple[str, bool, str]]:
             stack.pop()  # these elements may stay unclosed
         if tag in ("p", "li") and not attributes or m[3].endswith("/") and tag in INLINE:
             continue
-        _, beside, container, inside = stack[-1]
-        names = re.split(r"[^a-z0-9]+", " ".join(attributes.get(k, "") for k in ("class", "id", "role")))
+        _, parent, container, inside = stack[-1]
         hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in attributes.get("style", "").replace(" ", "")
-        beside = beside or hidden or tag in ASIDE or tag == "header" and not inside or bool(BESIDE.intersection(names))
+        beside, whole = TEXT, False
+        if tag in ("html", "body"):
+            pass
+        elif hidden or tag in ASIDE or tag == "header" and not inside:
+            beside = NAMED if tag == "form" and not hidden else OUT
+        elif tag not in ("article", "main") and attributes:
+            named, whole = _named_beside(tag, attributes, inside)
+            beside = NAMED if named else TEXT
         if tag in ("article", "main"):
             container, inside = "", True
-        elif any(names) or tag in ("section", "header"):
-            container = ".".join([tag, *sorted(n for n in names if n and not n.isdigit())])
-        stack.append((tag, beside, container, inside))
-    yield from line()
+            for _, k, _, _ in stack:
+                if elements[k][1] in (RESERVE, NAMED):
+                    elements[k][1] = RESERVE if elements[k][2] and tag == "article" else TEXT
+        else:
+            names = re.split(r"[^a-z0-9]+", " ".join(attributes.get(k, "") for k in ("class", "id", "role")))
+            if any(names) or tag in ("section", "header"):
+                container = ".".join([tag, *sorted(n for n in names if n and not n.isdigit())])
+        stack.append((tag, len(elements), container, inside))
+        elements.append([parent, beside, whole])
+    line()
+    for element in elements:
+        element[1] = max(element[1], elements[element[0]][1])
+    marked = any(x[1] for k, x in lines if elements[k][1] == TEXT)
+    return [x for k, x in lines if elements[k][1] <= (TEXT if marked else RESERVE)]
 
 
 def main_text(html: str | None, templates: set[str] = frozenset()) -> str:
     """The page's article, or all its text if it marks none, without the containers in ``templates``."""
-    lines = list(page_lines(html))
+    lines = page_lines(html)
     if any(inside for _, inside, _ in lines):
         lines = [x for x in lines if x[1]]
     return " ".join(text for container, _, text in lines if container not in templates or not container)
