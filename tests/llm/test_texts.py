@@ -1,9 +1,13 @@
 """Row-wise text operators against brute-force versions and exact round trips, odd rows included."""
 
 import base64
+import bz2
 import collections
+import gzip
+import lzma
 import re
 import zlib
+from urllib.parse import quote
 
 import numpy as np
 import pytest
@@ -40,6 +44,25 @@ def test_nested_secrets_point_at_the_original_text():
     assert "hunter" not in redact(text, spans) and scan_text(redact(text, spans)) == []
 
 
+def test_secrets_in_compressed_layers():
+    # Made up for the test: no real credentials.
+    secret = b"password=hunter2hunter2 "
+    twice = gzip.compress(gzip.compress(secret))
+    joined = gzip.compress(b"first") + gzip.compress(b"second pass") + gzip.compress(secret)
+    split = bz2.compress(secret[:12]) + bz2.compress(secret[12:])
+    for data in (twice, joined, split, lzma.compress(zlib.compress(secret))):
+        for written in (
+            base64.b64encode(data).decode(), "".join(f"%{x:02x}" for x in data), quote(data), "".join(f"\\x{x:02x}" for x in data), repr(data)[2:-1],
+        ):
+            text = f"see {written} end"
+            spans = scan_text(text)
+            assert spans and "hunter" not in redact(text, spans) and redact(text, spans).startswith("see [assign]"), written
+            assert redact(text, spans).endswith(" end")
+    lines = b"".join(b"line %d of a long log\n" % k for k in range(20_000))
+    for data in (gzip.compress(lines + secret + lines), gzip.compress(gzip.compress(lines + secret + lines))):
+        assert len(scan_text(base64.b64encode(data).decode(), window_bytes=1 << 14)) == 1
+
+
 def test_short_values_and_case():
     assert scan_text("password=abc token=ABCDEFGH paſſword=abcdefgh") == [("assign", 13, 27, 0)]
     assert scan_text(None) == scan_text("") == []

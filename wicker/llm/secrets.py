@@ -3,7 +3,8 @@
 Each text is the first entry of a worklist. An entry is scanned for secrets, then every percent-encoded,
 backslash-escaped, base64 or compressed stretch in it is decoded and joins the worklist as a layer of
 its own, until nothing new decodes. Content that the same stretch of text gave before is skipped, so
-encodings that lead back to themselves end. Each layer keeps, per character, the stretch of the original text that it
+encodings that lead back to themselves end. Decoded bytes that are no UTF-8 stay in the layer as surrogates,
+so compressed data can be told back from them whatever it was written in. Each layer keeps, per character, the stretch of the original text that it
 stems from, which is what the reported spans point at.
 """
 
@@ -12,11 +13,14 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import hashlib
 import lzma
 import re
 import zlib
 from bisect import bisect_right
+from collections import deque
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,10 +35,14 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
+ESCAPE = re.compile(
+    r"\\u([0-9A-Fa-f]{4})|((?:\\x[0-9A-Fa-f]{2})+)|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});|\\([abfnrtv0\\'\"])"
+)
+SIMPLE = dict(zip("abfnrtv0\\'\"", "\a\b\f\n\r\t\v\0\\'\""))
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-# Decoded text may hold these control characters; any other marks a stretch that was no text.
-CONTROL = re.compile(r"[\x00-\x08\x0b\x0e-\x1f\x7f]")
+# The first bytes of gzip, bzip2, xz and zlib streams.
+PACKED = re.compile(rb"\x1f\x8b\x08|BZh[1-9](?:1AY&SY|\x17rE8P\x90)|\xfd7zXZ\x00|x[\x01\x5e\x9c\xda]")
+PIECE = 1 << 16
 
 SPANS = "array<struct<kind:string,start:int,end:int,layer:int>>"
 
@@ -54,11 +62,11 @@ class Layer:
 
     ``runs`` holds ``(position, start, end, even)`` in order of position. In an even run, character
     ``position + i`` stems from original character ``start + i``; otherwise the whole run stems from
-    the whole stretch.
+    the whole stretch. A ``window`` is one of several that a long stream is read in.
     """
 
-    def __init__(self, text: str, runs: list[tuple[int, int, int, bool]], depth: int):
-        self.text, self.runs, self.depth = text, runs, depth
+    def __init__(self, text: str, runs: list[tuple[int, int, int, bool]], depth: int, window: bool = False):
+        self.text, self.runs, self.depth, self.window = text, runs, depth, window
         self.starts = [r[0] for r in runs]
 
     def origin(self, start: int, end: int) -> tuple[int, int]:
@@ -70,6 +78,11 @@ class Layer:
 
         return place(start)[0], place(end - 1)[1]
 
+    def key(self) -> tuple[str | bytes, int, int]:
+        """Content and stretch; long content by its digest."""
+        text = self.text if len(self.text) < 200 else hashlib.sha256(_bytes(self.text)).digest()
+        return text, self.runs[0][1], self.runs[-1][2]
+
 
 def _splice(layer: Layer, parts: list[tuple[int, int, str]]) -> Layer:
     """The layer's text with each ``(start, end, decoded)`` put in place of its stretch."""
@@ -100,49 +113,126 @@ def _splice(layer: Layer, parts: list[tuple[int, int, str]]) -> Layer:
     return Layer("".join(text), runs, layer.depth + 1)
 
 
-def _readable(data: bytes) -> str | None:
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text and not CONTROL.search(text) else None
-
-
-def _inflate(data: bytes, limit: int) -> bytes | None:
-    """The content of a zlib, gzip, bzip2 or xz stream; None for anything else or beyond ``limit`` bytes."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and (data[0] * 256 + data[1]) % 31 == 0:
-        reader = zlib.decompressobj(wbits=47)
-    elif data[:3] == b"BZh":
-        reader = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\x00":
-        reader = lzma.LZMADecompressor()
-    else:
-        return None
-    try:
-        out = reader.decompress(data, limit + 1)
-    except (zlib.error, OSError, lzma.LZMAError, EOFError):
-        return None
-    return out if len(out) <= limit else None
+def _text(data: bytes) -> str:
+    return data.decode("utf-8", "surrogateescape")
 
 
-def _layers(layer: Layer, limit: int) -> Iterator[Layer]:
+def _bytes(text: str) -> bytes:
+    """The bytes behind a decoded text."""
+    try:
+        return text.encode("utf-8", "surrogateescape")
+    except UnicodeEncodeError:
+        return text.encode("utf-8", "surrogatepass")
+
+
+class Inflated:
+    """The joined contents of the compressed streams at the start of ``pieces``, which take up ``used`` bytes."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self.pieces, self.used = pieces, 0
+
+    def __iter__(self) -> Iterator[bytes]:
+        rest = b""
+        while True:
+            while len(rest) < 10 and (more := next(self.pieces, b"")):
+                rest += more
+            if not (magic := PACKED.match(rest)):
+                return
+            kind = magic[0][:1]
+            reader = bz2.BZ2Decompressor() if kind == b"B" else lzma.LZMADecompressor() if kind == b"\xfd" else zlib.decompressobj(wbits=47)
+            while not reader.eof:
+                rest = rest or next(self.pieces, b"")
+                if not rest:
+                    return
+                self.used += len(rest)
+                try:
+                    yield from self._read(reader, rest)
+                except (zlib.error, OSError, lzma.LZMAError, EOFError):
+                    return
+                rest = b""
+            rest = reader.unused_data.lstrip(b"\0")
+            self.used -= len(rest)
+
+    @staticmethod
+    def _read(reader, data: bytes) -> Iterator[bytes]:
+        while True:
+            out = reader.decompress(data, PIECE)
+            if out:
+                yield out
+            data = getattr(reader, "unconsumed_tail", b"")
+            if reader.eof or not data and (reader.needs_input if hasattr(reader, "needs_input") else len(out) < PIECE):
+                return
+
+
+def _windows(pieces: Iterator[bytes], size: int, outer: bytes = b"") -> Iterator[tuple[bytes, bool]]:
+    """``(content, whether it is one of several)`` in overlapping windows, which start at a line if they can.
+
+    A long stream that is compressed once more is read through at once, as a window would cut it.
+    """
+    held, several = bytearray(), False
+    for piece in pieces:
+        held += piece
+        if len(held) < size:
+            continue
+        if not several and PACKED.match(held) and held != outer:
+            first = bytes(held)
+            inner = _windows(iter(Inflated(chain([first], pieces))), size, first)
+            if (found := next(inner, None)) is not None:
+                yield from chain([found], inner)
+                return
+        several = True
+        yield bytes(held), True
+        overlap = size // 4
+        cut = held.rfind(b"\n", len(held) - 2 * overlap, len(held) - overlap) + 1 or len(held) - overlap
+        del held[:cut]
+    if held:
+        yield bytes(held), several
+
+
+def _unpacked(layer: Layer, depth: int, window: int) -> Iterator[Layer]:
+    """The contents of the compressed stretches in a decoded layer."""
+    data, at, place, done = _bytes(layer.text), 0, 0, 0
+    while m := PACKED.search(data, at):
+        start = m.start()
+
+        def inflated() -> Inflated:
+            return Inflated(data[k : k + PIECE] for k in range(start, len(data), PIECE))
+
+        stream, used, origin = inflated(), 0, None
+        for content, several in _windows(iter(stream), window):
+            if origin is None:
+                if several:  # the end of the stream shows only once it is read
+                    stream = inflated()
+                    deque(stream, maxlen=0)
+                used = stream.used
+                place, done = place + len(_text(data[done:start])), start
+                origin = layer.origin(place, place + len(_text(data[start : start + used])))
+            yield Layer(_text(content), [(0, *origin, False)], depth, several)
+        at = max(start + used, m.end())
+
+
+def _layers(layer: Layer, window: int) -> Iterator[Layer]:
     """The texts that decoding one kind of encoding in ``layer`` gives."""
     text = layer.text
     if "%" in text:
-        parts = [
-            (*m.span(), decoded)
-            for m in PERCENT.finditer(text)
-            if (decoded := _readable(bytes.fromhex(m[0].replace("%", ""))))
-        ]
+        parts = [(*m.span(), _text(bytes.fromhex(m[0].replace("%", "")))) for m in PERCENT.finditer(text)]
         if parts:
             yield _splice(layer, parts)
     if "\\" in text or "&#" in text:
-        parts = []
+        parts, coded = [], False
         for m in ESCAPE.finditer(text):
-            code = int(m[4]) if m[4] else int(m[1] or m[2] or m[3], 16)
-            if 0 < code < 0x110000 and not 0xD800 <= code < 0xE000:
+            if m[5]:
+                parts.append((*m.span(), SIMPLE[m[5]]))
+                continue
+            if m[2]:
+                parts.append((*m.span(), _text(bytes.fromhex(m[2].replace("\\x", "")))))
+                coded = True
+                continue
+            code = int(m[4]) if m[4] else int(m[1] or m[3], 16)
+            if code < 0x110000 and not 0xD800 <= code < 0xE000:
                 parts.append((*m.span(), chr(code)))
-        if parts:
+                coded = True
+        if coded:  # line breaks and quotes alone hide nothing
             yield _splice(layer, parts)
     for m in BASE64.finditer(text):
         token = m[0].rstrip("=")
@@ -152,14 +242,15 @@ def _layers(layer: Layer, limit: int) -> Iterator[Layer]:
             data = base64.b64decode(token + "=" * (-len(token) % 4), altchars=b"-_" if "-" in token or "_" in token else None)
         except (binascii.Error, ValueError):
             continue
-        decoded = _readable(data)
-        if decoded is None and (inflated := _inflate(data, limit)) is not None:
-            decoded = _readable(inflated)
-        if decoded:
-            yield Layer(decoded, [(0, *layer.origin(*m.span()), False)], layer.depth + 1)
+        decoded = Layer(_text(data), [(0, *layer.origin(*m.span()), False)], layer.depth + 1)
+        if PACKED.match(data):  # base64 of compressed data counts as one encoding
+            yield from _unpacked(decoded, decoded.depth, window)
+        yield decoded
+    if layer.depth:
+        yield from _unpacked(layer, layer.depth + 1, window)
 
 
-def scan_text(text: str | None, max_inflated_bytes: int = 1 << 26) -> list[tuple[str, int, int, int]]:
+def scan_text(text: str | None, window_bytes: int = 1 << 24) -> list[tuple[str, int, int, int]]:
     """``(kind, start, end, layer)`` of every secret; layer 0 is the text as it stands.
 
     Positions count code points of the original text, the end exclusive. A secret inside an encoded
@@ -168,17 +259,27 @@ def scan_text(text: str | None, max_inflated_bytes: int = 1 << 26) -> list[tuple
     if not text:
         return []
     found: dict[tuple[str, int, int], int] = {}
-    work = [Layer(text, [(0, 0, len(text), True)], 0)]
-    seen = {(text, 0, len(text))}
-    while work:
-        layer = work.pop(0)
-        for kind, start, end in find_secrets(layer.text):
-            found.setdefault((kind, *(layer.origin(start, end) if layer.depth else (start, end))), layer.depth)
-        for new in _layers(layer, max_inflated_bytes):
-            key = (new.text, new.runs[0][1], new.runs[-1][2])
-            if key not in seen:
-                seen.add(key)
-                work.append(new)
+    seen = set()
+
+    def scan(first: Layer) -> None:
+        work = deque([first])
+        while work:
+            layer = work.popleft()
+            for kind, start, end in find_secrets(layer.text):
+                span = (kind, *(layer.origin(start, end) if layer.depth else (start, end)))
+                found[span] = min(layer.depth, found.get(span, layer.depth))
+            for new in _layers(layer, window_bytes):
+                key = new.key()
+                if key not in seen:
+                    seen.add(key)
+                    if new.window:
+                        scan(new)  # at once, so that one window is held at a time
+                    else:
+                        work.append(new)
+
+    whole = Layer(text, [(0, 0, len(text), True)], 0)
+    seen.add(whole.key())
+    scan(whole)
     order = {kind: k for k, kind in enumerate(KINDS)}
     return [(*span, depth) for span, depth in sorted(found.items(), key=lambda x: (x[0][1], order[x[0][0]], x[0][2]))]
 
@@ -200,20 +301,20 @@ def scan_secrets(
     text_col: str = "text",
     spans_col: str = "secret_spans",
     redacted_col: str | None = None,
-    max_inflated_bytes: int = 1 << 26,
+    window_bytes: int = 1 << 24,
 ) -> DataFrame:
     """Add an array column with the spans of :func:`scan_text` and, if named, the redacted text.
 
     A null or empty text has no spans. Rows are judged one by one, so repeated rows, ties and sizes of
-    sources do not matter. A compressed stretch that inflates beyond ``max_inflated_bytes`` is a
-    decompression bomb and stays closed. Columns of the given names are replaced, all others pass.
+    sources do not matter. What a compressed stretch inflates to is read in
+    overlapping windows of ``window_bytes``, so its size does not matter either. Columns of the given names are replaced, all others pass.
     """
     schema = f"spans {SPANS}, redacted string"
 
     @pandas_udf(schema)
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            spans = [scan_text(x, max_inflated_bytes) for x in texts]
+            spans = [scan_text(x, window_bytes) for x in texts]
             yield pd.DataFrame({
                 "spans": [[dict(zip(("kind", "start", "end", "layer"), s)) for s in x] for x in spans],
                 "redacted": [redact(t, s) for t, s in zip(texts, spans)] if redacted_col else None,
