@@ -63,6 +63,18 @@ def test_secrets_in_compressed_layers():
         assert len(scan_text(base64.b64encode(data).decode(), window_bytes=1 << 14)) == 1
 
 
+def test_secrets_in_layers_that_are_not_clean_text():
+    # Made up for the test: no real credentials.
+    secret = "password=hunter2hunter2"
+    for data in (
+        secret.encode("utf-16-le"), secret.encode("utf-16"), secret.encode("utf-16-be"), f"\x1b[31mwarning\x1b[0m {secret}".encode(),
+        f"für {secret}".encode("latin-1"), gzip.compress(secret.encode("utf-16")), base64.b64encode(secret.encode()).decode().encode("utf-16-le"),
+    ):
+        for written in (base64.b64encode(data).decode(), "".join(f"%{x:02x}" for x in data)):
+            text = f"see {written} end"
+            assert "[assign]" in redact(text, scan_text(text)) and redact(text, scan_text(text)).endswith(" end"), data
+
+
 def test_short_values_and_case():
     assert scan_text("password=abc token=ABCDEFGH paſſword=abcdefgh") == [("assign", 13, 27, 0)]
     assert scan_text(None) == scan_text("") == []

@@ -234,6 +234,12 @@ def _layers(layer: Layer, window: int) -> Iterator[Layer]:
                 coded = True
         if coded:  # line breaks and quotes alone hide nothing
             yield _splice(layer, parts)
+    if "\0" in text and text.strip("\0"):
+        # UTF-16 and UTF-32 write the characters that secrets consist of with NULs between them.
+        if len(layer.runs) == 1 and not layer.runs[0][3]:
+            yield Layer(text.replace("\0", ""), layer.runs, layer.depth + 1)
+        else:
+            yield _splice(layer, [(*m.span(), "") for m in re.finditer("\0+", text)])
     for m in BASE64.finditer(text):
         token = m[0].rstrip("=")
         if len(token) % 4 == 1:
