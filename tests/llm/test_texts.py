@@ -75,6 +75,17 @@ def test_secrets_in_layers_that_are_not_clean_text():
             assert "[assign]" in redact(text, scan_text(text)) and redact(text, scan_text(text)).endswith(" end"), data
 
 
+def test_secrets_in_wrapped_base64():
+    # Made up for the test: no real credentials.
+    log = "".join(f"{k * k} lines of log\n" for k in range(99))
+    for data in (gzip.compress(f"{log}password=hunter2hunter2\n{log}".encode()), b"x" * 40 + b" password=hunter2hunter2 and so on"):
+        for width, between in ((76, "\r\n"), (64, "\n"), (64, "\n    ")):
+            written = base64.b64encode(data).decode()
+            written = between.join(written[k : k + width] for k in range(0, len(written), width))
+            text = f"see\n{written}\nthe end"
+            assert redact(text, scan_text(text)) == "see\n[assign]\nthe end"
+
+
 def test_short_values_and_case():
     assert scan_text("password=abc token=ABCDEFGH paſſword=abcdefgh") == [("assign", 13, 27, 0)]
     assert scan_text(None) == scan_text("") == []

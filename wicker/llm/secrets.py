@@ -40,6 +40,10 @@ ESCAPE = re.compile(
 )
 SIMPLE = dict(zip("abfnrtv0\\'\"", "\a\b\f\n\r\t\v\0\\'\""))
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# Lines of base64; the first may follow other text.
+WRAPPED = re.compile(
+    r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++={0,2}+(?![^\s\"'<,;)]))++"
+)
 # The first bytes of gzip, bzip2, xz and zlib streams.
 PACKED = re.compile(rb"\x1f\x8b\x08|BZh[1-9](?:1AY&SY|\x17rE8P\x90)|\xfd7zXZ\x00|x[\x01\x5e\x9c\xda]")
 PIECE = 1 << 16
@@ -211,6 +215,24 @@ def _unpacked(layer: Layer, depth: int, window: int) -> Iterator[Layer]:
         at = max(start + used, m.end())
 
 
+def _base64_stretches(text: str) -> Iterator[tuple[int, int, str]]:
+    """``(start, end, characters)`` of each line of base64 and of consecutive lines of one width with their shorter last."""
+    for m in BASE64.finditer(text):
+        yield *m.span(), m[0]
+    for m in WRAPPED.finditer(text):
+        lines = [(x.start() + m.start(), x.end() + m.start(), x[0]) for x in re.finditer(r"\S+", m[0])]
+        first = 0
+        while first < len(lines):
+            last, width = first, len(lines[first][2])
+            while last + 1 < len(lines) and len(lines[last + 1][2]) == width and not lines[last][2].endswith("="):
+                last += 1
+            if last + 1 < len(lines) and len(lines[last + 1][2]) < width and not lines[last][2].endswith("="):
+                last += 1
+            if last > first and width >= 16:
+                yield lines[first][0], lines[last][1], "".join(x[2] for x in lines[first : last + 1])
+            first = last + 1
+
+
 def _layers(layer: Layer, window: int) -> Iterator[Layer]:
     """The texts that decoding one kind of encoding in ``layer`` gives."""
     text = layer.text
@@ -240,15 +262,15 @@ def _layers(layer: Layer, window: int) -> Iterator[Layer]:
             yield Layer(text.replace("\0", ""), layer.runs, layer.depth + 1)
         else:
             yield _splice(layer, [(*m.span(), "") for m in re.finditer("\0+", text)])
-    for m in BASE64.finditer(text):
-        token = m[0].rstrip("=")
+    for start, end, token in _base64_stretches(text):
+        token = token.rstrip("=")
         if len(token) % 4 == 1:
-            continue
+            token = token[:-1]
         try:
             data = base64.b64decode(token + "=" * (-len(token) % 4), altchars=b"-_" if "-" in token or "_" in token else None)
         except (binascii.Error, ValueError):
             continue
-        decoded = Layer(_text(data), [(0, *layer.origin(*m.span()), False)], layer.depth + 1)
+        decoded = Layer(_text(data), [(0, *layer.origin(start, end), False)], layer.depth + 1)
         if PACKED.match(data):  # base64 of compressed data counts as one encoding
             yield from _unpacked(decoded, decoded.depth, window)
         yield decoded
