@@ -192,6 +192,23 @@ def test_shared_parts_of_a_host_go(spark):
     assert got[7] == "Story number 7" and got[None] == "" and len(got) == 32
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    # Made-up pages: most are copies under other addresses, and one menu stands in every article.
+    body = lambda k: " ".join(f"word{k * 50 + i}" for i in range(40))
+    page = lambda k: f"<article><div class=entry-content><p>{body(k)}<p>end of {k}</div><div class=teaser>Read this<br>and that</div></article>"
+    rows = [(f"http://h.example/{k}?page={n:03}", page(k)) for k in range(1, 6) for n in range(1 if k == 3 else 30)]
+    pages = spark.createDataFrame(rows, "url string, html string").coalesce(1)
+    with_size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        for size in ("7", with_size):
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+            got = [(r["url"], r["main_text"]) for r in extract_main_text(pages).collect()]
+            assert len(got) == len(rows) and all(f"{body(int(u[17]))} end of {u[17]}" in text for u, text in got)
+            assert dict(got)["http://h.example/3?page=000"] == f"{body(3)} end of 3"
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", with_size)
+
+
 def test_language_fuses_evidence(spark):
     docs = [("en", "the cat and the dog are in the house"), ("de", "der hund und die katze sind in dem haus")] * 5 + [(None, "x"), ("en", None)]
     model = learn_texts(spark.createDataFrame(docs, "lang string, text string"))

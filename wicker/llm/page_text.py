@@ -1,31 +1,36 @@
 """Main text of web pages, with site templates found by comparing pages of neighbouring addresses.
 
-Within each host, pages are ordered by URL path and every page is aligned with the one before it by the
-longest common subsequence of their text lines. What neighbours share is template: if most lines of a
-page part (a container such as ``div.teaser``) are shared throughout the host, the part is deleted. Text
-standing directly in an article stays, because copied articles share lines as well.
+Within each host, pages are ordered by address and every page is aligned with the nearest different pages
+before and after it by the longest common subsequence of their text lines. Copies and address variants of a page
+share all their lines, so they are no neighbours of each other. What different neighbours share is template: if
+most lines of a page part (a container such as ``div.teaser``) are shared, the shared lines are deleted. In an
+article both neighbours must share them, because copied articles share lines as well, and text standing
+directly in it stays.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
-from zlib import crc32
+from tempfile import SpooledTemporaryFile
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType, StructField, StructType
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!?(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S
 )
 ATTRIBUTE = re.compile(r"""\b(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 
-HOST_SHARES = 256
+# Pages are copies of each other if less than this share of either's text is its own: in articles, and on pages
+# that mark none, where menus can outweigh the text.
+OWN_SHARE = {True: 0.2, False: 0.05}
+HELD_BYTES = 1 << 26
 
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "object"}
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
@@ -145,12 +150,40 @@ def page_lines(html: str | None) -> list[tuple[str, bool, str]]:
     return [x for k, x in lines if elements[k][1] <= (TEXT if marked else RESERVE)]
 
 
-def main_text(html: str | None, templates: set[str] = frozenset()) -> str:
-    """The page's article, or all its text if it marks none, without the containers in ``templates``."""
-    lines = page_lines(html)
-    if any(inside for _, inside, _ in lines):
-        lines = [x for x in lines if x[1]]
-    return " ".join(text for container, _, text in lines if container not in templates or not container)
+class Page:
+    """The lines of a page's article, or all its lines if it marks none."""
+
+    def __init__(self, html: str | None):
+        lines = page_lines(html)
+        self.marked = any(inside for _, inside, _ in lines)
+        lines = [x for x in lines if x[1] or not self.marked]
+        self.parts, self.lines = [x[0] for x in lines], [x[2] for x in lines]
+        self.size = sum(map(len, self.lines))
+
+    def shared(self, other: Page | None) -> set[int] | None:
+        """Positions of the lines that ``other`` has as well; None if there is no other page or it is a copy."""
+        if other is None or self.lines == other.lines:
+            return None
+        common = common_lines(self.lines, other.lines)
+        same = sum(len(self.lines[k]) for k in common)
+        own = OWN_SHARE[self.marked and other.marked]
+        return common if self.size - same > own * self.size and other.size - same > own * other.size else None
+
+    def text(self, before: Page | None = None, after: Page | None = None) -> str:
+        """The lines that are no template in view of the neighbouring pages."""
+        found = [x for x in (self.shared(before), self.shared(after)) if x is not None]
+        if self.marked:
+            shared = found[0] & found[1] if len(found) == 2 else set()
+        else:
+            shared = set().union(*found)
+        sizes, votes = Counter(self.parts), Counter(self.parts[k] for k in shared)
+        gone = {k for k in shared if self.parts[k] and 2 * votes[self.parts[k]] > sizes[self.parts[k]]}
+        return " ".join(x for k, x in enumerate(self.lines) if k not in gone)
+
+
+def main_text(html: str | None) -> str:
+    """The page's article, or all its text if it marks none."""
+    return Page(html).text()
 
 
 def common_lines(a: list[int], b: list[int]) -> set[int]:
@@ -180,38 +213,18 @@ def _host(url) -> F.col:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
 
 
-def template_parts(pages: DataFrame, url_col: str = "url", html_col: str = "html", min_lines: int = 3) -> DataFrame:
-    """``(host, parts)``: containers of which neighbouring pages share over half of the lines.
+class Held:
+    """Rows of pages that wait for the next different page; many of them wait on disk."""
 
-    Pages are dealt by ranges of host and path, so a host of any size spreads over tasks. The first page
-    of a range has no page before it and is only a neighbour of the next.
-    """
-
-    @pandas_udf("array<struct<part:string,line:long>>")
-    def outline(pages: pd.Series) -> pd.Series:
-        return pd.Series([[{"part": c, "line": crc32(t.encode("utf-8", "replace"))} for c, _, t in page_lines(x)] for x in pages])
+    def __init__(self, schema: pa.Schema):
+        self.file = SpooledTemporaryFile(max_size=HELD_BYTES)
+        self.writer = pa.ipc.new_stream(self.file, schema)
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before = (None, [])
-        for batch in batches:
-            votes = defaultdict(lambda: [0, 0])
-            for host, lines in zip(batch["host"], batch["lines"]):
-                own = [x["line"] for x in lines]
-                if host == before[0]:
-                    shared = common_lines(own, before[1])
-                    for k, x in enumerate(lines):
-                        votes[host, x["part"]][0] += k in shared
-                        votes[host, x["part"]][1] += 1
-                before = (host, own)
-            yield pd.DataFrame([(*k, *v) for k, v in votes.items()], columns=["host", "part", "shared", "total"])
-
-    url = F.col(url_col)
-    rows = pages.select(_host(url).alias("host"), url.alias("url"), outline(F.col(html_col)).alias("lines"))
-    votes = rows.repartitionByRange("host", "url").sortWithinPartitions("host", "url", F.hash("lines"))
-    votes = votes.select("host", "lines").mapInPandas(compare, "host string, part string, shared long, total long")
-    votes = votes.groupBy("host", "part").agg(F.sum("shared").alias("shared"), F.sum("total").alias("total"))
-    template = (F.col("part") != "") & (F.col("total") >= min_lines) & (2 * F.col("shared") > F.col("total"))
-    return votes.where(template).groupBy("host").agg(F.collect_set("part").alias("parts"))
+    def take(self) -> Iterator[pa.RecordBatch]:
+        self.writer.close()
+        self.file.seek(0)
+        with self.file:
+            yield from pa.ipc.open_stream(self.file)
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", result_col: str = "main_text") -> DataFrame:
@@ -219,17 +232,50 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
 
     A null or empty page gives an empty text. Pages without an address count as one host. Repeated rows
     stay repeated. A column that is already called ``result_col`` is replaced; all others pass through.
+
+    Pages are dealt by ranges of host and address, so a host of any size spreads over tasks. The first page
+    of a range has no page before it, the last none after it.
     """
+    kept = [f for f in pages.schema.fields if f.name.lower() != result_col.lower()]
+    names = [f.name for f in kept]
+    html_name = next(c for c in pages.columns if c.lower() == html_col.lower())
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # ``run`` stands for the latest pages, which are copies of each other, ``before`` for those before them.
+        host, before, run, held = None, None, None, None
+
+        def finished(rows: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([*(rows.column(n) for n in names), pa.array(texts, pa.string())], [*names, result_col])
 
-    @pandas_udf("string")
-    def extract(html: pd.Series, parts: pd.Series) -> pd.Series:
-        return pd.Series([main_text(x, set(p) if p is not None else frozenset()) for x, p in zip(html, parts)])
-
-    # Pages outweigh the short lists of parts, so these are repeated for each share of a large host.
-    parts = template_parts(pages, url_col, html_col).select(
-        F.col("host").alias("__host"), F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))).alias("__share"), F.col("parts").alias("__parts")
-    )
-    share = F.pmod(F.hash(F.col(url_col), F.col(html_col)), F.lit(HOST_SHARES))
-    out = pages.withColumn("__host", _host(F.col(url_col))).withColumn("__share", share)
-    out = out.join(parts, ["__host", "__share"], "left")
-    return out.withColumn(result_col, extract(F.col(html_col), F.col("__parts"))).drop("__host", "__share", "__parts")
+        def released(after: Page | None) -> Iterator[pa.RecordBatch]:
+            for rows in held.take() if held else ():
+                yield finished(rows, [Page(x.as_py()).text(before, after) for x in rows.column(html_name)])
+
+        for batch in batches:
+            texts: list[str] = []
+            open_pages: list[Page] = []
+            for name, html in zip(batch.column("__host").to_pylist(), batch.column(html_name)):
+                page = Page(html.as_py())
+                new_host = name != host
+                if new_host or run and run.lines and page.lines and page.shared(run) is not None:
+                    after = None if new_host else page
+                    yield from released(after)
+                    held = None
+                    texts += [x.text(before, after) for x in open_pages]
+                    open_pages = []
+                    host, before, run = name, None if new_host else run, page
+                elif not run.lines:
+                    run = page
+                open_pages.append(page)
+            if texts:
+                yield finished(batch.slice(0, len(texts)), texts)
+            if open_pages:
+                held = held or Held(batch.schema)
+                held.writer.write_batch(batch.slice(len(texts)))
+        yield from released(None)
+
+    rows = pages.select("*", _host(F.col(url_col)).alias("__host"))
+    order = ["__host", F.col(url_col), F.xxhash64(html_col)]
+    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    out = rows.mapInArrow(extract, StructType([*kept, StructField(result_col, StringType())]))
+    return out.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*pages.columns, result_col])])
