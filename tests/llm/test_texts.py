@@ -209,6 +209,13 @@ def test_copies_of_a_page_are_no_template(spark):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", with_size)
 
 
+def test_shared_lines_go_whatever_they_stand_in(spark):
+    page = lambda k: f"<div>Home<br>Contact</div><div class=page><p>Story {k}<p>It goes on {k}<p>And ends {k}<p>All rights reserved</div><p>Imprint"
+    pages = spark.createDataFrame([(k, f"http://h.example/{k}", page(k)) for k in range(10, 20)], "id long, url string, html string")
+    got = {r["id"]: r["main_text"] for r in extract_main_text(pages.coalesce(1)).collect()}
+    assert got == {k: f"Story {k} It goes on {k} And ends {k}" for k in range(10, 20)}
+
+
 def test_language_fuses_evidence(spark):
     docs = [("en", "the cat and the dog are in the house"), ("de", "der hund und die katze sind in dem haus")] * 5 + [(None, "x"), ("en", None)]
     model = learn_texts(spark.createDataFrame(docs, "lang string, text string"))

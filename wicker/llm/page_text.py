@@ -2,10 +2,10 @@
 
 Within each host, pages are ordered by address and every page is aligned with the nearest different pages
 before and after it by the longest common subsequence of their text lines. Copies and address variants of a page
-share all their lines, so they are no neighbours of each other. What different neighbours share is template: if
-most lines of a page part (a container such as ``div.teaser``) are shared, the shared lines are deleted. In an
-article both neighbours must share them, because copied articles share lines as well, and text standing
-directly in it stays.
+share all their lines, so they are no neighbours of each other. What different neighbours share is template and
+is deleted line by line. Copied articles share lines as well, so in a marked article a line goes only if both
+neighbours have it and if most lines of its part (a container such as ``div.teaser``) are shared; text standing
+directly in the article stays.
 """
 
 from __future__ import annotations
@@ -174,10 +174,10 @@ class Page:
         found = [x for x in (self.shared(before), self.shared(after)) if x is not None]
         if self.marked:
             shared = found[0] & found[1] if len(found) == 2 else set()
+            sizes, votes = Counter(self.parts), Counter(self.parts[k] for k in shared)
+            gone = {k for k in shared if self.parts[k] and 2 * votes[self.parts[k]] > sizes[self.parts[k]]}
         else:
-            shared = set().union(*found)
-        sizes, votes = Counter(self.parts), Counter(self.parts[k] for k in shared)
-        gone = {k for k in shared if self.parts[k] and 2 * votes[self.parts[k]] > sizes[self.parts[k]]}
+            gone = set().union(*found)
         return " ".join(x for k, x in enumerate(self.lines) if k not in gone)
 
 
