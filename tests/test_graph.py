@@ -6,6 +6,7 @@ from collections import deque
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import lines_df, rows
@@ -167,3 +168,12 @@ def test_communities_find_planted_groups(spark):
     got = {r["name"]: r["community"] for r in communities(names, edges).collect()}
     assert got == {name: f"{name[0]}0" if name != "z" else "z" for name in got} and len(got) == 31
     assert communities(names, edges.limit(0)).count() == 31
+
+
+def test_communities_raise_when_unsettled(spark):
+    edges = spark.createDataFrame([(f"n{k}", f"n{k + 1}") for k in range(40)], "src string, dst string")
+    names = spark.createDataFrame([(f"n{k}",) for k in range(41)], "name string")
+    with pytest.raises(RuntimeError, match="levels"):
+        communities(names, edges, levels=1)
+    with pytest.raises(RuntimeError, match="rounds"):
+        communities(names, edges, rounds=1)

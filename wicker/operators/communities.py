@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wicker.operators.graph import undirected
 from wicker.session import written
 
-# A level ends once fewer than this share of its vertices moved in a round.
+# A level ends once at most this share of its vertices would still move.
 SETTLED_SHARE = 0.02
 
 
@@ -36,20 +36,21 @@ def _move(links: DataFrame, total: float, rounds: int) -> DataFrame:
         best = options.groupBy("u", "k", "own").agg(F.max(F.struct(gain.alias("gain"), stays.alias("stays"), "c")).alias("best"))
         moves = F.pmod(F.xxhash64("u", F.lit(round_no)), F.lit(2)) == 0
         settled = F.when(moves, F.col("best.c")).otherwise(F.col("own")).alias("c")
-        homes = written(best.select("u", "k", "own", settled), "communities")
-        moved = homes.where(F.col("c") != F.col("own")).count()
-        homes = homes.drop("own")
-        if round_no and moved <= SETTLED_SHARE * vertices:
-            break
-    return homes.select("u", "c")
+        homes = written(best.select("u", "k", "own", settled, (F.col("best.c") != F.col("own")).alias("wants")), "communities")
+        wanting, moved = homes.agg(F.count_if("wants"), F.count_if(F.col("c") != F.col("own"))).first()
+        homes = homes.drop("own", "wants")
+        # Those who would move may all be in the half that waits.
+        if wanting <= SETTLED_SHARE * vertices and (moved or not wanting):
+            return homes.select("u", "c")
+    raise RuntimeError(f"the communities are not settled after {rounds} rounds")
 
 
-def communities(vertices: DataFrame, edges: DataFrame, levels: int = 3, rounds: int = 8) -> DataFrame:
+def communities(vertices: DataFrame, edges: DataFrame, levels: int = 50, rounds: int = 100) -> DataFrame:
     """``(name, community)``: each vertex with the smallest name of its community.
 
     ``edges`` (``src``, ``dst``) count once per pair of vertices, in either direction. A vertex without edges
-    is a community of its own. ``rounds`` bounds the effort per level: stopping early gives smaller
-    communities, never a missing vertex.
+    is a community of its own. Levels follow until one merges nothing; a graph that needs more than
+    ``levels``, or more than ``rounds`` in one of them, raises an error.
     """
     pairs = undirected(edges, "src", "dst").select("u", "v", F.lit(1.0).alias("w"))
     links = written(pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"), "w")), "communities")
@@ -69,6 +70,9 @@ def communities(vertices: DataFrame, edges: DataFrame, levels: int = 3, rounds:
         if merged.count() == links.count():
             break
         links = merged
+    else:
+        if total:
+            raise RuntimeError(f"the communities still merge after {levels} levels")
     member = written(member, "communities")
     names = member.groupBy("c").agg(F.min("name").alias("community"))
     return member.join(names, "c").select("name", "community")
