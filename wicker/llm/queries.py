@@ -14,9 +14,12 @@ from pyspark.sql.functions import pandas_udf
 from wicker.llm.chat import format_turns, read_turns, unescape
 from wicker.llm.contamination import find_contamination
 from wicker.llm.language import identify_language, learn_texts
+from wicker.llm.lexical_search import rank_documents
+from wicker.llm.line_dedup import drop_common_lines
 from wicker.llm.line_quality import clean_lines
 from wicker.llm.packing import pack_documents
 from wicker.llm.page_text import extract_main_text, main_text
+from wicker.llm.periodic_runs import find_periodic_runs
 from wicker.llm.secrets import scan_secrets
 from wicker.llm.simhash import group_near_duplicates
 from wicker.llm.substrings import remove_repeats
@@ -192,3 +195,30 @@ def repeated_substring_query(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("repeats.spans").cast("long").alias("n_spans"),
         F.sha2("repeats.kept", 256).alias("kept_sha256"),
     )
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Per document, its passages that repeat themselves at least four times in a row, and what collapsing them leaves."""
+    found = find_periodic_runs(docs.select("doc_id", "text"))
+    runs, top = F.col("periodic.runs"), F.col("periodic.top")
+    listed = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        *[top[name].alias(name) for name in ("start", "length", "period")],
+        F.expr("(1000 * periodic.top.length) div periodic.top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("periodic.collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def common_line_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document once lines that three or more documents share are dropped from all but one."""
+    left = drop_common_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("lines.text", 256).alias("kept_sha256"))
+
+
+def benchmark_search_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark text best."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return rank_documents(docs, _table(spark, data_dir, "benchmark").select("item_id", "text"))
