@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from wicker.session import checkpoint_root
+from wicker.session import checkpoint_root, written
 
 BASE, OTHER_BASE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 BLOCK = 1 << 20
@@ -287,6 +287,8 @@ def remove_repeats(
     )
     pieces = texts.select(*KEY, "__text").join(marks, KEY).select(*KEY, F.explode(F.transform("marks", cut)).alias("x"))
     pieces = pieces.select(*KEY, "x.*").withColumns({"p1": F.xxhash64("anchor", "piece"), "p2": F.xxhash64("piece", "anchor")})
+    # Written once, so that texts need not be dealt out again to find where the pieces stand.
+    pieces = written(pieces, "repeated_pieces")
     distinct = pieces.groupBy("anchor", "piece", "p1", "p2").agg(F.count(F.lit(1)).alias("count"))
     found = repeated_windows(distinct, window, group_bytes)
     spans = pieces.select(*KEY, "at", "p1", "p2").distinct().join(found, ["p1", "p2"])
