@@ -11,7 +11,7 @@ from tests.conftest import rows
 from wicker.plans import calls as cl
 from wicker.plans import friends as fr
 from wicker.plans import keyed_tables as kt
-from wicker.plans import baskets, call_patterns, keywords, orders, quality, traffic, usage, words
+from wicker.plans import baskets, call_lookups, call_patterns, keywords, orders, quality, traffic, usage, words
 
 CASES = [
     ("word_count", words.word_count_query, words.WORD_COUNT_SQL),
@@ -78,11 +78,18 @@ CASES = [
     ("order_amount_histogram", orders.order_amount_histogram_query, orders.ORDER_AMOUNT_HISTOGRAM_SQL),
     ("products_bought_together", baskets.products_bought_together_query, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     ("peak_concurrent_calls", call_patterns.peak_concurrent_calls_query, call_patterns.PEAK_CONCURRENT_CALLS_SQL),
+    ("overlapping_calls", call_patterns.overlapping_calls_query, call_patterns.OVERLAPPING_CALLS_SQL),
+    ("calls_by_contact", call_lookups.calls_by_contact_query, call_lookups.CALLS_BY_CONTACT_SQL),
+    ("call_area_scan", call_lookups.call_area_scan_query, call_lookups.CALL_AREA_SCAN_SQL),
     ("return_calls", call_patterns.return_calls_query, call_patterns.RETURN_CALLS_SQL),
     ("latest_call_lookup", call_patterns.latest_call_lookup_query, call_patterns.LATEST_CALL_LOOKUP_SQL),
 ]
 
 
+# Queries over days, months and hours, which are those of UTC in any session.
+TIMED = ["subscriber_calls_in_period", "subscriber_monthly_calls", "hourly_call_volume", "return_calls", "call_area_scan"]
+
+
 def _norm(value):
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 9)
@@ -101,3 +108,13 @@ def test_matches_check_sql(spark, duck, sf001, name, query, sql):
     want = _normalise(duck.execute(sql).fetchall())
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("name,query,sql", [c for c in CASES if c[0] in TIMED], ids=lambda x: x if isinstance(x, str) and len(x) < 40 else "")
+def test_time_zone_of_the_session_does_not_matter(spark, duck, sf001, name, query, sql):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        got = _normalise(rows(query(spark, sf001)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == _normalise(duck.execute(sql).fetchall())

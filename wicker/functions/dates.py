@@ -57,6 +57,23 @@ def is_calendar_time(date: Column) -> Column:
     )
 
 
+def epoch_seconds(utc: str) -> int:
+    """Epoch seconds of a time written ``yyyy-MM-dd HH:mm:ss`` in UTC, for use as a query parameter."""
+    import datetime as dt
+
+    return int(dt.datetime.fromisoformat(utc).replace(tzinfo=dt.timezone.utc).timestamp())
+
+
+def utc_hour(ts: Column) -> Column:
+    """Hour of the day in UTC, whatever the session's time zone."""
+    return F.pmod(F.floor(F.unix_seconds(ts) / 3600), F.lit(24)).cast("int")
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def lenient_epoch_millis(date: str, zone: str = "UTC") -> int:
     """Epoch milliseconds of a fourteen-digit date read leniently, for use as a query parameter."""
     import calendar

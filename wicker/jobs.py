@@ -21,12 +21,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from wicker.ml import ages
-from wicker.plans import baskets, call_patterns, calls, friends, keyed_tables, orders, quality, traffic, words
+from wicker.plans import baskets, call_lookups, call_patterns, calls, friends, keyed_tables, orders, quality, traffic, words
 from wicker.session import build_session
 from wicker.sources.keyed_store import KeyedTable, seed_from_cells
 from wicker.sources.text_folder import run_text_folder_read_job
 from wicker.streaming import jobs as streams
-from wicker.streaming import windows
+from wicker.streaming import sessions, windows
 
 
 def _seed(spark: SparkSession, args: argparse.Namespace, table: str | None) -> DataFrame | None:
@@ -78,6 +78,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> dict:
         return {"published": [path], "skipped_ages": skipped}
     if job == "call-records-index":
         return _paths(*calls.run_call_records_index_job(spark, args.input, args.table, args.quarantine, args.zone))
+    if job == "call-area":
+        return _paths(call_lookups.run_call_area_job(spark, args.table, args.output))
     if job == "latest-call-lookup":
         return _paths(call_patterns.run_latest_call_lookup_job(spark, args.table, args.flows, args.output))
     if job == "products-bought-together":
@@ -102,6 +104,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> dict:
         "stream-order-max": streams.order_max_stream,
         "stream-call-ingest": streams.call_ingest_stream,
         "stream-windowed-calls": windows.windowed_call_counts_stream,
+        "stream-call-sessions": sessions.call_sessions_stream,
     }
     query = streaming[job](spark, args.source, args.output, args.checkpoint, files_per_batch=args.files_per_batch)
     return {"output": args.output, "triggers": len(query.recentProgress)}
@@ -135,12 +138,13 @@ def parser() -> argparse.ArgumentParser:
     job("call-records-index", "input", "table", "quarantine", "zone", defaults={"zone": "UTC"})
     job("text-folder-read", "input", "output")
     job("age-imputation", "table", "output", "report", "seed-cells", defaults={"seed-cells": None})
+    job("call-area", "table", "output")
     job("latest-call-lookup", "table", "flows", "output")
     job("products-bought-together", "input", "output")
     job("call-report-export", "tables", "output")
     job("malformed-line-report", "tables", "output")
     for name in ("stream-word-count", "stream-traffic-totals", "stream-order-max", "stream-call-ingest",
-                 "stream-cell-changes", "stream-windowed-calls"):
+                 "stream-cell-changes", "stream-windowed-calls", "stream-call-sessions"):
         p = job(name, "source", "output", "checkpoint")
         p.add_argument("--files-per-batch", type=int, default=None)
         if name == "stream-cell-changes":

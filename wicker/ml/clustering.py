@@ -8,6 +8,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wicker.functions.dates import utc_hour
 from wicker.operators.aggregates import approx_distinct, digits_length
 from wicker.plans.calls import calls
 
@@ -16,7 +17,7 @@ FEATURES = ["log_calls", "outgoing_share", "avg_length", "contact_share", "night
 
 def subscriber_features(call_table: DataFrame) -> DataFrame:
     """One row per subscriber: volume, direction mix, duration, breadth of contacts, night use."""
-    hour = F.hour("ts")
+    hour = utc_hour(F.col("ts"))
     agg = call_table.groupBy("phone").agg(
         F.count(F.lit(1)).alias("calls"),
         F.avg((F.col("type") == "0").cast("double")).alias("outgoing_share"),

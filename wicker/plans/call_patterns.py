@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wicker.functions.fields import is_ascii_digits
+from wicker.operators.intervals import overlapping_pairs
 from wicker.plans.calls import CALL_RECORDS_INDEX_SQL, calls, published_calls, run_call_records_index_job
 from wicker.plans.traffic import TRAFFIC_TOTALS_SQL
-from wicker.session import scratch_path
+from wicker.session import scratch_path, written
 from wicker.sources.delimited import parse_flows, valid
 from wicker.sources.store import VersionedFolder
 from wicker.sources.tables import read_lines, table_path
@@ -44,6 +45,17 @@ WHERE i.type = '1' AND i.dnum IS NOT NULL
 GROUP BY i.row_key, i.phone, i.dnum, i.ts
 """
 
+OVERLAPPING_CALLS_SQL = f"""
+WITH c AS (
+  SELECT phone, dnum, epoch(ts)::BIGINT AS t, epoch(ts)::BIGINT + coalesce(TRY_CAST(length AS INTEGER), {ENDLESS_SECONDS}) AS e
+  FROM ({CALL_RECORDS_INDEX_SQL}) WHERE dnum IS NOT NULL AND regexp_full_match(length, '[0-9]*[1-9][0-9]*')
+)
+SELECT a.phone AS phone_a, b.phone AS phone_b, a.dnum, count(*)::BIGINT AS overlaps,
+       make_timestamp(min(greatest(a.t, b.t)) * 1000000) AS first_overlap
+FROM c a JOIN c b ON a.dnum = b.dnum AND a.phone < b.phone AND a.t < b.e AND b.t < a.e
+GROUP BY ALL
+"""
+
 LATEST_CALL_LOOKUP_SQL = f"""
 SELECT phone, row_key, dnum, length, type, date, ts FROM ({CALL_RECORDS_INDEX_SQL})
 WHERE phone IN (SELECT phone FROM ({TRAFFIC_TOTALS_SQL}))
@@ -51,6 +63,34 @@ QUALIFY row_number() OVER (PARTITION BY phone ORDER BY ts DESC) = 1
 """
 
 
+def timed_calls(table: DataFrame) -> DataFrame:
+    """``(phone, dnum, start, end)`` in epoch seconds of calls whose length is a positive whole number."""
+    length, start = F.col("length"), F.unix_seconds("ts")
+    lasting = F.least(F.coalesce(length.try_cast("bigint"), F.lit(ENDLESS_SECONDS)), F.lit(ENDLESS_SECONDS))
+    return table.where(is_ascii_digits(length) & length.rlike("[1-9]")).select(
+        "phone", "dnum", start.alias("start"), (start + lasting).alias("end")
+    )
+
+
+def overlapping_calls(table: DataFrame) -> DataFrame:
+    """``(phone_a, phone_b, dnum, overlaps, first_overlap)``: subscribers on the phone with one number at once.
+
+    A call lasts from ``ts`` inclusive to ``ts`` plus its length exclusive; calls without a number or a positive
+    length made of ASCII digits are left out. ``overlaps`` counts pairs of calls that overlap.
+    """
+    spans = written(timed_calls(table.where(F.col("dnum").isNotNull())), "timed_calls")
+    return (
+        overlapping_pairs(spans, "dnum", "phone")
+        .groupBy("phone_a", "phone_b", "dnum")
+        .agg(F.count(F.lit(1)).alias("overlaps"), F.timestamp_seconds(F.min("start")).alias("first_overlap"))
+    )
+
+
+def overlapping_calls_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of subscribers who were on the phone with the same number at the same time, as in a conference."""
+    return overlapping_calls(calls(spark, data_dir))
+
+
 def peak_concurrent_calls(table: DataFrame) -> DataFrame:
     """``(phone, peak_calls, peak_start)``: the most calls going at once, and the first moment of it.
 

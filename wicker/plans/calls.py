@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wicker.functions.dates import is_calendar_time, is_date_text, lenient_epoch_millis, lenient_timestamp
+from wicker.functions.dates import (
+    epoch_seconds, is_calendar_time, is_date_text, lenient_epoch_millis, lenient_timestamp, utc_date, utc_hour,
+)
 from wicker.functions.fields import is_ascii_digits
 from wicker.functions.keys import REVERSED_TIME_BASE, call_row_key
 from wicker.operators import keyed as K
@@ -25,6 +27,8 @@ CALL_COLUMNS = ["row_key", "phone", "dnum", "length", "type", "date", "ts", "ing
 RAW_COLUMNS = ["phone", "dnum", "length", "type", "date", "ingested_at"]
 
 DEFAULT_PHONE = "15800990001"
+# Rows of a Parquet row group of the published call table, the least that a lookup reads.
+ROWS_PER_GROUP = 100_000
 LOOKUP_PHONE = "15800990002"
 LOOKUP_DATE_PREFIX = "201806"
 LOOKUP_EXTRA_KEYS = ["x_1"]
@@ -204,13 +208,15 @@ def call_records_index_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_call_records_index_job(
-    spark: SparkSession, input_path: str, table_root: str, quarantine_root: str, zone: str = "UTC"
+    spark: SparkSession, input_path: str, table_root: str, quarantine_root: str, zone: str = "UTC",
+    rows_per_group: int = ROWS_PER_GROUP,
 ) -> tuple[str, str]:
     """Index raw call records into a new version of the call table, clustered by row key.
 
     Rows with a missing or malformed date go to the quarantine. The table is range-partitioned
     and sorted by ``row_key``, so a phone's calls sit together newest first and Parquet
-    statistics let key scans skip files. A rerun over the same input gives the same table.
+    statistics let key scans skip files. Bloom filters of ``dnum`` let lookups by the other party skip row
+    groups. A rerun over the same input gives the same table.
     """
     raw = spark.read.parquet(input_path).select(*RAW_COLUMNS)
     bad = raw.where(~is_date_text(F.col("date")) | F.col("date").isNull()).withColumn(
@@ -218,7 +224,12 @@ def run_call_records_index_job(
     )
     quarantine = VersionedFolder(quarantine_root).publish_parquet(bad)
     table = index_calls(raw, zone).repartitionByRange("row_key")
-    return VersionedFolder(table_root).publish_parquet(table, sort_within=["row_key"]), quarantine
+    options = {
+        "parquet.block.row.count.limit": rows_per_group,
+        "parquet.bloom.filter.enabled#dnum": True,
+        "parquet.bloom.filter.expected.ndv#dnum": rows_per_group,
+    }
+    return VersionedFolder(table_root).publish_parquet(table, sort_within=["row_key"], options=options), quarantine
 
 
 def published_calls(spark: SparkSession, table_root: str) -> DataFrame:
@@ -263,10 +274,9 @@ def calls_scan_from_key_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calls_in_period(table: DataFrame, phone: str, start: str, end: str) -> DataFrame:
-    """One subscriber's calls with ``start <= ts < end``, newest first."""
-    return table.where(
-        (F.col("phone") == phone) & (F.col("ts") >= F.lit(start).cast("timestamp")) & (F.col("ts") < F.lit(end).cast("timestamp"))
-    ).orderBy(F.col("ts").desc())
+    """One subscriber's calls with ``start <= ts < end``, both in UTC, newest first."""
+    first, last = (F.timestamp_seconds(F.lit(epoch_seconds(time))) for time in (start, end))
+    return table.where((F.col("phone") == phone) & (F.col("ts") >= first) & (F.col("ts") < last)).orderBy(F.col("ts").desc())
 
 
 def subscriber_calls_in_period_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,7 +354,7 @@ def subscriber_call_summary_query(spark: SparkSession, data_dir: str) -> DataFra
 
 def subscriber_monthly_calls_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls and total duration per subscriber per calendar month (UTC)."""
-    month = F.to_date(F.date_trunc("month", F.col("ts")))
+    month = F.trunc(utc_date(F.col("ts")), "month")
     return calls(spark, data_dir).groupBy("phone", month.alias("month")).agg(
         F.count(F.lit(1)).alias("calls"),
         F.count(F.when(F.col("type") == "0", 1)).alias("outgoing"),
@@ -385,7 +395,7 @@ def mutual_callers_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_call_volume_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call counts and mean duration by UTC hour of day and direction."""
-    return calls(spark, data_dir).groupBy(F.hour("ts").cast("int").alias("hour"), "type").agg(
+    return calls(spark, data_dir).groupBy(utc_hour(F.col("ts")).alias("hour"), "type").agg(
         F.count(F.lit(1)).alias("calls"),
         F.avg(digits_length(F.col("length"))).alias("avg_length"),
     )
