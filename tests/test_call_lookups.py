@@ -45,7 +45,7 @@ def test_an_area_is_read_without_its_whole_rows_and_columns(spark, table_root):
     of_phones = area.where(F.col("phone").between(*AREA_PHONES)).count()
     in_period = area.where(F.col("ts").between(*AREA_PERIOD)).count()
     assert found.count() > 0
-    assert scanned_rows(found) < min(of_phones, in_period) / 1.5
+    assert scanned_rows(found) < min(of_phones / 3, in_period)
     assert calls_in_area(area, AREA_PHONES[::-1], AREA_PERIOD).count() == 0
 
 
