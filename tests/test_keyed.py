@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows
@@ -171,3 +172,45 @@ def test_log_step_jobs_publish_what_the_queries_return(spark, sf0001, scratch):
     KeyedTable(source).publish(student)
     copied = KT.run_family_copy_job(spark, source, target, "cf", target_seed=K.stored_table(kv, "new_student"))
     assert rows(spark.read.parquet(copied).select(*K.CELL_COLUMNS)) == rows(KT.family_copy_query(spark, sf0001))
+
+
+def test_a_small_change_leaves_the_files_of_other_keys(spark, scratch):
+    table = KeyedTable(os.path.join(scratch, "t"))
+    made = [(f"{k:03d}", "cf", q, "v", 1) for k in range(200) for q in "ab"] + [("100", "cf", f"q{n}", "v", 1) for n in range(300)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several files for a small table
+    try:
+        table.publish(cells(spark, made))
+        before = table.ranges(spark)
+        put = cells(spark, [("0155", "cf", "a", "new", 2), ("000", "cf", "a", "newer", 2)])
+        table.update(put, lambda old: K.upsert_cells(old, put))
+        want = sorted([c for c in made if c[:3] != ("000", "cf", "a")] + [("0155", "cf", "a", "new", 2), ("000", "cf", "a", "newer", 2)])
+        assert rows(table.read(spark)) == sorted(want, key=repr)
+        after = table.ranges(spark)
+        assert len(before) > 4 and len(set(before) & set(after)) >= len(before) - 2
+        # Further changes work on carried and rewritten files alike, also where a row spans several files.
+        gone = spark.createDataFrame([("100",), ("0155",), ("999",)], "row_key string")
+        version = table.update(gone, lambda old: K.delete_rows(old, gone))
+        assert rows(table.read(spark)) == sorted([c for c in want if c[0] not in ("100", "0155")], key=repr)
+        assert table.update(gone.limit(0), lambda old: old) == version
+        everything = table.read(spark).select("row_key")
+        table.update(everything, lambda old: K.delete_rows(old, everything))
+        assert rows(table.read(spark)) == [] and table.ranges(spark) == []
+        table.update(put, lambda old: K.upsert_cells(old, put))
+        assert table.read(spark).count() == 2
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_an_interrupted_change_is_never_seen(spark, scratch):
+    table = KeyedTable(os.path.join(scratch, "t"))
+    table.publish(cells(spark, [("1", "cf", "a", "v", 1)]))
+    put = cells(spark, [("1", "cf", "a", "w", 2)])
+
+    def fail(old):
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        table.update(put, fail)
+    assert rows(table.read(spark)) == [("1", "cf", "a", "v", 1)]
+    table.update(put, lambda old: K.upsert_cells(old, put))
+    assert rows(table.read(spark)) == [("1", "cf", "a", "w", 2)]

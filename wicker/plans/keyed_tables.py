@@ -348,7 +348,7 @@ def run_people_table_load_job(
     lines = read_lines(spark, input_path)
     report = VersionedFolder(report_root).publish_parquet(rejected(parse_people(lines), "people_lines"))
     table = KeyedTable(table_root)
-    return table.publish(people_table_load(lines, table.read(spark, seed))), report
+    return table.update(people_cells(lines), lambda cells: people_table_load(lines, cells), seed), report
 
 
 def family_copy(source: DataFrame, target: DataFrame, family: str = "cf") -> DataFrame:
@@ -413,7 +413,8 @@ def cell_rows_delete_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_log_step(step, spark: SparkSession, log_path: str, table_root: str, table: str, seed: DataFrame | None) -> str:
     keyed = KeyedTable(table_root)
-    return keyed.publish(step(keyed.read(spark, seed), spark.read.parquet(log_path), table))
+    log = spark.read.parquet(log_path)
+    return keyed.update(log.where(F.col("tbl") == table), lambda cells: step(cells, log, table), seed)
 
 
 def run_cell_puts_job(spark: SparkSession, log_path: str, table_root: str, table: str = "student", seed: DataFrame | None = None) -> str:
