@@ -122,6 +122,22 @@ def test_windowed_counts_match_rule(spark, sf001, scratch, duck):
     got = sorted((r[0], r[1].replace(tzinfo=None), r[2], r[3]) for r in WN.read_windowed_counts(spark, os.path.join(scratch, "w")).collect())
     want = sorted((r[0], r[1].replace(tzinfo=None), r[2], r[3]) for r in duck.execute(WN.WINDOWED_CALL_COUNTS_SQL).fetchall())
     assert got == want
+    # Closed windows are kept as counts, without their rows.
+    stored = WN.BatchLog(os.path.join(scratch, "w", "deltas")).read(spark, WN.DELTA_SCHEMA)
+    deadline = stored.agg(F.max("ingested_at") - F.expr("interval 130 minutes")).first()[0]
+    assert stored.where(F.col("h1").isNotNull() & (F.col("window_start") < deadline)).count() == 0
+    assert stored.count() < sum(r[2] for r in want)
+
+
+def test_each_batch_publishes_current_word_counts(spark, scratch):
+    source, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    for line in ("a b", "a", "b b c"):
+        spark.createDataFrame([("f", 0, line)], "path string, byte_offset long, value string").coalesce(1).write.mode("append").parquet(source)
+    J.word_count_stream(spark, source, out, os.path.join(scratch, "c"), files_per_batch=1, compact_every=2)
+    written = J._logs(out)[0]
+    last = written.read(spark, J.WORD_DELTA_SCHEMA).where("batch_id = 2").drop("batch_id")
+    assert rows(last) == [("b", 3), ("c", 1)]
+    assert rows(J.read_word_counts(spark, out)) == [("a", 2), ("b", 3), ("c", 1)]
 
 
 def test_compacted_logs_give_the_same_result(spark, sf001, scratch):

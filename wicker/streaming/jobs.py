@@ -52,26 +52,29 @@ WORD_DELTA_SCHEMA = "word string, count bigint"
 
 
 def merge_word_counts(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("word").agg(F.sum("count").alias("count"))
+    """The newest total of each word: totals only grow."""
+    return parts.groupBy("word").agg(F.max("count").alias("count"))
 
 
 def word_count_stream(
     spark: SparkSession, source: str, output_root: str, checkpoint: str, files_per_batch: int | None = None,
     compact_every: int = COMPACT_EVERY,
 ):
-    """Count words as lines arrive; each batch appends its partial counts."""
+    """Count words as lines arrive; each batch publishes the new totals of the words in it."""
     deltas, _ = _logs(output_root)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = explode_tokens(batch.select("value")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-        deltas.write_batch(counts, batch_id)
+        fresh = explode_tokens(batch.select("value")).groupBy("word").agg(F.count(F.lit(1)).alias("fresh"))
+        earlier = merge_word_counts(deltas.read(batch.sparkSession, WORD_DELTA_SCHEMA).where(F.col("batch_id") < batch_id))
+        totals = fresh.join(earlier, "word", "left")
+        deltas.write_batch(totals.select("word", (F.col("fresh") + F.coalesce("count", F.lit(0))).alias("count")), batch_id)
         _after_batch(deltas, batch, batch_id, WORD_DELTA_SCHEMA, merge_word_counts, compact_every)
 
     return run_batches(read_stream(spark, source, LINE_SCHEMA, files_per_batch), on_batch, checkpoint)
 
 
 def read_word_counts(spark: SparkSession, output_root: str) -> DataFrame:
-    """Current word counts: the snapshot and the partial counts of later batches added up."""
+    """Current word counts, as the last batch left them."""
     deltas, _ = _logs(output_root)
     return merge_word_counts(deltas.read(spark, WORD_DELTA_SCHEMA))
 
