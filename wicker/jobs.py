@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from wicker.ml import ages
-from wicker.plans import baskets, call_lookups, call_patterns, calls, friends, keyed_tables, orders, quality, traffic, words
+from wicker.plans import baskets, call_lookups, call_patterns, calls, friend_structure, friends, keyed_tables, orders, quality, traffic, words
 from wicker.session import build_session
 from wicker.sources.keyed_store import KeyedTable, seed_from_cells
 from wicker.sources.text_folder import run_text_folder_read_job
@@ -80,6 +80,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> dict:
         return _paths(*calls.run_call_records_index_job(spark, args.input, args.table, args.quarantine, args.zone))
     if job == "call-area":
         return _paths(call_lookups.run_call_area_job(spark, args.table, args.output))
+    if job == "friend-reach":
+        return _paths(*friend_structure.run_friend_reach_job(spark, args.input, args.output, args.report))
     if job == "latest-call-lookup":
         return _paths(call_patterns.run_latest_call_lookup_job(spark, args.table, args.flows, args.output))
     if job == "products-bought-together":
@@ -139,6 +141,7 @@ def parser() -> argparse.ArgumentParser:
     job("text-folder-read", "input", "output")
     job("age-imputation", "table", "output", "report", "seed-cells", defaults={"seed-cells": None})
     job("call-area", "table", "output")
+    job("friend-reach", "input", "output", "report")
     job("latest-call-lookup", "table", "flows", "output")
     job("products-bought-together", "input", "output")
     job("call-report-export", "tables", "output")

@@ -54,10 +54,9 @@ def column_average(rows: DataFrame, column: str, name: str | None = None) -> Dat
     )
 
 
-def collect_sorted(values: Column, distinct: bool = True) -> Column:
-    """Aggregate expression: values sorted ascending and joined with commas (no trailing comma)."""
-    collected = F.collect_set(values) if distinct else F.collect_list(values)
-    return F.array_join(F.sort_array(collected), ",")
+def collect_sorted(values: Column | str) -> Column:
+    """Aggregate expression: a group's values sorted ascending and joined with commas (no trailing comma)."""
+    return F.array_join(F.sort_array(F.collect_list(values)), ",")
 
 
 def approx_distinct(values: Column | str, lg_k: int = 16) -> Column:

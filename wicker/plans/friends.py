@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicker.operators import graph as G
+from wicker.operators.aggregates import collect_sorted
 from wicker.operators.communities import communities
 from wicker.operators.ordering import top_k_per_group
 from wicker.sources.delimited import parse_adjacency, rejected, valid
@@ -132,7 +133,7 @@ def common_friends(edge_df: DataFrame) -> DataFrame:
     """Per pair sharing a friend: the sorted, comma-joined shared friends and their number."""
     pairs = G.shared_neighbour_pairs(edge_df)
     return pairs.groupBy("person_a", "person_b").agg(
-        F.array_join(F.sort_array(F.collect_list("friend")), ",").alias("friends"),
+        collect_sorted("friend").alias("friends"),
         F.count(F.lit(1)).alias("n_friends"),
     )
 
@@ -208,7 +209,7 @@ def adjacency_lists_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sorted, duplicate-free friend list per person (empty text for an empty list)."""
     parsed = adjacency(spark, data_dir)
     lists = edges_of(parsed).groupBy("person").agg(
-        F.array_join(F.sort_array(F.collect_list("friend")), ",").alias("friends"), F.count(F.lit(1)).alias("n_friends")
+        collect_sorted("friend").alias("friends"), F.count(F.lit(1)).alias("n_friends")
     )
     return persons_of(parsed).join(lists, "person", "left").select(
         "person", F.coalesce("friends", F.lit("")).alias("friends"), F.coalesce("n_friends", F.lit(0)).cast("bigint").alias("n_friends")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicker.operators.aggregates import order_max
-from wicker.operators.ordering import first_per_group, top_k, with_position
+from wicker.operators.ordering import first_per_group, secondary_sort, top_k
 from wicker.functions.fields import pieces
 from wicker.sources.delimited import parse_orders, rejected, valid
 from wicker.sources.store import VersionedFolder
@@ -102,8 +102,7 @@ def order_top_item_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_items_secondary_sort_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid items ordered by order id, then amount descending, numbered by ``position``."""
-    order = [F.col("order_id").asc(), F.col("amount").desc(), F.col("product_id").asc()]
-    return with_position(items(spark, data_dir), order).select("position", "order_id", "product_id", "amount")
+    return secondary_sort(items(spark, data_dir), "order_id", "amount", "product_id").select("position", "order_id", "product_id", "amount")
 
 
 def order_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wicker.functions.tokens import folded_word, white_space_tokens
-from wicker.operators.aggregates import approx_distinct, explode_tokens, word_count
+from wicker.operators.aggregates import approx_distinct, collect_sorted, explode_tokens, word_count
 from wicker.operators.keyed import stored_table, upsert_cells
 from wicker.operators.ordering import top_k
 from wicker.sources.sinks import write_key_value_text
@@ -156,7 +156,7 @@ def inverted_index_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per non-empty word: the sorted, comma-joined list of files containing it."""
     pairs = words(spark, data_dir).where(F.col("word") != "").distinct()
     return pairs.groupBy("word").agg(
-        F.array_join(F.sort_array(F.collect_list("path")), ",").alias("paths"),
+        collect_sorted("path").alias("paths"),
         F.count(F.lit(1)).alias("n_files"),
     )
 
