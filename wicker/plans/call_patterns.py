@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wicker.functions.dates import utc_date
 from wicker.functions.fields import is_ascii_digits
 from wicker.operators.intervals import overlapping_pairs
+from wicker.operators.item_sets import ordered_patterns
 from wicker.plans.calls import CALL_RECORDS_INDEX_SQL, calls, published_calls, run_call_records_index_job
 from wicker.plans.traffic import TRAFFIC_TOTALS_SQL
 from wicker.session import scratch_path, written
@@ -152,6 +154,24 @@ def return_calls_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return return_calls(calls(spark, data_dir))
 
 
+def call_sequences(table: DataFrame, min_days: int = 10) -> DataFrame:
+    """``(phone, contacts, n_contacts, days)``: numbers that a subscriber keeps calling in one order on the same day.
+
+    Only outgoing calls to numbers made of ASCII digits count. Days are those of UTC.
+    """
+    outgoing = table.where((F.col("type") == "0") & is_ascii_digits(F.col("dnum")))
+    outgoing = outgoing.select("phone", "dnum", "ts", utc_date(F.col("ts")).alias("day"))
+    found = ordered_patterns(outgoing, "phone", "day", "dnum", "ts", min_days)
+    return found.select(
+        "phone", F.array_join("items", ",").alias("contacts"), F.size("items").alias("n_contacts"), F.col("groups").alias("days")
+    )
+
+
+def call_sequence_patterns_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which contacts a subscriber keeps calling one after another on the same day."""
+    return call_sequences(calls(spark, data_dir))
+
+
 def latest_calls(table: DataFrame, phones: DataFrame) -> DataFrame:
     """The newest call of each phone in ``phones`` (any number of rows); phones without calls drop out."""
     newest = F.max(F.struct("ts", "row_key", "dnum", "length", "type", "date")).alias("c")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wicker.operators.item_sets import closed_item_sets
 from wicker.operators.structure import core_numbers, exact_reach, reach_estimates, strong_components
-from wicker.plans.friends import adjacency, edges_of, names_of
+from wicker.plans.friends import adjacency, edges, edges_of, names_of
 from wicker.session import scratch_path, written
 from wicker.sources.delimited import parse_adjacency
 from wicker.sources.store import VersionedFolder
@@ -32,6 +33,14 @@ def friend_core_numbers_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return core_numbers(*_graph(adjacency(spark, data_dir)))
 
 
+def frequent_friend_sets_query(spark: SparkSession, data_dir: str, min_persons: int = 5) -> DataFrame:
+    """Sets of three or more friends that at least ``min_persons`` people list together, as large as they can be."""
+    sets = closed_item_sets(edges(spark, data_dir), "person", "friend", min_persons, min_items=3)
+    return sets.select(
+        F.array_join("items", ",").alias("friends"), F.size("items").cast("bigint").alias("n_friends"), F.col("groups").alias("persons")
+    )
+
+
 def friend_reach(parsed: DataFrame, steps: int = 3) -> tuple[DataFrame, DataFrame]:
     """Estimated reach of every name, and the error measured on some names chosen by hash.
 
