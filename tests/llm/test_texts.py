@@ -233,3 +233,10 @@ def test_odd_rows_pass_every_row_operator(spark, odd):
     assert remove_contaminated(odd, bench).count() == len(ODD) - 1
     assert remove_contaminated(odd, bench.limit(0)).columns == odd.columns
     assert clean_lines(odd.limit(0)).count() == 0
+
+
+def test_stray_quotes_do_not_swallow_text():
+    # Made up: quotes within values, after them, and never closed; names of parts within other attributes.
+    page = """<article><p data-t=don't>Article text isn't lost</p><p class="a"">more</p><p title='x > y'>of</p>
+        <p data-id="sidebar" title="class=nav">it</p><p class="nav>stays</p></article>"""
+    assert main_text(page) == "Article text isn't lost more of it stays"

@@ -22,10 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+# A quote opens a value only right after an equals sign; elsewhere it is a character like others.
+VALUE = r"""(?>"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)"""
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!?(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S
+    rf"<!--.*?(?:-->|\Z)|<!?(/?)([A-Za-z][^\s/>]*)((?:[^>=]++|=\s*+{VALUE}?+)*+)>|<[!?][^>]*>", re.S
 )
-ATTRIBUTE = re.compile(r"""\b(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+ATTRIBUTE = re.compile(rf"([^\s/>=]+)(?:\s*=\s*({VALUE}))?")
+READ = {"class", "id", "role", "style", "hidden", "aria-hidden"}
 
 # Pages are copies of each other if less than this share of either's text is its own: in articles, and on pages
 # that mark none, where menus can outweigh the text.
@@ -104,7 +107,8 @@ def page_lines(html: str | None) -> list[tuple[str, bool, str]]:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
-        attributes = {k.lower(): v.strip("\"'").lower() for k, v in ATTRIBUTE.findall(m[3])} if m[3] else {}
+        found = ATTRIBUTE.findall(m[3]) if m[3] else ()
+        attributes = {k.lower(): v.strip("\"'").lower() for k, v in found if k.lower() in READ}
         if tag in INLINE and not attributes and (m[1] == "" or all(s[0] != tag for s in stack)):
             continue
         if tag not in INLINE or attributes:
