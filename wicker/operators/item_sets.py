@@ -25,15 +25,24 @@ def closed_item_sets(members: DataFrame, group: str, item: str, min_groups: int,
     pairs = members.select(F.col(group).alias("g"), F.col(item).alias("name")).dropna().distinct()
     common = pairs.groupBy("name").agg(F.count(F.lit(1)).alias("support")).where(F.col("support") >= min_groups)
     numbered = written(with_position(common, [F.desc("support"), F.col("name")], "item"), "items")
-    rows = written(pairs.join(numbered, "name").select("g", "item"), "members")
+    groups = written(pairs.select("g").distinct().withColumn("id", F.monotonically_increasing_id()), "groups")
+    rows = written(pairs.join(numbered, "name").join(groups, "g").select(F.col("id").alias("g"), "item"), "members")
 
-    # At first each item is a set of its own: ``last`` was added last, ``before`` earlier items were there already.
-    sets = numbered.select(F.col("item").alias("set"), "support", F.col("item").alias("last"), F.lit(0).cast("bigint").alias("before"))
-    holders = rows.select(F.col("item").alias("set"), "g")
+    # Each set comes with the groups that hold it, reduced to items that enough of these groups have in common.
+    # ``last`` was added last, and ``before`` earlier items were there already. The first set is empty.
+    held = rows.withColumn("set", F.lit(0).cast("bigint"))
+    longer = numbered.select(F.lit(0).cast("bigint").alias("set"), "item", F.col("support").alias("n"), F.lit(0).cast("bigint").alias("before"))
     found = []
-    while not sets.isEmpty():
-        together = holders.join(rows, "g").groupBy("set", "item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_groups)
+    while True:
+        longer = written(longer.withColumn("new", F.monotonically_increasing_id()), "longer_sets")
+        if longer.isEmpty():
+            break
+        holders = held.join(longer.select("set", "item", "new"), ["set", "item"]).select("set", "g", "new")
+        held = written(holders.join(held, ["set", "g"]).select(F.col("new").alias("set"), "g", "item"), "held")
+        sets = longer.select(F.col("new").alias("set"), F.col("n").alias("support"), F.col("item").alias("last"), "before")
+        together = held.groupBy("set", "item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_groups)
         together = written(together.join(sets, "set"), "together")
+        held = held.join(together.select("set", "item"), ["set", "item"])
         closed = (
             together.where(F.col("n") == F.col("support")).groupBy("set", "support", "before")
             .agg(F.collect_list("item").alias("items"), F.count_if(F.col("item") < F.col("last")).alias("earlier"))
@@ -41,13 +50,9 @@ def closed_item_sets(members: DataFrame, group: str, item: str, min_groups: int,
         )
         closed = written(closed, "closed_sets")
         found.append(closed.where(F.size("items") >= min_items))
-        longer = together.where((F.col("n") < F.col("support")) & (F.col("item") > F.col("last"))).select("set", "item", "n")
+        more = together.where((F.col("n") < F.col("support")) & (F.col("item") > F.col("last"))).select("set", "item", "n")
         earlier = F.size(F.filter("items", lambda x: x < F.col("item"))).cast("bigint")
-        longer = longer.join(closed, "set").select("set", "item", "n", earlier.alias("before"))
-        longer = written(longer.withColumn("new", F.monotonically_increasing_id()), "longer_sets")
-        holders = holders.join(rows, "g").join(longer, ["set", "item"]).select(F.col("new").alias("set"), "g")
-        holders = written(holders, "holders")
-        sets = longer.select(F.col("new").alias("set"), F.col("n").alias("support"), F.col("item").alias("last"), "before")
+        longer = more.join(closed, "set").select("set", "item", "n", earlier.alias("before"))
     if not found:
         return common.select(F.array("name").alias("items"), F.col("support").alias("groups"))
     every = written(reduce(DataFrame.unionAll, found).select(F.monotonically_increasing_id().alias("set"), "support", "items"), "found_sets")
