@@ -13,6 +13,7 @@ from tests.conftest import rows
 from wicker import jobs
 from wicker.operators.keyed import CELL_COLUMNS
 from wicker.plans import call_patterns, calls, friends, keyed_tables, orders, quality, words
+from wicker.sources.store import VersionedFolder
 from wicker.streaming import jobs as streams
 
 
@@ -110,3 +111,13 @@ def test_runs_as_a_separate_process(sf0001, scratch):
     parts = [f for f in os.listdir(published) if f.startswith("part-")]
     lines = sorted(line for f in parts for line in open(os.path.join(published, f), encoding="utf-8").read().splitlines())
     assert lines == ["a\t2", "b\t1"]
+
+
+def test_call_area_and_friend_reach_jobs(spark, sf0001, scratch):
+    jobs.main(["call-records-index", "--input", _table(sf0001, "call_records"), "--table", f"{scratch}/calls",
+               "--quarantine", f"{scratch}/bad"], spark)
+    jobs.main(["call-area", "--table", f"{scratch}/calls", "--output", f"{scratch}/areas"], spark)
+    assert VersionedFolder(f"{scratch}/areas").read_parquet(spark).count() == VersionedFolder(f"{scratch}/calls").read_parquet(spark).count()
+    out = jobs.main(["friend-reach", "--input", _table(sf0001, "friend_lines"), "--output", f"{scratch}/reach",
+                     "--report", f"{scratch}/error"], spark)
+    assert len(out["published"]) == 2
