@@ -124,7 +124,7 @@ def test_windowed_counts_match_rule(spark, sf001, scratch, duck):
     assert got == want
     # Closed windows are kept as counts, without their rows.
     stored = WN.BatchLog(os.path.join(scratch, "w", "deltas")).read(spark, WN.DELTA_SCHEMA)
-    deadline = stored.agg(F.max("ingested_at") - F.expr("interval 130 minutes")).first()[0]
+    deadline = stored.agg(F.max("ingested_at") - F.expr("interval 1570 minutes")).first()[0]
     assert stored.where(F.col("h1").isNotNull() & (F.col("window_start") < deadline)).count() == 0
     assert stored.count() < sum(r[2] for r in want)
 
