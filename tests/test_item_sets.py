@@ -30,7 +30,9 @@ def test_closed_sets_match_brute_force(spark):
     pairs += [(g, i) for g in range(50, 56) for i in "uvwxyz"] + [(50, "u"), (None, "u"), (50, None)]
     table = spark.createDataFrame(pairs, "g int, i string")
     want = _closed([p for p in pairs if None not in p], 3)
-    assert sorted((tuple(r["items"]), r["groups"]) for r in closed_item_sets(table, "g", "i", 3).collect()) == want
+    for task_items in (0, 60, 1 << 17):  # all sets grow in rounds, some do, none does
+        got = closed_item_sets(table, "g", "i", 3, task_items=task_items).collect()
+        assert sorted((tuple(r["items"]), r["groups"]) for r in got) == want
     assert closed_item_sets(table.limit(0), "g", "i", 3).count() == 0
     # An item that all groups hold is part of every set.
     everywhere = table.dropna().unionAll(table.dropna().selectExpr("g", "'all'")).distinct()

@@ -2,16 +2,66 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wicker._worker import ship_by_value
 from wicker.operators.ordering import with_position
 from wicker.session import written
 
+ship_by_value(__name__)
 
-def closed_item_sets(members: DataFrame, group: str, item: str, min_groups: int, min_items: int = 1) -> DataFrame:
+# A set of items is finished by one task once the groups that hold it have at most this many items in total.
+TASK_ITEMS = 1 << 17
+
+
+def _masks(lists: list[np.ndarray], min_groups: int) -> dict[int, int]:
+    """For each item that enough lists hold, in order, a number whose bit ``k`` says whether list ``k`` does."""
+    items = np.concatenate(lists)
+    owners = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+    order = np.argsort(items, kind="stable")
+    names, first, counts = np.unique(items[order], return_index=True, return_counts=True)
+    masks = {}
+    for name, at, n in zip(names.tolist(), first.tolist(), counts.tolist()):
+        if n >= min_groups:
+            bits = np.zeros(len(lists), bool)
+            bits[owners[order[at : at + n]]] = True
+            masks[name] = int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+    return masks
+
+
+def _sets_within(lists: list[np.ndarray], last: int, before: int, min_groups: int) -> Iterator[tuple[list[int], int]]:
+    """``(items, groups)`` of the closed sets that grow from the one all ``lists`` hold, to which ``last`` was added."""
+    work = [(_masks(lists, min_groups), (1 << len(lists)) - 1, last, before)]
+    while work:
+        masks, every, last, before = work.pop()
+        closed = [item for item, mask in masks.items() if mask == every]
+        if bisect_left(closed, last) != before:
+            continue
+        yield closed, every.bit_count()
+        firsts: dict[int, int] = {}
+        for item, mask in masks.items():
+            firsts.setdefault(mask, item)  # items of the same lists come together, so only the first can be added
+        for chosen, item in firsts.items():
+            if item <= last or chosen == every:
+                continue
+            before = bisect_left(closed, item)
+            earlier = (k for k, mask in masks.items() if k < item and mask & chosen == chosen)
+            if next(islice(earlier, before, None), None) is None:
+                held = ((k, mask & chosen) for k, mask in masks.items())
+                work.append(({k: m for k, m in held if m.bit_count() >= min_groups}, chosen, item, before))
+
+
+def closed_item_sets(
+    members: DataFrame, group: str, item: str, min_groups: int, min_items: int = 1, task_items: int = TASK_ITEMS
+) -> DataFrame:
     """``(items, groups)``: every set of items that ``min_groups`` groups hold and to which no item can be added.
 
     ``members`` has one row per group and item; repeats change nothing. ``items`` is sorted, ``groups`` is the
@@ -21,40 +71,57 @@ def closed_item_sets(members: DataFrame, group: str, item: str, min_groups: int,
     Sets grow by one item per round, together with the groups that hold them. What all of these groups hold as
     well joins the set at once. Items are added in one fixed order, the most common first; a set that gains an
     earlier item this way is reached from another set and is dropped, so each comes once (Uno et al., 2004).
+    Once the groups of a set have no more than ``task_items`` items in total, one task finds all that grows from it.
     """
     pairs = members.select(F.col(group).alias("g"), F.col(item).alias("name")).dropna().distinct()
     common = pairs.groupBy("name").agg(F.count(F.lit(1)).alias("support")).where(F.col("support") >= min_groups)
     numbered = written(with_position(common, [F.desc("support"), F.col("name")], "item"), "items")
-    groups = written(pairs.select("g").distinct().withColumn("id", F.monotonically_increasing_id()), "groups")
-    rows = written(pairs.join(numbered, "name").join(groups, "g").select(F.col("id").alias("g"), "item"), "members")
+    lists = pairs.join(numbered, "name").groupBy("g").agg(F.collect_list("item").alias("list"))
+
+    def by_item(held: DataFrame) -> DataFrame:
+        return held.select("set", "list", F.explode("list").alias("item"))
+
+    def counted(held: DataFrame) -> DataFrame:
+        sizes = by_item(held).groupBy("set", "item").agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("list")).alias("cells"))
+        return sizes.where(F.col("n") >= min_groups)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(batch.column(k).to_pylist() for k in range(3)), batch.column(3)))
+        for (_, last, before), own in groupby(rows, key=lambda row: row[:3]):
+            found = _sets_within([x.values.to_numpy() for *_, x in own], last, before, min_groups)
+            while some := list(islice(found, 1000)):
+                some = [x for x in some if len(x[0]) >= min_items]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([x[1] for x in some], pa.int64()), pa.array([x[0] for x in some], pa.list_(pa.int64()))], ["support", "items"]
+                )
 
-    # Each set comes with the groups that hold it, reduced to items that enough of these groups have in common.
-    # ``last`` was added last, and ``before`` earlier items were there already. The first set is empty.
-    held = rows.withColumn("set", F.lit(0).cast("bigint"))
-    longer = numbered.select(F.lit(0).cast("bigint").alias("set"), "item", F.col("support").alias("n"), F.lit(0).cast("bigint").alias("before"))
+    # ``held`` has the lists of the groups that hold a set. ``longer`` has the sets with one more item: ``last`` is
+    # the item added, and ``before`` earlier items were there already. The first set is empty.
+    held = written(lists.select(F.lit(0).cast("bigint").alias("set"), "list"), "held")
+    longer = counted(held).withColumn("before", F.lit(0).cast("bigint"))
     found = []
     while True:
         longer = written(longer.withColumn("new", F.monotonically_increasing_id()), "longer_sets")
-        if longer.isEmpty():
+        holders = by_item(held).join(longer, ["set", "item"])
+        small = holders.where(F.col("cells") <= task_items).select("new", F.col("item").alias("last"), "before", "list")
+        small = small.repartition("new").sortWithinPartitions("new")
+        found.append(written(small.mapInArrow(finish, "support bigint, items array<bigint>"), "closed_sets"))
+        sets = longer.where(F.col("cells") > task_items)
+        if sets.isEmpty():
             break
-        holders = held.join(longer.select("set", "item", "new"), ["set", "item"]).select("set", "g", "new")
-        held = written(holders.join(held, ["set", "g"]).select(F.col("new").alias("set"), "g", "item"), "held")
-        sets = longer.select(F.col("new").alias("set"), F.col("n").alias("support"), F.col("item").alias("last"), "before")
-        together = held.groupBy("set", "item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_groups)
-        together = written(together.join(sets, "set"), "together")
-        held = held.join(together.select("set", "item"), ["set", "item"])
+        sets = sets.select(F.col("new").alias("set"), F.col("n").alias("support"), F.col("item").alias("last"), "before")
+        held = written(holders.where(F.col("cells") > task_items).select(F.col("new").alias("set"), "list"), "held")
+        together = written(counted(held).join(sets, "set"), "together")
         closed = (
             together.where(F.col("n") == F.col("support")).groupBy("set", "support", "before")
             .agg(F.collect_list("item").alias("items"), F.count_if(F.col("item") < F.col("last")).alias("earlier"))
             .where(F.col("earlier") == F.col("before")).select("set", "support", "items")
         )
         closed = written(closed, "closed_sets")
-        found.append(closed.where(F.size("items") >= min_items))
-        more = together.where((F.col("n") < F.col("support")) & (F.col("item") > F.col("last"))).select("set", "item", "n")
+        found.append(closed.where(F.size("items") >= min_items).select("support", "items"))
+        more = together.where((F.col("n") < F.col("support")) & (F.col("item") > F.col("last"))).select("set", "item", "n", "cells")
         earlier = F.size(F.filter("items", lambda x: x < F.col("item"))).cast("bigint")
-        longer = more.join(closed, "set").select("set", "item", "n", earlier.alias("before"))
-    if not found:
-        return common.select(F.array("name").alias("items"), F.col("support").alias("groups"))
+        longer = more.join(closed, "set").select("set", "item", "n", "cells", earlier.alias("before"))
     every = written(reduce(DataFrame.unionAll, found).select(F.monotonically_increasing_id().alias("set"), "support", "items"), "found_sets")
     named = every.select("set", "support", F.explode("items").alias("item")).join(numbered.select("item", "name"), "item")
     return named.groupBy("set", "support").agg(F.sort_array(F.collect_list("name")).alias("items")).select("items", F.col("support").alias("groups"))
