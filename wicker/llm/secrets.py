@@ -44,6 +44,9 @@ BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 WRAPPED = re.compile(
     r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++={0,2}+(?![^\s\"'<,;)]))++"
 )
+# Escape characters that were escaped over and over, as in %252525. All layers between differ in the number of
+# repeats alone, so those beyond the first few are cut out at once.
+CHAIN = re.compile(r"%(?:25){8}((?:25)+)|\\(?:u005[Cc]|x5[Cc]){8}((?:u005[Cc]|x5[Cc])+)|&(?:#38;|#x26;){8}((?:#38;|#x26;)+)")
 # The first bytes of gzip, bzip2, xz and zlib streams.
 PACKED = re.compile(rb"\x1f\x8b\x08|BZh[1-9](?:1AY&SY|\x17rE8P\x90)|\xfd7zXZ\x00|x[\x01\x5e\x9c\xda]")
 PIECE = 1 << 16
@@ -236,11 +239,14 @@ def _base64_stretches(text: str) -> Iterator[tuple[int, int, str]]:
 def _layers(layer: Layer, window: int) -> Iterator[Layer]:
     """The texts that decoding one kind of encoding in ``layer`` gives."""
     text = layer.text
-    if "%" in text:
+    repeats = [(*m.span(m.lastindex), "") for m in CHAIN.finditer(text)]
+    if repeats:
+        yield _splice(layer, repeats)
+    if "%" in text and not repeats:
         parts = [(*m.span(), _text(bytes.fromhex(m[0].replace("%", "")))) for m in PERCENT.finditer(text)]
         if parts:
             yield _splice(layer, parts)
-    if "\\" in text or "&#" in text:
+    if ("\\" in text or "&#" in text) and not repeats:
         parts, coded = [], False
         for m in ESCAPE.finditer(text):
             if m[5]:
