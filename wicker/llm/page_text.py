@@ -11,12 +11,12 @@ directly in the article stays.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 from tempfile import SpooledTemporaryFile
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -190,27 +190,53 @@ def main_text(html: str | None) -> str:
     return Page(html).text()
 
 
-def common_lines(a: list[int], b: list[int]) -> set[int]:
-    """Positions in ``a`` of a longest common subsequence with ``b``."""
-    where = defaultdict(list)
+def _common_lengths(a: list, b: list) -> np.ndarray:
+    """For each ``j`` from 0 to the length of ``b``, the length of a longest common subsequence of ``a`` and ``b[:j]``.
+
+    The lengths grow by at most one from each ``j`` to the next; where they do, ``level`` has a zero bit.
+    """
+    places: dict = defaultdict(int)
     for j, x in enumerate(b):
-        where[x].append(j)
-    ends: list[int] = []  # ends[k]: least position in b at which a common subsequence of k + 1 lines ends
-    links: list[tuple] = []
-    for i, x in enumerate(a):
-        for j in reversed(where.get(x, ())):
-            k = bisect_left(ends, j)
-            link = (i, links[k - 1] if k else None)
-            if k == len(ends):
-                ends.append(j)
-                links.append(link)
-            else:
-                ends[k], links[k] = j, link
-    found, link = set(), links[-1] if links else None
-    while link:
-        found.add(link[0])
-        link = link[1]
-    return found
+        places[x] |= 1 << j
+    level = every = (1 << len(b)) - 1
+    for x in a:
+        if same := level & places.get(x, 0):
+            level = (level + same | level - same) & every
+    bits = np.frombuffer((level ^ every).to_bytes(len(b) // 8 + 1, "little"), np.uint8)
+    return np.concatenate([[0], np.cumsum(np.unpackbits(bits, count=len(b), bitorder="little"), dtype=np.int64)])
+
+
+def common_lines(a: list, b: list) -> set[int]:
+    """Positions in ``a`` of a longest common subsequence with ``b``.
+
+    The first list is halved and the second is cut where both halves have most in common, so memory stays in
+    proportion to the lists however often lines repeat (Hirschberg, 1975).
+    """
+    both = set(a).intersection(b)
+    places = [k for k, x in enumerate(a) if x in both]
+    a, b = [a[k] for k in places], [x for x in b if x in both]
+    found = set()
+    work = [(0, len(a), 0, len(b))]
+    while work:
+        low, high, left, right = work.pop()
+        while low < high and left < right and a[low] == b[left]:
+            found.add(low)
+            low, left = low + 1, left + 1
+        while low < high and left < right and a[high - 1] == b[right - 1]:
+            found.add(high - 1)
+            high, right = high - 1, right - 1
+        if low == high or left == right:
+            continue
+        if high - low == 1:
+            if a[low] in b[left:right]:
+                found.add(low)
+            continue
+        middle, other = (low + high) // 2, b[left:right]
+        before = _common_lengths(a[low:middle], other)
+        after = _common_lengths(a[middle:high][::-1], other[::-1])[::-1]
+        cut = left + int(np.argmax(before + after))
+        work += [(low, middle, left, cut), (middle, high, cut, right)]
+    return {places[k] for k in found}
 
 
 def _host(url) -> F.col:
