@@ -86,6 +86,15 @@ def test_secrets_in_wrapped_base64():
             assert redact(text, scan_text(text)) == "see\n[assign]\nthe end"
 
 
+def test_secrets_behind_endless_escapes():
+    # Made up for the test: an escape character that was escaped over and over, and no real credentials.
+    for first, again, last in (("%", "25", "41"), ("\\", "u005c", "u0041"), ("\\", "x5C", "x41"), ("&", "#38;", "#65;")):
+        for depth in (1, 7, 8, 9, 17, 100_000):
+            text = f"see {first}{again * depth}{last}KIA1234567890ABCDEF api%255Fkey%3Dabcdefghijk end"
+            hidden = text.split()[1:3]
+            assert [text[a:b] for kind, a, b, _ in scan_text(text) if kind != "hex"] == hidden, (first, depth)
+
+
 def test_short_values_and_case():
     assert scan_text("password=abc token=ABCDEFGH paſſword=abcdefgh") == [("assign", 13, 27, 0)]
     assert scan_text(None) == scan_text("") == []
@@ -127,6 +136,20 @@ def test_line_quality_verdict(spark):
     assert [r["kept"] for r in rows] == [True, False, False]
 
 
+def test_line_quality_keeps_prose_of_any_script_and_subject(spark):
+    # Made-up articles; two of them are about things that notices name as well.
+    kept = [
+        "यह एक छोटा लेख है जो गाँव के जीवन के बारे में बताता है।\nयहाँ के लोग सुबह जल्दी उठते हैं और खेतों में काम करते हैं।",
+        "هل تعرف كيف يعيش الناس في هذه القرية الصغيرة قرب النهر؟\nيستيقظ الناس هنا في الصباح الباكر ويعملون في الحقول كل يوم.",
+        "The court held that copyright in a photograph belongs to the person who took it, not to the museum.\n"
+        "A licence can pass some of these rights on, but the author keeps the right to be named with the work.",
+        "To bake the cookie that made her famous, the cook browns the butter first and lets the dough rest overnight.",
+    ]
+    gone = "Copyright 2020 by the owner of this site.\nWe use cookies. See our privacy policy for all that we store about you on this site.\nClick here."
+    rows = clean_lines(spark.createDataFrame([(t,) for t in [*kept, gone]], "text string")).select("line_quality.kept").collect()
+    assert [r["kept"] for r in rows] == [True] * len(kept) + [False]
+
+
 def test_contamination_matches_brute_force(spark):
     rng = np.random.default_rng(7)
     text = lambda n: " ".join(rng.choice(list("abc"), n))
@@ -175,6 +198,18 @@ def test_main_text():
     assert common_lines([1, 2, 3, 4], [2, 9, 4, 1]) in ({1, 3},)
 
 
+def test_common_lines_match_brute_force():
+    rng = np.random.default_rng(4)
+    for _ in range(500):
+        a, b = (list(rng.choice(list("abcd"), rng.integers(0, 12))) for _ in range(2))
+        best = np.zeros((len(a) + 1, len(b) + 1), int)
+        for i, j in np.ndindex(len(a), len(b)):
+            best[i + 1, j + 1] = best[i, j] + 1 if a[i] == b[j] else max(best[i, j + 1], best[i + 1, j])
+        found, rest = common_lines(a, b), iter(b)
+        assert len(found) == best[-1, -1] and all(a[k] in rest for k in sorted(found))
+    assert len(common_lines(["x"] * 50_000 + ["y"], ["y"] + ["x"] * 40_000)) == 40_000
+
+
 def test_names_do_not_drop_the_article():
     assert main_text("<body class='home has-sidebar'><div class=no-sidebar><p>all</div>") == "all"
     assert main_text("<div class='content sidebar-left'><article id=search-engines-explained>how<section id=related-work>why") == "how why"

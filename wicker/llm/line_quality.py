@@ -7,7 +7,7 @@ whatever the sizes of sources or groups of copies are.
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,10 @@ SYMBOLS = r"[#*$%&|<>]+"
 WINDOW = 5
 
 # A line of prose ends in one of these.
-LINE_ENDS = [".", "!", "?", "…", ":", ";", '"', "'", "”", "»", ")", "。", "！", "？"]
+LINE_ENDS = [
+    ".", "!", "?", "…", ":", ";", '"', "'", "”", "»", ")", "。", "！", "？",
+    "।", "॥", "؟", "۔", "؛", "።", "။", "។", "։", "」", "』", "）", "’", "]",
+]
 # Three separators in one line make it a menu or a breadcrumb trail.
 SEPARATORS = r"[|»›•·]"
 MENU_SEPARATORS = 3
@@ -27,6 +30,9 @@ BOILERPLATE = [
     "all rights reserved", "copyright", "privacy policy", "terms of use", "terms of service", "cookie",
     "enable javascript", "subscribe to our", "sign up for", "click here", "licensed under",
 ]
+# Prose can speak of copyright or cookies. A line with such a phrase is boilerplate if it is as short as a notice
+# or holds another of the phrases.
+NOTICE_CHARS = 80
 
 
 def _count_covered(grams: Column) -> Column:
@@ -62,7 +68,7 @@ def clean_lines(
     """Add a struct column with text statistics, the cleaned text and the verdict.
 
     A line with a word fails if it does not end like a sentence, if over ``max_noise_share`` of its
-    characters are symbols, if it looks like a menu, or if it holds a boilerplate phrase. ``cleaned``
+    characters are symbols, if it looks like a menu, or if it is a notice by its boilerplate phrases and length. ``cleaned``
     is the text without failing lines. ``kept`` is false for ``base_failed`` documents (fewer than
     ``min_words`` words, or over ``max_repeat_percent`` percent of the words in repeated five-word
     windows) and for those that lose more than ``max_lost_share`` of their line characters.
@@ -102,12 +108,14 @@ def clean_lines(
 
     # Few documents hold a boilerplate phrase at all; only their lines are searched one by one.
     holds_phrase = lambda x: reduce(or_, [F.contains(x, F.lit(p)) for p in BOILERPLATE])
+    phrases = lambda x: reduce(add, [F.contains(x, F.lit(p)).cast("int") for p in BOILERPLATE])
+    notice = lambda x: phrases(F.lower(x)) >= F.when(F.length(x) < NOTICE_CHARS, 1).otherwise(2)
     lines = F.col("__lq_lines")
     out = out.withColumn("__lq_lower", F.lower("__lq_text")).withColumn("__lq_prose", F.filter(lines, good))
     prose = F.col("__lq_prose")
     out = out.withColumn(
         "__lq_good",
-        F.when(holds_phrase(F.col("__lq_lower")), F.filter(prose, lambda x: ~holds_phrase(F.lower(x)))).otherwise(prose),
+        F.when(holds_phrase(F.col("__lq_lower")), F.filter(prose, lambda x: ~notice(x))).otherwise(prose),
     )
     # One column each: the optimizer would copy the members of a struct into every place that reads them.
     stats = {
