@@ -4,8 +4,10 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
+import numpy as np
+
 from tests.conftest import rows
-from wicker.operators.item_sets import closed_item_sets, ordered_patterns
+from wicker.operators.item_sets import _moments_in_use, closed_item_sets, ordered_patterns
 from wicker.plans.call_patterns import call_sequence_patterns_query
 from wicker.plans.calls import calls
 from wicker.plans.friend_structure import frequent_friend_sets_query
@@ -78,6 +80,20 @@ def test_sequences_match_brute_force(spark):
     got = {(r["o"], tuple(r["items"])): r["groups"] for r in ordered_patterns(table, "o", "d", "i", "t", 4).collect()}
     assert got == {k: n for k, n in counts.items() if n >= 4}
     assert ordered_patterns(table.limit(0), "o", "d", "i", "t", 4).count() == 0
+    thinned = ordered_patterns(table, "o", "d", "i", "t", 4, busy_rows=0).collect()
+    assert {(r["o"], tuple(r["items"])): r["groups"] for r in thinned} == got and len(thinned) == len(got)
+
+
+def test_patterns_of_busy_days_take_each_item_once(spark):
+    """Days on which four numbers are called 5,000 times in turn hold every order of them."""
+    events = spark.range(60_000).selectExpr(
+        "'p' AS o", "id div 5000 AS d", "char(97 + cast(xxhash64(id) & 3 AS int)) AS i", "id AS t"
+    )
+    found = ordered_patterns(events, "o", "d", "i", "t", 12)
+    got = {tuple(r["items"]): r["groups"] for r in found.collect()}
+    assert got == {order: 12 for n in (2, 3, 4) for order in permutations("abcd", n)}
+    kept = _moments_in_use(np.arange(5000), np.arange(5000) % 4)
+    assert kept.sum() < 20
 
 
 def test_call_sequences_of_two(spark, sf001):

@@ -20,6 +20,8 @@ ship_by_value(__name__)
 
 # A set of items is finished by one task once the groups that hold it have at most this many items in total.
 TASK_ITEMS = 1 << 17
+# Groups with more rows than this are thinned out before sequences are sought in them.
+BUSY_ROWS = 256
 
 
 def _masks(lists: list[np.ndarray], min_groups: int) -> dict[int, int]:
@@ -127,29 +129,87 @@ def closed_item_sets(
     return named.groupBy("set", "support").agg(F.sort_array(F.collect_list("name")).alias("items")).select("items", F.col("support").alias("groups"))
 
 
-def ordered_patterns(events: DataFrame, owner: str, group: str, item: str, time: str, min_groups: int) -> DataFrame:
+def _moments_in_use(times: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """Which rows of a group can end a sequence of different items, if each item is taken as early as possible."""
+    by_item = [np.unique(times[items == item]) for item in np.unique(items)]
+    reached = ends = np.unique([own[0] for own in by_item])
+    for _ in by_item[1:]:
+        places = [(own, np.unique(np.searchsorted(own, ends, "right"))) for own in by_item]
+        ends = np.setdiff1d(np.concatenate([own[at[at < len(own)]] for own, at in places]), reached)
+        if not len(ends):
+            break
+        reached = np.union1d(reached, ends)
+    return np.isin(times, reached)
+
+
+def _sequences_from(
+    first: str, groups: np.ndarray, times: np.ndarray, items: np.ndarray, min_groups: int
+) -> Iterator[tuple[list[str], int]]:
+    """``(sequence, groups)`` of the sequences that begin with ``first`` and occur in ``min_groups`` groups."""
+    groups = np.unique(groups, return_inverse=True)[1]
+    order = np.lexsort((times, groups))
+    groups, times, items = groups[order], times[order], items[order]
+    new_group = np.append(True, groups[1:] != groups[:-1])
+    moments = np.cumsum(new_group | np.append(True, times[1:] != times[:-1]))
+    last = np.append(moments[np.flatnonzero(new_group)[1:] - 1], moments[-1])[np.cumsum(new_group) - 1]
+    by_item = {item: moments[items == item] for item in np.unique(items).tolist()}
+    own = np.flatnonzero(items == first)
+    own = own[np.unique(groups[own], return_index=True)[1]]
+    work = [([first], moments[own], last[own])]
+    while work:
+        sequence, ends, limits = work.pop()
+        for item, at in by_item.items():
+            if item in sequence:
+                continue
+            place = np.searchsorted(at, ends, "right")
+            follow = at[np.minimum(place, len(at) - 1)]
+            held = (place < len(at)) & (follow <= limits)
+            count = int(np.count_nonzero(held))
+            if count >= min_groups:
+                yield [*sequence, item], count
+                work.append(([*sequence, item], follow[held], limits[held]))
+
+
+def ordered_patterns(
+    events: DataFrame, owner: str, group: str, item: str, time: str, min_groups: int, busy_rows: int = BUSY_ROWS
+) -> DataFrame:
     """``(owner, items, groups)``: sequences of two or more different items that recur in an owner's groups.
 
     A sequence occurs in a group that has its items in this order, each later than the one before; others may lie
     between. ``groups`` is the number of the owner's groups in which it occurs, ``min_groups`` at least.
 
-    Sequences grow by one item per round. A group is known by the earliest moment at which the sequence can end in
-    it, since whatever can follow any occurrence can follow that one.
+    A group is known by the earliest moment at which a sequence can end in it, since whatever can follow any
+    occurrence can follow that one. Groups of more than ``busy_rows`` rows first lose the rows that are no such
+    moment for any sequence. One task then finds all sequences of an owner that begin with the same item.
     """
     place = ["owner", "grp"]
-    named = events.select(F.col(owner).alias("owner"), F.col(group).alias("grp"), F.col(item).alias("item"), F.col(time).alias("t")).distinct()
+    named = events.select(
+        F.col(owner).alias("owner"), F.col(group).alias("grp"), F.col(item).alias("item"), F.col(time).alias("t")
+    ).dropna().distinct()
     recurring = named.groupBy("owner", "item").agg(F.count_distinct("grp").alias("n")).where(F.col("n") >= min_groups)
     named = written(named.join(recurring.drop("n"), ["owner", "item"]), "events")
-    ends = named.groupBy(*place, F.array("item").alias("items")).agg(F.min("t").alias("end"))
-    found = []
-    while True:
-        follow = ends.join(named, place).where((F.col("t") > F.col("end")) & ~F.array_contains("items", F.col("item")))
-        longer = follow.groupBy(*place, F.array_append("items", F.col("item")).alias("items")).agg(F.min("t").alias("end"))
-        longer = written(longer, "sequences")
-        often = longer.groupBy("owner", "items").agg(F.count(F.lit(1)).alias("groups")).where(F.col("groups") >= min_groups)
-        often = written(often, "patterns")
-        found.append(often)
-        if often.isEmpty():
-            break
-        ends = longer.join(often.drop("groups"), ["owner", "items"])
-    return reduce(DataFrame.unionAll, found).select(F.col("owner").alias(owner), "items", "groups")
+    sizes = named.groupBy(*place).agg(F.count(F.lit(1)).alias("rows"), F.min("item").alias("least"), F.max("item").alias("most"))
+    named = named.join(sizes.where(F.col("least") < F.col("most")).select(*place, "rows"), place)
+
+    def thin(rows: pa.Table) -> pa.Table:
+        return rows.filter(pa.array(_moments_in_use(rows["t"].to_numpy(), rows["item"].to_numpy())))
+
+    columns = named.select(*place, "item", "t")
+    busy = columns.where(F.col("rows") > busy_rows).groupBy(*place).applyInArrow(thin, columns.schema)
+    named = written(columns.where(F.col("rows") <= busy_rows).unionByName(busy), "events")
+
+    begun = named.groupBy(*place, F.col("item").alias("first")).agg(F.min("t").alias("begin"))
+    after = begun.join(named, place).where((F.col("t") > F.col("begin")) | (F.col("item") == F.col("first")))
+    after = after.select("owner", "first", "grp", "item", "t")
+
+    def find(rows: pa.Table) -> pa.Table:
+        columns = (rows[name].to_numpy() for name in ("grp", "t", "item"))
+        found = list(_sequences_from(rows["first"][0].as_py(), *columns, min_groups))
+        return pa.table({
+            "owner": pa.array([rows["owner"][0].as_py()] * len(found), pa.string()),
+            "items": pa.array([x for x, _ in found], pa.list_(pa.string())),
+            "groups": pa.array([n for _, n in found], pa.int64()),
+        })
+
+    found = after.groupBy("owner", "first").applyInArrow(find, "owner string, items array<string>, groups bigint")
+    return found.select(F.col("owner").alias(owner), "items", "groups")
