@@ -1,12 +1,13 @@
 """Call patterns, product pairs and amount buckets on small rows made up for the tests."""
 
+import re
 from itertools import combinations
 
 from pyspark.sql import functions as F
 
 from tests.conftest import rows
 from wicker.operators.keyed import lookup_rows
-from wicker.operators.pairs import pairs_within_groups
+from wicker.operators.pairs import pair_totals, pairs_within_groups
 from wicker.plans.call_patterns import peak_concurrent_calls, return_calls
 from wicker.plans.orders import amount_bucket, exact_sum
 
@@ -70,3 +71,14 @@ def test_lookup_by_a_table_of_keys(spark):
     )
     keys = spark.createDataFrame([("1",), ("1",), ("2",), ("3",), ("none",), (None,)], "row_key string")
     assert rows(lookup_rows(cells, keys, {"age": ("cf", "age")})) == [("1", "4"), ("3", "")]
+
+
+def test_pair_totals_match_pairs_within_groups(spark):
+    table = spark.createDataFrame([(g, m) for g in range(12) for m in range(30) if (m * 7 + g * g) % 5 < 2], "g int, m int")
+    want = rows(pairs_within_groups(table, "g", "m").groupBy("m_a", "m_b").agg(F.count("g"), F.sum("g")))
+    for part_pairs in (1_000_000, 20):  # one part for each member, and several
+        totals = [F.count("g"), F.sum("g")]
+        assert rows(pair_totals(table, "g", "m", totals, block_members=4, part_pairs=part_pairs)) == want
+    # The pairs are added up where they are made: only lists of members are moved.
+    plan = pair_totals(table, "g", "m", totals)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(m_a#\d+, _part#\d+, m_b", plan)
