@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -56,3 +58,17 @@ def test_clustering_is_stable_and_covers_every_subscriber(spark, sf001):
     assert set(first) == phones
     assert first == second
     assert set(first.values()) <= {0, 1, 2, 3} and len(set(first.values())) >= 2
+
+
+def test_link_features_move_no_single_pairs(spark):
+    edges = spark.createDataFrame([("a", "x"), ("b", "x"), ("a", "b"), ("c", "x")], "person string, friend string")
+    hidden = spark.createDataFrame([("c", "a")], "person string, friend string")
+    features = links.pair_features(edges, hidden)
+    got = {(r.person, r.candidate): (r.common, r.listed, r.reverse, r.label) for r in features.collect()}
+    assert got == {
+        ("a", "b"): (1, 1, 0, 0), ("b", "a"): (1, 0, 1, 0), ("a", "c"): (1, 0, 0, 0),
+        ("c", "a"): (1, 0, 0, 1), ("b", "c"): (1, 0, 0, 0), ("c", "b"): (1, 0, 0, 0),
+    }
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(person\w*#\d+, (_part#\d+, )?(candidate|person_b)#", plan)
+
