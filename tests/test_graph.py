@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.conftest import lines_df, rows
 from wicker.operators import graph as G
 from wicker.operators.communities import communities
+from wicker.operators.vertices import held, looked_up
 from wicker.plans import friends as fr
 
 # Friend lists made up for the test, with the odd cases: a repeated line, an empty list,
@@ -177,3 +178,19 @@ def test_communities_raise_when_unsettled(spark):
         communities(names, edges, levels=1)
     with pytest.raises(RuntimeError, match="rounds"):
         communities(names, edges, rounds=1)
+
+
+def test_held_edges_stay_in_place(spark):
+    edges = held(spark.createDataFrame([(a, b) for a in range(20) for b in range(a)], "src bigint, dst bigint"), "src")
+    ranks = spark.createDataFrame([(a, 1.0) for a in range(20)], "src bigint, rank double")
+    joined = edges.join(ranks.hint("merge"), "src")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQUIREMENTS") == 1
+    assert joined.count() == 190
+    edges.unpersist()
+
+
+def test_rows_of_popular_keys_are_looked_up(spark):
+    rows_of = spark.createDataFrame([(k, n) for k in range(4) for n in range(1 + 20 * (k < 2))], "k int, n int")
+    table = spark.createDataFrame([(0, "a"), (2, "b")], "k int, label string")
+    want = rows(rows_of.join(table, "k", "left"))
+    assert rows(looked_up(rows_of, table, "k", popular_rows=10)) == want
