@@ -194,3 +194,12 @@ def test_rows_of_popular_keys_are_looked_up(spark):
     table = spark.createDataFrame([(0, "a"), (2, "b")], "k int, label string")
     want = rows(rows_of.join(table, "k", "left"))
     assert rows(looked_up(rows_of, table, "k", popular_rows=10)) == want
+
+
+def test_unlike_sets_are_no_candidates(spark):
+    # Made up: everyone lists two names, and no two people the same two; many pairs share one of them.
+    members = spark.createDataFrame(
+        [(f"p{k}", name) for k in range(400) for name in (f"x{k % 20}", f"y{k // 20}")] + [("q", "x0"), ("q", "y0")], "person string, friend string"
+    )
+    candidates = {(r.person_a, r.person_b) for r in G.similar_candidates(members, 0.5).collect()}
+    assert ("p0", "q") in candidates and len(candidates) < 400
