@@ -89,3 +89,12 @@ def test_published_call_table_serves_the_queries(spark, sf0001, scratch):
     assert "GreaterThanOrEqual(row_key," in scanned._jdf.queryExecution().executedPlan().toString()
     assert rows(scanned) == rows(C.calls_scan_from_key_query(spark, sf0001))
     assert rows(C.calls_by_type(table, "0", C.DEFAULT_PHONE)) == rows(C.subscriber_outgoing_calls_query(spark, sf0001))
+
+
+def test_scan_in_key_order_moves_calls_once(spark, sf001):
+    from wicker.plans.calls import calls_scan_from_key_query
+
+    found = calls_scan_from_key_query(spark, sf001)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    keys = [r.row_key for r in found.collect()]
+    assert keys and keys == sorted(keys)

@@ -184,15 +184,19 @@ def keyed_calls(raw: DataFrame, zone: str = "UTC") -> DataFrame:
     )
 
 
-def index_calls(raw: DataFrame, zone: str = "UTC") -> DataFrame:
+def index_calls(raw: DataFrame, zone: str = "UTC", in_key_order: bool = False) -> DataFrame:
     """The call table: one row per row key, the latest write of a key kept.
 
     A single aggregation per key with a struct maximum, which combines map-side; a subscriber
-    with a large share of all calls still spreads over many keys.
+    with a large share of all calls still spreads over many keys. With ``in_key_order``, rows are dealt out by
+    ranges of keys, so that ordering the table by ``row_key`` afterwards moves and sorts nothing again.
     """
+    keyed = keyed_calls(raw, zone)
+    if in_key_order:
+        keyed = keyed.repartitionByRange("row_key")
     # Phone and time fix the key; grouping by them too lets filters on them reach the scan.
     best = F.max(F.struct("ingested_at", "dnum", "length", "type", "date")).alias("_w")
-    return keyed_calls(raw, zone).groupBy("phone", "ts", "row_key").agg(best).select(
+    return keyed.groupBy("row_key", "phone", "ts").agg(best).select(
         "row_key", "phone", "_w.dnum", "_w.length", "_w.type", "_w.date", "ts", "_w.ingested_at"
     )
 
@@ -270,7 +274,7 @@ def scan_start_key(phone: str = DEFAULT_PHONE, date: str = SCAN_START_DATE, zone
 def calls_scan_from_key_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call from the start key to the end of the table, in key order."""
     start = scan_start_key()
-    return K.scan_from(calls(spark, data_dir), start).select("row_key", "phone", "dnum", "length", "type", "date").orderBy("row_key")
+    return K.scan_from(index_calls(raw_calls(spark, data_dir), in_key_order=True), start).select("row_key", "phone", "dnum", "length", "type", "date").orderBy("row_key")
 
 
 def calls_in_period(table: DataFrame, phone: str, start: str, end: str) -> DataFrame:
