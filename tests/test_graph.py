@@ -106,6 +106,22 @@ def test_connected_components_match_union_find(spark):
     assert got == want
 
 
+def test_components_with_popular_vertices(spark):
+    # A made-up graph: two hubs joined by a long chain, a ring apart, a loop, and a link to a name that was not asked for.
+    hubs = [(hub, f"{hub}{k}") for hub in ("b", "c") for k in range(30)]
+    chain = ["b7", *(f"x{k:02d}" for k in range(40)), "c9"]
+    ring = [(f"r{k}", f"r{(k + 1) % 9}") for k in range(9)]
+    edges = [*hubs, *zip(chain, chain[1:]), *ring, ("loop", "loop"), ("r3", "a")]
+    names = {n for edge in edges for n in edge} - {"a"} | {"alone"}
+    want = {n: "a" if n[0] == "r" else n if n in ("loop", "alone") else "b" for n in names}
+    vertices = spark.createDataFrame([(n,) for n in sorted(names)], "name string")
+    links = spark.createDataFrame(edges, "src string, dst string")
+    for popular_rows in (4, 1000):
+        assert dict(rows(G.connected_components(vertices, links, popular_rows=popular_rows))) == want
+    with pytest.raises(RuntimeError):
+        G.connected_components(vertices, links, max_rounds=1)
+
+
 def test_jaccard_pairs_exact_against_all_pairs(spark, sf001):
     edges = fr.edges(spark, sf001)
     sets: dict[str, set] = {}
