@@ -6,9 +6,11 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.conftest import rows
+from wicker.operators import structure
 from wicker.operators.structure import core_numbers, exact_reach, strong_components
 from wicker.plans import friend_structure as S
 from wicker.plans.friends import adjacency
+from wicker.session import written
 
 
 def _reached(start, follow, steps=10**9):
@@ -70,6 +72,22 @@ def test_structure_of_made_up_graphs(spark):
         assert operator(*_frames(spark, ["a"], [("a", "a")])).count() == 1
 
 
+def test_rounds_move_numbers_not_names(spark, monkeypatch):
+    # A made-up ring with long names, and a tail that leads away from it.
+    ring = [f"{'long name ' * 9}{k}" for k in range(12)]
+    edges = [*zip(ring, ring[1:] + ring[:1]), (ring[0], "tail")]
+    moved = []
+
+    def watched(df, purpose):
+        moved.extend(kind for _, kind in df.dtypes if purpose in ("edges", "labels"))
+        return written(df, purpose)
+
+    monkeypatch.setattr(structure, "written", watched)
+    got = dict(rows(strong_components(*_frames(spark, [*ring, "tail"], edges))))
+    assert got == {**dict.fromkeys(ring, min(ring)), "tail": "tail"}
+    assert set(moved) == {"bigint"}
+
+
 def test_groups_of_friends(spark, sf001, friends):
     want = _components(*friends)
     members = Counter(want.values())

@@ -10,42 +10,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wicker.operators.graph import undirected
+from wicker.operators.vertices import ends_of, held, looked_up, numbered
 from wicker.session import written
 
 MAX_ROUNDS = 1000
 
 
 def _least_reaching(edges: DataFrame) -> DataFrame:
-    """``(name, label)``: the smallest name from which each vertex can be reached, itself included.
+    """``(id, label)``: the smallest vertex from which each vertex can be reached, itself included.
 
-    Besides their neighbours' labels, vertices take the label of the vertex that their label names, so labels
-    cross a long path in a number of rounds that grows with its logarithm.
+    The edges stay where they were dealt out once. Only vertices whose label fell in the last round tell their
+    neighbours. All take the label of the vertex that their label names too, so labels cross a long path in a
+    number of rounds that grows with its logarithm.
     """
-    labels = edges.select(F.col("src").alias("name")).union(edges.select("dst")).distinct().withColumn("label", F.col("name"))
+    links = held(edges, "src")
+    labels = ends_of(edges).select(F.col("name").alias("id"), F.col("name").alias("label"), F.lit(None).cast("bigint").alias("old"))
     for _ in range(MAX_ROUNDS):
-        near = edges.join(labels, F.col("src") == F.col("name")).groupBy("dst").agg(F.min("label").alias("near"))
-        nearer = labels.join(near, F.col("name") == F.col("dst"), "left").select(
-            "name", F.col("label").alias("old"), F.least("label", "near").alias("label")
-        )
-        named = nearer.select(F.col("name").alias("label"), F.col("label").alias("further"))
-        labels = written(nearer.join(named, "label").select("name", "old", F.col("further").alias("label")), "labels")
+        fallen = labels.where(F.col("old").isNull() | (F.col("old") != F.col("label"))).select(F.col("id").alias("src"), "label")
+        near = links.join(fallen, "src").groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("near"))
+        nearer = labels.join(near, "id", "left").select("id", F.col("label").alias("old"), F.least("label", "near").alias("label"))
+        nearer = written(nearer, "labels")
+        # Most labels name a vertex that keeps its own; only the others lead further.
+        further = nearer.where(F.col("label") != F.col("id")).select(F.col("id").alias("label"), F.col("label").alias("further"))
+        labels = nearer.join(further, "label", "left").select("id", F.coalesce("further", "label").alias("label"), "old")
+        labels = written(labels, "labels")
         if labels.where(F.col("old") != F.col("label")).isEmpty():
-            return labels.select("name", "label")
-        labels = labels.select("name", "label")
+            links.unpersist()
+            return labels.select("id", "label")
     raise RuntimeError(f"the labels are not settled after {MAX_ROUNDS} rounds")
 
 
 def strong_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(name, component)``: the smallest name of those that each vertex reaches and is reached by.
 
-    Vertices are coloured by the smallest name that reaches them. Those that reach it back make up its
+    Vertices are coloured by the smallest vertex that reaches them. Those that reach it back make up its
     component; every colour gives one per pass, and the rest goes on within its colour (Orzan, 2004). Vertices
-    without edges in both directions are alone and are left out first. Names are compared by their hashes, so
-    that even a long chain falls into many colours at once.
+    without edges in both directions are alone and are left out first. Vertices are compared by numbers that
+    follow hashes of the names, so that even a long chain falls into many colours at once.
     """
     found = None
-    hashed = lambda name: F.concat(F.lpad(F.hex(F.xxhash64(name)), 16, "0"), F.col(name)).alias(name)
-    edges = written(edges.where(F.col("src") != F.col("dst")).select(hashed("src"), hashed("dst")).distinct(), "edges")
+    numbers, edges = numbered(ends_of(edges), edges)
     size = edges.count()
     for _ in range(MAX_ROUNDS):
         entered = edges.select(F.col("dst").alias("src")).distinct()
@@ -58,16 +62,16 @@ def strong_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         if size < before * 0.9:
             continue
         reached = _least_reaching(edges)
-        colour = lambda end: reached.select(F.col("name").alias(end), F.col("label").alias(f"{end}_label"))
+        colour = lambda end: reached.select(F.col("id").alias(end), F.col("label").alias(f"{end}_label"))
         within = edges.join(colour("src"), "src").join(colour("dst"), "dst").where(F.col("src_label") == F.col("dst_label"))
         within = written(within.select("src", "dst"), "edges")
         back = _least_reaching(within.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        settled = written(back.join(reached, ["name", "label"]).select("name", F.col("label").alias("component")), "components")
+        settled = written(back.join(reached, ["id", "label"]).select("id", F.col("label").alias("group")), "components")
         found = settled if found is None else found.unionByName(settled)
-        names = settled.select("name")
+        ids = settled.select("id")
         edges = written(
-            within.join(names.withColumnRenamed("name", "src"), "src", "left_anti")
-            .join(names.withColumnRenamed("name", "dst"), "dst", "left_anti").select("src", "dst"), "edges"
+            within.join(ids.withColumnRenamed("id", "src"), "src", "left_anti")
+            .join(ids.withColumnRenamed("id", "dst"), "dst", "left_anti").select("src", "dst"), "edges"
         )
         size = edges.count()
     else:
@@ -75,9 +79,9 @@ def strong_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     names = vertices.select("name").distinct()
     if found is None:
         return names.withColumn("component", F.col("name"))
-    found = found.select(F.substr("name", F.lit(17)).alias("name"), F.col("component").alias("group"))
+    found = written(numbers.join(found, "id").select("name", "group"), "components")
     least = found.groupBy("group").agg(F.min("name").alias("component"))
-    named = found.join(least, "group").select("name", "component")
+    named = looked_up(found, least, "group").select("name", "component")
     return names.join(named, "name", "left").select("name", F.coalesce("component", "name").alias("component"))
 
 
