@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.conftest import rows
 from tests.test_check_sql import _normalise
 from wicker.streaming.sessions import STORED_SCHEMA, STREAMING_CALL_SESSIONS_SQL, call_sessions_stream, read_call_sessions
-from wicker.streaming.sessions import streaming_call_sessions_query
+from wicker.streaming.sessions import merge_sessions, new_spans, streaming_call_sessions_query
 from wicker.sources.store import BatchLog
 from wicker.sources.tables import read_table
 
@@ -47,3 +47,38 @@ def test_gap_late_rows_and_repeats(spark, scratch):
     assert rows(found) == [
         ("01-01 00:00:00", "01-01 00:10:00", 2), ("01-01 00:20:01", "01-01 00:30:00", 2), ("02-01 00:00:00", "02-01 00:00:00", 1),
     ]
+
+
+def _calls(spark, made):
+    """Call records of 1 January 2018 from (phone, time of call, time of arrival), all made up."""
+    return spark.createDataFrame(made, "phone string, time string, at string").select(
+        "phone", *[F.lit(None).cast("string").alias(c) for c in ("dnum", "length", "type")],
+        F.concat(F.lit("20180101"), F.replace("time", F.lit(":"), F.lit(""))).alias("date"),
+        F.concat(F.lit("2018-01-01 "), "at").cast("timestamp").alias("ingested_at"),
+    )
+
+
+def test_many_calls_are_summed_up_before_they_are_put_in_order(spark):
+    times = [f"{s // 3600:02d}:{s // 60 % 60:02d}:{s % 60:02d}" for s in range(3600)]
+    calls = _calls(spark, [("p", time, time) for time in times] * 2)
+    spans = new_spans(calls, calls.limit(0))
+    assert spans.count() <= 7
+    sessions = merge_sessions(spans)
+    assert [row["calls"] for row in sessions.collect()] == [3600]
+    plan = sessions._jdf.queryExecution().optimizedPlan().toString()
+    assert "Pandas" not in plan and "Python" not in plan  # no call into Python for each subscriber
+
+
+def test_only_open_sessions_and_last_rows_are_handed_on(spark, scratch):
+    batches = [
+        [("a", "08:00:00", "08:00:01"), ("b", "08:55:00", "09:00:00")],
+        [("b", "08:55:00", "09:00:00"), ("b", "09:04:00", "09:04:01"), ("c", "12:00:00", "12:00:01")],
+        [("c", "11:51:00", "12:01:00"), ("c", "12:00:00", "12:00:01")],
+    ]
+    for made in batches:
+        _calls(spark, made).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        call_sessions_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/checkpoint")
+    log = BatchLog(f"{scratch}/out/sessions")
+    written = [rows(log.read_batch(spark, STORED_SCHEMA, n).select("phone", "calls", "is_open")) for n in range(4)]
+    assert written == [[("a", 1, True), ("b", 1, True)], [("a", 1, False), ("b", 2, False), ("c", 1, True)], [("c", 2, True)], []]
+    assert rows(read_call_sessions(spark, f"{scratch}/out").select("phone", "calls")) == [("a", 1), ("b", 2), ("c", 2)]

@@ -1,26 +1,21 @@
-"""Bursts of calls per subscriber, as session windows over a stream.
+"""Bursts of calls per subscriber, found while call records arrive as a stream.
 
 A burst goes on as long as the subscriber's next call begins within the gap. Rows arrive in order of
 ``ingested_at`` but out of order of call time: a row may be up to an hour late, and a date that rolls over may
-lie days ahead. A watermark on call time would therefore drop rows that count. The watermark here follows
-``ingested_at`` instead, which tells what call times can still arrive.
+lie days ahead. A watermark on call time would therefore drop rows that count. What can still arrive is told by
+the newest ``ingested_at`` instead.
 
-Spark's state store keeps the rows seen last, to drop repeats, and each subscriber's open sessions. A session
-that no further row can join is written as closed and leaves the state. Sessions that are still open are
-written too, marked as such, and replaced by what the next batch says about the subscriber.
+Each batch hands two things on to the next: the rows that arrived last, to drop repeats, and the sessions that
+are still open. A session that no further row can join is written as closed and is not handed on. All work is
+grouping and window functions, so a batch of any size is spread out and spilled by Spark, and a subscriber with
+very many calls is first summed up in short stretches of time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from wicker._worker import ship_by_value
 from wicker.functions.dates import is_date_text, lenient_timestamp
 from wicker.plans.calls import RAW_COLUMNS
 from wicker.session import scratch_path
@@ -29,78 +24,82 @@ from wicker.sources.tables import table_path
 from wicker.streaming.jobs import CALL_SCHEMA, COMPACT_EVERY
 from wicker.streaming.runner import read_stream, run_batches
 
-ship_by_value(__name__)
-
 GAP_SECONDS = 600
 LATENESS_SECONDS = 3600
 # How far rows may arrive out of order of ``ingested_at`` between batches.
-DISORDER = "10 minutes"
-STATE_SCHEMA = "starts array<bigint>, lasts array<bigint>, counts array<bigint>"
-SESSION_SCHEMA = "phone string, session_start bigint, last_call bigint, calls bigint, is_open boolean"
-STORED_SCHEMA = f"{SESSION_SCHEMA}, batch bigint"
+DISORDER_SECONDS = 600
+SPAN_COLUMNS = ["phone", "session_start", "last_call", "calls"]
+STORED_SCHEMA = "phone string, session_start bigint, last_call bigint, calls bigint, is_open boolean, batch bigint"
 
 
-def merge_sessions(starts: np.ndarray, lasts: np.ndarray, counts: np.ndarray, gap: int) -> tuple[np.ndarray, ...]:
-    """Join sessions, or single calls, that are at most ``gap`` seconds apart."""
-    order = np.argsort(starts, kind="stable")
-    starts, lasts, counts = starts[order], np.maximum.accumulate(lasts[order]), counts[order]
-    first = np.flatnonzero(np.concatenate([[True], starts[1:] - lasts[:-1] > gap])[: len(starts)])
-    if not len(first):
-        return starts, lasts, counts
-    return starts[first], lasts[np.append(first[1:], len(starts)) - 1], np.add.reduceat(counts, first)
+def on_time_calls(raw: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Valid rows that are not late, with the call time ``t`` in epoch seconds."""
+    t = F.unix_seconds(lenient_timestamp(F.col("date"), zone))
+    return raw.where(is_date_text(F.col("date"))).withColumn("t", t).where(
+        F.unix_micros("ingested_at") <= (F.col("t") + LATENESS_SECONDS) * 1_000_000
+    )
 
 
-def call_sessions(rows: DataFrame, gap: int = GAP_SECONDS, lateness: int = LATENESS_SECONDS) -> DataFrame:
-    """Sessions of a stream of ``(phone, t)``, ``t`` in epoch seconds, that has a watermark on its arrival time.
+def new_spans(arrived: DataFrame, known: DataFrame, zone: str = "UTC", gap: int = GAP_SECONDS) -> DataFrame:
+    """Calls of ``arrived`` that are not in ``known``, repeats counted once, as spans of calls within ``gap`` seconds.
 
-    No row may be more than ``lateness`` seconds older than its arrival.
+    Both hold raw call records. Spans may still touch each other.
     """
-
-    def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = state.get if state.exists else ([], [], [])
-        own = tuple(np.array(column, np.int64) for column in known)
-        for batch in batches:
-            t = batch["t"].to_numpy(np.int64)
-            own = merge_sessions(*map(np.concatenate, zip(own, (t, t, np.ones(len(t), np.int64)))), gap)
-        closing = (own[1] + gap + lateness) * 1000
-        is_open = closing >= state.getCurrentWatermarkMs()
-        if is_open.any():
-            state.update(tuple(column[is_open].tolist() for column in own))
-            state.setTimeoutTimestamp(int(closing[is_open].min()) + 1)
-        else:
-            state.remove()
-        yield pd.DataFrame(dict(zip(SESSION_SCHEMA.replace(",", "").split()[::2], (key[0], *own, is_open))))
-
-    return rows.groupBy("phone").applyInPandasWithState(
-        advance, SESSION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    rows = on_time_calls(arrived, zone).withColumn("is_new", F.lit(True)).unionByName(
+        on_time_calls(known, zone).withColumn("is_new", F.lit(False))
     )
+    # Equal rows lie in the same stretch of time, so one shuffle serves both groupings.
+    stretches = rows.withColumn("stretch", F.col("t") - F.pmod("t", F.lit(gap + 1))).repartition("phone", "stretch")
+    unique = stretches.groupBy(*RAW_COLUMNS, "t", "stretch").agg(F.bool_and("is_new").alias("is_new")).where("is_new")
+    return unique.groupBy("phone", "stretch").agg(
+        F.min("t").alias("session_start"), F.max("t").alias("last_call"), F.count(F.lit(1)).alias("calls")
+    ).select(*SPAN_COLUMNS)
+
+
+def merge_sessions(spans: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
+    """Join a subscriber's spans that are at most ``gap`` seconds apart."""
+    in_order = Window.partitionBy("phone").orderBy("session_start")
+    last_before = F.max("last_call").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.col("session_start") - last_before > gap, 1).otherwise(0)
+    number = F.sum("begins").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return spans.withColumn("begins", begins).withColumn("number", number).groupBy("phone", "number").agg(
+        F.min("session_start").alias("session_start"), F.max("last_call").alias("last_call"), F.sum("calls").alias("calls")
+    ).select(*SPAN_COLUMNS)
+
+
+def arrived_until(rows: DataFrame) -> int:
+    """The ``ingested_at``, in epoch microseconds, up to which all rows have arrived; long ago if there are none."""
+    newest = F.max(F.unix_micros("ingested_at")) - DISORDER_SECONDS * 1_000_000
+    return rows.agg(F.coalesce(newest, F.lit(-(2**62)))).first()[0]
 
 
 def latest_sessions(stored: DataFrame) -> DataFrame:
-    """Closed sessions, and the open ones of the last batch that says something about the subscriber."""
-    newest = stored.groupBy("phone").agg(F.max("batch").alias("_newest"))
-    return stored.join(newest, "phone").where(~F.col("is_open") | (F.col("batch") == F.col("_newest"))).drop("_newest")
+    """Closed sessions, and those that the last batch left open."""
+    return stored.where(~F.col("is_open") | (F.col("batch") == stored.agg(F.max("batch")).scalar()))
 
 
 def call_sessions_stream(
     spark: SparkSession, source: str, output_root: str, checkpoint: str, zone: str = "UTC", gap: int = GAP_SECONDS,
     files_per_batch: int | None = None, compact_every: int = COMPACT_EVERY,
 ):
-    """Run (or resume) the session windows over raw call records."""
+    """Run (or resume) the search for sessions over raw call records."""
     raw = read_stream(spark, source, CALL_SCHEMA, files_per_batch)
-    t = F.unix_seconds(lenient_timestamp(F.col("date"), zone))
-    on_time = raw.where(is_date_text(F.col("date"))).withColumn("t", t).where(
-        F.unix_micros("ingested_at") <= (F.col("t") + LATENESS_SECONDS) * 1_000_000
-    )
-    unique = on_time.withWatermark("ingested_at", DISORDER).dropDuplicates(RAW_COLUMNS)
-    log = BatchLog(f"{output_root}/sessions")
+    log, arrivals = BatchLog(f"{output_root}/sessions"), BatchLog(f"{output_root}/arrivals")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        log.write_batch(batch.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
+        known = arrivals.read_batch(batch.sparkSession, CALL_SCHEMA, batch_id - 1)
+        still_open = log.read_batch(batch.sparkSession, STORED_SCHEMA, batch_id - 1).where("is_open").select(*SPAN_COLUMNS)
+        arrived = batch.where(F.unix_micros("ingested_at") > arrived_until(known))
+        latest = known.unionByName(arrived)
+        until = arrived_until(latest)
+        arrivals.write_batch(latest.where(F.unix_micros("ingested_at") > until), batch_id)
+        sessions = merge_sessions(new_spans(arrived, known, zone, gap).unionByName(still_open), gap)
+        is_open = (F.col("last_call") + gap + LATENESS_SECONDS) * 1_000_000 >= until
+        log.write_batch(sessions.withColumns({"is_open": is_open, "batch": F.lit(batch_id).cast("bigint")}), batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             log.compact(batch.sparkSession, STORED_SCHEMA, latest_sessions)
 
-    return run_batches(call_sessions(unique.select("phone", "t", "ingested_at"), gap), on_batch, checkpoint)
+    return run_batches(raw, on_batch, checkpoint)
 
 
 def read_call_sessions(spark: SparkSession, output_root: str) -> DataFrame:
